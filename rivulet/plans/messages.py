@@ -6,9 +6,14 @@ DataFrame. Topic ``wordstream`` is the word-count topic.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rivulet.operators import words
+from rivulet.operators import consumers, counters, topic_audit, words
+from rivulet.session import work_path
+from rivulet.sources.storage import VersionedTable
 from rivulet.sources.tables import read_table, table_path
 from rivulet.sources.topics import log_records, of_topic
 
@@ -59,3 +64,99 @@ def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.approx_top_words(word_records(spark, base_dir))
+
+
+# --- topic audits -----------------------------------------------------------
+
+def topic_offset_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topic_audit.offset_audit(topic_dump(spark, base_dir))
+
+
+def duplicate_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topic_audit.duplicate_captures(topic_dump(spark, base_dir))
+
+
+def producer_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topic_audit.producer_retries(topic_dump(spark, base_dir))
+
+
+def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topic_audit.late_records(word_records(spark, base_dir))
+
+
+def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of every record; ok records and the quarantine are written in
+    one pass, partitioned by status (``status=ok`` is the clean output)."""
+    out = work_path(spark, "payload_quarantine")
+    routed = topic_audit.payload_statuses(word_records(spark, base_dir, topic=None))
+    routed.write.partitionBy("status").parquet(out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "status")
+
+
+def preview_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topic_audit.first_records(of_topic(topic_dump(spark, base_dir), WORD_TOPIC), 20)
+
+
+# --- consumer groups ----------------------------------------------------------
+
+def committed_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return consumers.committed_positions(read_table(spark, base_dir, "group_offsets"))
+
+
+def consumer_group_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return consumers.consumer_group_lag(read_table(spark, base_dir, "group_offsets"),
+                                        topic_dump(spark, base_dir))
+
+
+# --- stored counters ------------------------------------------------------------
+
+def counter_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counters.counter_read(read_table(spark, base_dir, "stored_counts"))
+
+
+def counter_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the collection with one document per word, replacing it
+    atomically (a new version of a versioned copy of the collection)."""
+    table = VersionedTable(spark, work_path(spark, "counter_dedupe"))
+    stored = read_table(spark, base_dir, "stored_counts")
+    table.write(stored)
+    table.write(counters.counter_dedupe(table.read()))
+    return table.read()
+
+
+def counter_upsert_batch(spark: SparkSession, base_dir: str, day: str = "2026-05-05") -> DataFrame:
+    """Merge one UTC day of the topic into the stored counts, idempotently.
+
+    The collection is seeded from the stored documents; the day's batch is
+    merged under the id ``day:<day>`` and merged again to show that a repeat
+    is a no-op.
+    """
+    table = VersionedTable(spark, work_path(spark, "counter_upsert_batch"))
+    table.write(counters.counter_read(read_table(spark, base_dir, "stored_counts"))
+                .select("word", "count"))
+    records = word_records(spark, base_dir).filter(on_utc_day(F.col("timestamp"), day))
+    batch = words.word_count(records)
+    for _ in range(2):
+        merge_batch(table, batch, f"day:{day}")
+    return table.read()
+
+
+def merge_batch(table: VersionedTable, batch_counts: DataFrame, batch_id: str) -> bool:
+    """Merge ``batch_counts`` (word, count) into the counter table once.
+
+    Returns False when the batch was merged before (the call is a no-op).
+    """
+    merged = table.merged_batches()
+    if batch_id in merged:
+        return False
+    table.write(counters.merge_counts(table.read(), batch_counts), merged | {batch_id})
+    return True
+
+
+def on_utc_day(ts, day: str):
+    """True when timestamp ``ts`` falls on the UTC calendar day ``day``
+    (yyyy-mm-dd), whatever the session time zone."""
+    start = int(datetime.datetime.fromisoformat(day).replace(
+        tzinfo=datetime.timezone.utc).timestamp()) * 1_000_000
+    micros = F.unix_micros(ts)
+    return (micros >= F.lit(start)) & (micros < F.lit(start + 86_400_000_000))
