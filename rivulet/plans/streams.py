@@ -48,7 +48,8 @@ def topic_subscribe(spark: SparkSession, base_dir: str, starting_offsets: str =
         stream = T.start_after_end(spark, stream, word_records(spark, base_dir), f"{root}/start")
     table = BatchTable(spark, f"{root}/records", owner=f"{root}/checkpoint")
     T.subscribe_to_table(stream, table, f"{root}/checkpoint")
-    return table.read(str(SCHEMAS["topic_records"].simpleString())[7:-1]).select(*RECORD_COLUMNS)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS["topic_records"].fields)
+    return table.read(ddl).select(*RECORD_COLUMNS)
 
 
 def topic_replay_earliest(spark: SparkSession, base_dir: str, echo: bool = True) -> DataFrame:

@@ -132,12 +132,18 @@ class BatchTable:
          .partitionBy("batch_id").parquet(self.commits_path))
 
     def read(self, schema: str | None = None) -> DataFrame:
-        """Rows of finished batches only, with their ``batch_id``."""
+        """Rows of finished batches only, with their ``batch_id``.
+
+        ``schema`` (a DDL string without ``batch_id``) is needed when no
+        batch has written rows yet; otherwise it is taken from the files.
+        """
         spark = self.spark
-        if not path_exists(spark, self.commits_path):
+        has_rows = any(n.startswith("batch_id=") for n in list_children(spark, self.data_path))
+        if not (has_rows and path_exists(spark, self.commits_path)):
             if schema is None:
-                raise FileNotFoundError(f"no finished batch under {self.root}")
+                raise FileNotFoundError(f"no finished batch with rows under {self.root}")
             return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        done = spark.read.parquet(self.commits_path).select("batch_id").distinct()
-        data = spark.read.parquet(self.data_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        done = spark.read.parquet(self.commits_path).select(F.col("batch_id").cast("bigint")).distinct()
+        reader = spark.read if schema is None else spark.read.schema(f"{schema}, batch_id bigint")
+        data = reader.parquet(self.data_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
         return data.join(done, "batch_id", "left_semi")

@@ -9,6 +9,7 @@ so output is exactly-once even though the callback may run more than once.
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,11 @@ def consume_as_group(spark: SparkSession, stream: DataFrame, commits: DataFrame,
     history = group_commits(commits, commit_log).filter(
         (F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(topic)))
     starts = committed_positions(history).select("partition", F.col("offset").alias("start_offset"))
+    # The start positions are written beside the commit log: they record where
+    # this run began, and the stream joins a stored table, not a lineage.
+    starts_path = f"{commit_log.root}/starts/{uuid.uuid4().hex}"
+    starts.write.parquet(starts_path)
+    starts = spark.read.schema("partition int, start_offset bigint").parquet(starts_path)
     selected = records_from_positions(stream, starts, without_commit)
     out = selected.select("partition", "offset", "value", "timestamp",
                           F.concat(F.lit(line_prefix), decode_utf8("value")).alias("line"))
