@@ -49,7 +49,7 @@ def producer_retries(dump: DataFrame) -> DataFrame:
     joined back (null-safe), so the join's small side is the retries, not the
     topic.
     """
-    records = log_records(dump).select(*RECORD_KEY, "key", "value", "timestamp")
+    records = log_records(dump, ["key", "value", "timestamp"])
     ident = ["topic", "partition", "key", "value", "timestamp"]
     groups = (records.groupBy(*ident)
               .agg(F.min("offset").alias("original_offset"), F.count(F.lit(1)).alias("n"))
@@ -102,10 +102,10 @@ def first_records(dump: DataFrame, n: int = 20, max_rounds: int = 20) -> DataFra
             break
         k *= 2
     if last is None:
-        return log_records(dump).select("partition", "offset",
+        return log_records(dump, ["value"]).select("partition", "offset",
                                         decode_utf8("value").alias("value")).limit(0)
     p, o = last
     head = dump.filter((F.col("partition") < F.lit(p))
                        | ((F.col("partition") == F.lit(p)) & (F.col("offset") <= F.lit(o))))
-    return (log_records(head).orderBy("partition", "offset").limit(n)
+    return (log_records(head, ["value"]).orderBy("partition", "offset").limit(n)
             .select("partition", "offset", decode_utf8("value").alias("value")))

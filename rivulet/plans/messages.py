@@ -24,9 +24,16 @@ def topic_dump(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_records")
 
 
-def word_records(spark: SparkSession, base_dir: str, topic: str | None = WORD_TOPIC) -> DataFrame:
-    """Distinct log records of ``topic`` (all topics when None)."""
-    return log_records(of_topic(topic_dump(spark, base_dir), topic))
+def word_records(spark: SparkSession, base_dir: str, topic: str | None = WORD_TOPIC,
+                 where=None, columns: tuple[str, ...] | None = ("value",)) -> DataFrame:
+    """Distinct log records of ``topic`` (all topics when None): the record
+    key plus ``columns`` (all columns when None).
+
+    ``where`` filters dump rows before repeated captures are collapsed; copies
+    are exact, so this is equivalent and lets the scan skip data.
+    """
+    dump = of_topic(topic_dump(spark, base_dir), topic)
+    return log_records(dump if where is None else dump.filter(where), columns)
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def word_count_whitespace_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return words.hourly_word_count(word_records(spark, base_dir))
+    return words.hourly_word_count(word_records(spark, base_dir, columns=("value", "timestamp")))
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,7 +88,7 @@ def producer_retries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topic_audit.late_records(word_records(spark, base_dir))
+    return topic_audit.late_records(word_records(spark, base_dir, columns=("timestamp",)))
 
 
 def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,7 +141,7 @@ def counter_upsert_batch(spark: SparkSession, base_dir: str, day: str = "2026-05
     table = VersionedTable(spark, work_path(spark, "counter_upsert_batch"))
     table.write(counters.counter_read(read_table(spark, base_dir, "stored_counts"))
                 .select("word", "count"))
-    records = word_records(spark, base_dir).filter(on_utc_day(F.col("timestamp"), day))
+    records = word_records(spark, base_dir, where=on_utc_day(F.col("timestamp"), day))
     batch = words.word_count(records)
     for _ in range(2):
         merge_batch(table, batch, f"day:{day}")
@@ -155,8 +162,7 @@ def merge_batch(table: VersionedTable, batch_counts: DataFrame, batch_id: str) -
 
 def on_utc_day(ts, day: str):
     """True when timestamp ``ts`` falls on the UTC calendar day ``day``
-    (yyyy-mm-dd), whatever the session time zone."""
-    start = int(datetime.datetime.fromisoformat(day).replace(
-        tzinfo=datetime.timezone.utc).timestamp()) * 1_000_000
-    micros = F.unix_micros(ts)
-    return (micros >= F.lit(start)) & (micros < F.lit(start + 86_400_000_000))
+    (yyyy-mm-dd), whatever the session time zone. A plain range on the
+    column, so parquet can use it to skip row groups."""
+    start = datetime.datetime.fromisoformat(day).replace(tzinfo=datetime.timezone.utc)
+    return (ts >= F.lit(start)) & (ts < F.lit(start + datetime.timedelta(days=1)))

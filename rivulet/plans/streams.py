@@ -45,7 +45,7 @@ def topic_subscribe(spark: SparkSession, base_dir: str, starting_offsets: str =
     root = work_path(spark, "topic_subscribe")
     stream = topic_stream(spark, base_dir)
     if starting_offsets == "latest":
-        stream = T.start_after_end(spark, stream, word_records(spark, base_dir), f"{root}/start")
+        stream = T.start_after_end(spark, stream, word_records(spark, base_dir, columns=()), f"{root}/start")
     table = BatchTable(spark, f"{root}/records", owner=f"{root}/checkpoint")
     T.subscribe_to_table(stream, table, f"{root}/checkpoint")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS["topic_records"].fields)
@@ -104,7 +104,7 @@ def topic_mirror(spark: SparkSession, base_dir: str, target: str = "wordstream-c
     """Publish the topic, keyless, to a new file topic (replaced as a whole,
     so a rerun after a failure does not double records)."""
     path = f"{work_path(spark, 'topic_mirror')}/{target}"
-    publish_topic(T.mirror_records(word_records(spark, base_dir), target), path)
+    publish_topic(T.mirror_records(word_records(spark, base_dir, columns=("value", "timestamp")), target), path)
     return spark.read.parquet(path).select("topic", "partition", "offset", "key", "value",
                                            "timestamp", "timestampType")
 
@@ -174,7 +174,7 @@ def message_callback_sink(spark: SparkSession, base_dir: str, callback=received_
     root = work_path(spark, "message_callback_sink")
     calls = spark.sparkContext.accumulator(0)
     T.foreach_message(topic_stream(spark, base_dir), DeliveryCounter(callback, calls), f"{root}/checkpoint")
-    return word_records(spark, base_dir).agg(F.count(F.lit(1)).alias("records")).select(
+    return word_records(spark, base_dir, columns=()).agg(F.count(F.lit(1)).alias("records")).select(
         F.lit(int(calls.value)).cast("bigint").alias("deliveries"), "records")
 
 

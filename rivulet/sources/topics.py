@@ -19,13 +19,19 @@ RECORD_KEY = ["topic", "partition", "offset"]
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
 
 
-def log_records(records: DataFrame) -> DataFrame:
+def log_records(records: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per log record: repeated captures of a record collapse to one.
 
-    Copies are exact, so keeping any one of them is lossless. Producer retries
-    are separate records (new offsets) and are kept.
+    A dump's copies of one log record are exact, so the record key plus the
+    ``columns`` a job needs are deduplicated as whole rows. Hash partitioning
+    on the record key satisfies the distinct's distribution, so the plan is
+    one shuffle and a hash aggregate (a ``dropDuplicates`` would carry the
+    binary payload through a sort-based ``first``). Producer retries are
+    separate records (new offsets) and are kept.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    wanted = records.columns if columns is None else list(columns)
+    cols = list(dict.fromkeys([*RECORD_KEY, *wanted]))
+    return records.select(*cols).repartition(*RECORD_KEY).distinct()
 
 
 def of_topic(records: DataFrame, topic: str | None) -> DataFrame:
@@ -33,12 +39,12 @@ def of_topic(records: DataFrame, topic: str | None) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None,
-               glob: str | None = None) -> DataFrame:
+               glob: str | None = None, columns: list[str] | None = None) -> DataFrame:
     """Batch read of a file topic: distinct log records of ``topic``."""
     reader = spark.read.schema(TOPIC_RECORD_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return log_records(of_topic(reader.parquet(path), topic))
+    return log_records(of_topic(reader.parquet(path), topic), columns)
 
 
 def read_kafka(spark: SparkSession, brokers: str, topic: str,
@@ -84,7 +90,7 @@ def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = of_topic(reader.parquet(source), topic)
-    return log_records(records) if dedupe_captures else records
+    return records.dropDuplicates(RECORD_KEY) if dedupe_captures else records
 
 
 def publish_topic(records: DataFrame, path: str | None = None, topic: str | None = None,

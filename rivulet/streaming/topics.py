@@ -19,8 +19,7 @@ from rivulet.functions.ranking import blocked_prefix
 from rivulet.functions.text import decode_utf8
 from rivulet.operators.consumers import committed_positions, records_from_positions
 from rivulet.sources.storage import BatchTable, path_exists
-from rivulet.sources.tables import TOPIC_RECORD_SCHEMA
-from rivulet.sources.topics import RECORD_COLUMNS, log_records
+from rivulet.sources.topics import RECORD_COLUMNS
 from rivulet.streaming.runner import run_to_end
 
 COMMIT_SCHEMA = ("group_id string, topic string, partition int, offset bigint, "

@@ -140,7 +140,7 @@ def test_against_duckdb(spark, sf001, con, name, sql):
 
 def test_late_records_small_blocks(spark, sf001, con):
     from rivulet.operators import topic_audit
-    recs = messages.word_records(spark, sf001)
+    recs = messages.word_records(spark, sf001, columns=("timestamp",))
     assert_same_rows(topic_audit.late_records(recs, block_size=64), con, Q.LATE_RECORDS_SQL)
 
 

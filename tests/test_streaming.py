@@ -111,7 +111,7 @@ def test_upsert_collection(spark, sf001):
 
 
 def test_subscribe_and_archive_hold_each_record_once(spark, sf001):
-    want = {(r.partition, r.offset) for r in messages.word_records(spark, sf001).collect()}
+    want = {(r.partition, r.offset) for r in messages.word_records(spark, sf001, columns=()).collect()}
     sub = streams.topic_subscribe(spark, sf001).collect()
     assert len(sub) == len(want) and {(r.partition, r.offset) for r in sub} == want
     arch = streams.topic_archive_batches(spark, sf001).collect()
@@ -168,7 +168,7 @@ def test_tail_from_commits(spark, sf001):
         key = (r.committed_at, r.offset)
         if r.partition not in latest or key > latest[r.partition]:
             latest[r.partition] = key
-    recs = messages.word_records(spark, sf001).collect()
+    recs = messages.word_records(spark, sf001, columns=()).collect()
     want = sorted((r.partition, r.offset) for r in recs
                   if r.partition in latest and r.offset >= latest[r.partition][1])
     got = streams.consumer_group_tail(spark, sf001).collect()
@@ -177,7 +177,7 @@ def test_tail_from_commits(spark, sf001):
 
 
 def test_mirror_offsets_are_dense_and_ordered(spark, sf001):
-    src = messages.word_records(spark, sf001).collect()
+    src = messages.word_records(spark, sf001, columns=None).collect()
     out = streams.topic_mirror(spark, sf001).collect()
     assert len(out) == len(src)
     by_part = {}
@@ -216,3 +216,19 @@ def test_windowed_counts_bounded(spark, sf001):
     for r in rows:
         assert (r.window_end - r.window_start).total_seconds() == 3600
         assert r["count"] <= hourly[(r.window_start, r.word)]
+
+
+def test_word_count_app_resumes(spark, scratch):
+    from rivulet.plans import word_count_app as app
+    topic = f"{scratch}/topic"
+    stage(spark, topic, ["red blue red"], start=0)
+    stored = f"{scratch}/stored"
+    spark.createDataFrame([("1", "red", 10, None), ("2", "red", None, None), ("3", "gold", 1, None)],
+                          "_id string, word string, count long, updated_at timestamp").write.parquet(stored)
+    q = app.run(spark, "wordstream", f"{scratch}/sink", folder=topic, stored=stored)
+    q.awaitTermination()
+    stage(spark, topic, ["red green"], start=1)
+    q = app.run(spark, "wordstream", f"{scratch}/sink", folder=topic, stored=stored)
+    q.awaitTermination()
+    got = dict(rows_of(app.current_collection(spark, f"{scratch}/sink")))
+    assert got == {"red": 13, "blue": 1, "green": 1, "gold": 1}
