@@ -141,39 +141,19 @@ def windowed_word_count_watermark(spark: SparkSession, base_dir: str) -> DataFra
         "window_start", "window_end", "word", "count")
 
 
-class DeliveryCounter:
-    """A ``foreach`` writer: calls user code per message and counts calls."""
-
-    def __init__(self, callback, accumulator):
-        self.callback = callback
-        self.accumulator = accumulator
-
-    def open(self, partition_id, epoch_id):
-        return True
-
-    def process(self, row):
-        self.callback(row)
-        self.accumulator.add(1)
-
-    def close(self, error):
-        if error:
-            raise error
-
-
-def received_line(row) -> str:
-    value = row["value"]
-    return "Received message: " + ("null" if value is None else bytes(value).decode("utf-8", "replace"))
-
-
-def message_callback_sink(spark: SparkSession, base_dir: str, callback=received_line) -> DataFrame:
+def message_callback_sink(spark: SparkSession, base_dir: str, callback=None) -> DataFrame:
     """Hand every message to ``callback`` on the executors, once per message.
 
-    Returns one row: deliveries counted by the writers and the number of log
-    records of the topic.
+    The default callback prints ``Received message: <text>``. Returns one row:
+    the calls counted by the writers and the number of log records.
     """
+    if callback is None:
+        def callback(row):
+            value = row["value"]
+            text = "null" if value is None else bytes(value).decode("utf-8", "replace")
+            print("Received message: " + text)
     root = work_path(spark, "message_callback_sink")
-    calls = spark.sparkContext.accumulator(0)
-    T.foreach_message(topic_stream(spark, base_dir), DeliveryCounter(callback, calls), f"{root}/checkpoint")
+    _, calls = T.foreach_message(topic_stream(spark, base_dir), callback, f"{root}/checkpoint")
     return word_records(spark, base_dir, columns=()).agg(F.count(F.lit(1)).alias("records")).select(
         F.lit(int(calls.value)).cast("bigint").alias("deliveries"), "records")
 

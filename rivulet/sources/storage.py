@@ -113,16 +113,13 @@ class BatchTable:
 
         Meant for ``foreachBatch``. The data lands under its own partition with
         dynamic overwrite, so a replayed batch replaces what the failed attempt
-        wrote. The commit marker is written last. When the table is bound to
-        an owner (one streaming checkpoint), markers of another owner are
-        refused: a new checkpoint would restart batch ids at 0.
+        wrote. The commit marker is written last. A table bound to an owner (one
+        streaming checkpoint) refuses writes from any other owner: a new
+        checkpoint would restart batch ids at 0 and overwrite old batches.
         """
         spark = batch.sparkSession
-        if self.owner is not None and path_exists(spark, self.commits_path):
-            owners = (spark.read.parquet(self.commits_path).select("owner").distinct()
-                      .limit(2).collect())
-            if any(r[0] != self.owner for r in owners):
-                raise RuntimeError(f"{self.root} belongs to another streaming query")
+        if self.owner is not None:
+            self._claim(spark)
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.data_path))
@@ -131,6 +128,19 @@ class BatchTable:
         (marker.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.commits_path))
 
+    def _claim(self, spark: SparkSession) -> None:
+        """Bind the table to ``owner`` on first use; refuse any other owner.
+
+        The owner is one small file, so the check costs the same on the
+        millionth batch as on the first.
+        """
+        path = f"{self.root}/owner"
+        if not path_exists(spark, path):
+            spark.createDataFrame([(self.owner,)], "owner string").coalesce(1).write.parquet(path)
+        found = spark.read.parquet(path).first()[0]
+        if found != self.owner:
+            raise RuntimeError(f"{self.root} belongs to another streaming query ({found})")
+
     def read(self, schema: str | None = None) -> DataFrame:
         """Rows of finished batches only, with their ``batch_id``.
 

@@ -42,16 +42,16 @@ def start_after_end(spark: SparkSession, stream: DataFrame, snapshot: DataFrame,
     return joined.filter(F.col("_end").isNull() | (F.col("offset") > F.col("_end"))).drop("_end")
 
 
-def _print_lines(rows) -> None:
-    for row in rows:
-        print(row[0])
-
-
 def echo_in_offset_order(batch: DataFrame, line: str = "line") -> None:
     """Print ``line`` of every row on the executors, in offset order within
     each topic partition (one task per topic partition keeps the order)."""
+    # Defined here so that it is shipped to executors by value.
+    def print_lines(rows) -> None:
+        for row in rows:
+            print(row[0])
+
     (batch.repartition("partition").sortWithinPartitions("partition", "offset")
-     .select(line).foreachPartition(_print_lines))
+     .select(line).foreachPartition(print_lines))
 
 
 def subscribe_to_table(stream: DataFrame, table: BatchTable, checkpoint: str):
@@ -133,9 +133,28 @@ def forward(stream: DataFrame, table: BatchTable, checkpoint: str, columns: list
 
 
 def foreach_message(stream: DataFrame, callback: Callable, checkpoint: str):
-    """Call ``callback(row)`` once per message on the executors
-    (``writeStream.foreach``; at-least-once if a task is retried)."""
-    return run_to_end(stream.writeStream.foreach(callback), checkpoint)
+    """Call ``callback(row)`` once per message on the executors.
+
+    Uses ``writeStream.foreach`` (at-least-once if a task is retried). Returns
+    the finished query and an accumulator holding the number of calls.
+    """
+    calls = stream.sparkSession.sparkContext.accumulator(0)
+
+    # Defined here so that it is shipped to executors by value.
+    class Deliver:
+        def open(self, partition_id, epoch_id):
+            return True
+
+        def process(self, row):
+            callback(row)
+            calls.add(1)
+
+        def close(self, error):
+            if error:
+                raise error
+
+    query = run_to_end(stream.writeStream.foreach(Deliver()), checkpoint)
+    return query, calls
 
 
 def mirror_records(records: DataFrame, target_topic: str, block_size: int = 1 << 20) -> DataFrame:
