@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import work_path
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -28,8 +30,10 @@ def consecutive_index(df: DataFrame, order: list[Column], name: str = "idx",
 
     ``tiebreak`` appends a row id to the sort key so that a value repeated
     across a third of the rows still spreads over many range partitions. The
-    numbered table is checkpointed (to ``spark.checkpoint.dir``) so that the
-    counting pass and the numbering pass see the same partitions.
+    numbered table is written once under ``spark.checkpoint.dir`` so that the
+    counting pass and the numbering pass read the same numbers (a reliable
+    ``checkpoint()`` would sort twice, once for the action and once for the
+    checkpoint write).
     """
     keys = list(order)
     if tiebreak:
@@ -38,7 +42,9 @@ def consecutive_index(df: DataFrame, order: list[Column], name: str = "idx",
     numbered = (df.orderBy(*keys)
                 .withColumn("_mono", F.monotonically_increasing_id())
                 .drop(*(["_rid"] if tiebreak else [])))
-    numbered = numbered.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "consecutive_index")
+    numbered.write.parquet(path)
+    numbered = df.sparkSession.read.parquet(path)
     part = F.shiftright(F.col("_mono"), _ROW_BITS)
     counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

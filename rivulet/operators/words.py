@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import (SINGLE_SPACE, decode_utf8, explode_words,
                                     explode_words_with_position, whitespace_runs)
+from rivulet.session import work_path
 
 
 def message_texts(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -120,7 +121,9 @@ def approx_top_words(records: DataFrame, counters: int = 1000, report_share: flo
     """
     summaries = tokens(records).mapInPandas(
         _misra_gries(counters), "word string, est long, is_total boolean")
-    summaries = summaries.checkpoint(eager=True)
+    path = work_path(records.sparkSession, "misra_gries")
+    summaries.write.parquet(path)
+    summaries = records.sparkSession.read.parquet(path)
     total = summaries.filter("is_total").agg(F.sum("est")).first()[0] or 0
     merged = (summaries.filter(~F.col("is_total"))
               .groupBy("word").agg(F.sum("est").alias("est_count")))

@@ -75,6 +75,14 @@ def stream_count_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.updates(_counted(spark, base_dir, "stream_count_updates"))
 
 
+def stream_word_count_increments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time word counts from per-batch increments (no word-count state)."""
+    root = work_path(spark, "stream_word_count_increments")
+    table = BatchTable(spark, f"{root}/increments", owner=f"{root}/checkpoint")
+    W.count_increments(topic_stream(spark, base_dir), table, f"{root}/checkpoint")
+    return W.increment_totals(table)
+
+
 def topic_replay_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay from the earliest record into checkpointed counts; the job is
     restarted once on the same checkpoint, which must add nothing."""

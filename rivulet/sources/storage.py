@@ -9,8 +9,9 @@ Two layouts are used by the sinks:
 
 ``BatchTable``  ``<root>/data/batch_id=<n>`` holds what micro-batch ``n``
     wrote, replaced as a whole when the batch is replayed (dynamic partition
-    overwrite), and ``<root>/commits/batch_id=<n>`` marks it finished. Readers
-    keep only marked batches, so a batch that failed half-way is invisible.
+    overwrite), and the empty file ``<root>/commits/<n>`` marks it finished.
+    Readers keep only marked batches, so a batch that failed half-way is
+    invisible.
 
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code
 works on HDFS, object stores and local disks.
@@ -42,6 +43,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create (or replace) an empty marker file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
     jvm = spark.sparkContext._jvm
@@ -99,6 +106,7 @@ class BatchTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.owner = owner
+        self._claimed = False
 
     @property
     def data_path(self) -> str:
@@ -118,15 +126,17 @@ class BatchTable:
         checkpoint would restart batch ids at 0 and overwrite old batches.
         """
         spark = batch.sparkSession
-        if self.owner is not None:
+        if self.owner is not None and not self._claimed:
             self._claim(spark)
+            self._claimed = True
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.data_path))
-        marker = spark.createDataFrame(
-            [(batch_id, self.owner or "")], "batch_id bigint, owner string")
-        (marker.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.commits_path))
+        touch(spark, f"{self.commits_path}/{batch_id}")
+
+    def finished_batches(self) -> list[int]:
+        """Ids of batches whose write completed."""
+        return sorted(int(n) for n in list_children(self.spark, self.commits_path) if n.isdigit())
 
     def _claim(self, spark: SparkSession) -> None:
         """Bind the table to ``owner`` on first use; refuse any other owner.
@@ -149,11 +159,12 @@ class BatchTable:
         """
         spark = self.spark
         has_rows = any(n.startswith("batch_id=") for n in list_children(spark, self.data_path))
-        if not (has_rows and path_exists(spark, self.commits_path)):
+        done_ids = self.finished_batches()
+        if not (has_rows and done_ids):
             if schema is None:
                 raise FileNotFoundError(f"no finished batch with rows under {self.root}")
             return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        done = spark.read.parquet(self.commits_path).select(F.col("batch_id").cast("bigint")).distinct()
+        done = spark.createDataFrame([(i,) for i in done_ids], "batch_id bigint")
         reader = spark.read if schema is None else spark.read.schema(f"{schema}, batch_id bigint")
         data = reader.parquet(self.data_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
         return data.join(done, "batch_id", "left_semi")

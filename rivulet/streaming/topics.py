@@ -85,7 +85,7 @@ def group_commits(commits: DataFrame, commit_log: BatchTable | None) -> DataFram
     """Commit history of all groups: the stored commits plus our own."""
     if commit_log is None or not path_exists(commits.sparkSession, commit_log.commits_path):
         return commits
-    return commits.unionByName(commit_log.read().select(*commits.columns))
+    return commits.unionByName(commit_log.read(COMMIT_SCHEMA).select(*commits.columns))
 
 
 def consume_as_group(spark: SparkSession, stream: DataFrame, commits: DataFrame, group_id: str,

@@ -58,6 +58,28 @@ def collection_with_stream(base: DataFrame, table: BatchTable) -> DataFrame:
     return merge_counts(base, current_totals(table))
 
 
+def count_increments(stream: DataFrame, table: BatchTable, checkpoint: str,
+                     separator: str = SINGLE_SPACE):
+    """Store each micro-batch's own word counts under its batch id.
+
+    No per-word streaming state is kept: the all-time count is the sum over
+    stored batches (``increment_totals``), and a replayed batch overwrites
+    its own counts, so nothing is added twice. Suited to vocabularies too
+    large for a state store; only the record dedupe of a dump keeps state.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = (stream_tokens(batch, separator).groupBy("word")
+                  .agg(F.count(F.lit(1)).alias("count")))
+        table.write_batch(counts, batch_id)
+    return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def increment_totals(table: BatchTable) -> DataFrame:
+    """word, count: the sum of the stored per-batch counts."""
+    return (table.read("word string, count bigint").groupBy("word")
+            .agg(F.sum("count").cast("bigint").alias("count")))
+
+
 def windowed_counts(stream: DataFrame, table: BatchTable, checkpoint: str,
                     delay: str = "10 minutes", window: str = "1 hour"):
     """Per event-time window and word, with a watermark bounding the state.

@@ -98,8 +98,28 @@ def test_full_topic_in_several_batches(spark, sf001, scratch):
         last[r.word] = r["count"]
 
 
+def test_increments_small_case_with_replay(spark, scratch):
+    topic = f"{scratch}/topic"
+    stage(spark, topic, ["red blue red"], start=0)
+    stage(spark, topic, ["red green"], start=1)
+    stage(spark, topic, ["red green"], start=1)  # a repeated capture in a later file
+    stage(spark, topic, ["blue red"], start=2)
+    table = BatchTable(spark, f"{scratch}/inc", owner="q")
+    W.count_increments(file_stream(spark, topic), table, f"{scratch}/ck")
+    assert dict(rows_of(W.increment_totals(table))) == {"red": 4, "blue": 2, "green": 1}
+    # Drop the commit of the last batch: Spark replays it, and it overwrites itself.
+    commits = sorted(int(n) for n in os.listdir(f"{scratch}/ck/commits") if n.isdigit())
+    os.remove(f"{scratch}/ck/commits/{commits[-1]}")
+    crc = f"{scratch}/ck/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    W.count_increments(file_stream(spark, topic), table, f"{scratch}/ck")
+    assert dict(rows_of(W.increment_totals(table))) == {"red": 4, "blue": 2, "green": 1}
+
+
 def test_stream_word_count_matches_batch(spark, sf001):
     want = dict(rows_of(messages.word_count(spark, sf001)))
+    assert dict(rows_of(streams.stream_word_count_increments(spark, sf001))) == want
     assert dict(rows_of(streams.stream_word_count(spark, sf001))) == want
     assert dict(rows_of(streams.topic_replay_word_count(spark, sf001))) == want
 
