@@ -12,7 +12,11 @@ collection started from (optional ``--stored`` documents), ``updates/`` holds
 each micro-batch's changed words with their running totals under the batch
 id, and ``checkpoint/`` is the streaming checkpoint bound to that table. A
 stop, restart or replayed batch never adds an occurrence twice.
-``--read`` prints nothing and returns; use ``current_collection`` to read.
+
+``--mode increment`` stores each batch's own counts instead of running
+totals and keeps no per-word streaming state (for vocabularies too large for
+a state store); readers then sum the batches. A sink keeps the mode it was
+created with. Read the collection with ``current_collection``.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rivulet.operators.counters import counter_read
+from rivulet.operators.counters import counter_read, merge_counts
 from rivulet.session import build_session
 from rivulet.sources.storage import BatchTable, VersionedTable, path_exists
 from rivulet.sources.topics import stream_topic
@@ -40,22 +45,45 @@ def open_collection(spark: SparkSession, sink: str, stored: str | None = None) -
     return base, BatchTable(spark, f"{sink}/updates", owner=f"{sink}/checkpoint")
 
 
+def sink_mode(spark: SparkSession, sink: str, mode: str | None = None) -> str:
+    """The sink's mode ('replace' or 'increment'), recorded at creation."""
+    path = f"{sink}/mode"
+    if not path_exists(spark, path):
+        spark.createDataFrame([(mode or "replace",)], "mode string").coalesce(1).write.parquet(path)
+    found = spark.read.parquet(path).first()[0]
+    if mode is not None and mode != found:
+        raise ValueError(f"{sink} was created in {found} mode")
+    return found
+
+
 def current_collection(spark: SparkSession, sink: str) -> DataFrame:
     """word, count of the stored collection as of the last finished batch."""
     base, table = open_collection(spark, sink)
-    if not path_exists(spark, table.commits_path):
+    if not table.finished_batches():
         return base.read()
+    if sink_mode(spark, sink) == "increment":
+        return merge_counts(base.read(), W.increment_totals(table))
     return W.collection_with_stream(base.read(), table)
 
 
 def run(spark: SparkSession, topic: str, sink: str, brokers: str | None = None,
         folder: str | None = None, stored: str | None = None,
-        processing_time: str | None = None, dedupe_captures: bool = False):
+        processing_time: str | None = None, dedupe_captures: bool = False,
+        mode: str = "replace"):
     """Start (or resume) the application; returns the streaming query."""
+    if mode not in ("replace", "increment"):
+        raise ValueError("mode is 'replace' or 'increment'")
+    sink_mode(spark, sink, mode)
     _, table = open_collection(spark, sink, stored)
     stream = stream_topic(spark, folder or topic, topic=topic, brokers=brokers,
                           dedupe_captures=dedupe_captures)
-    writer = W.running_counts(stream).writeStream.outputMode("update").foreachBatch(table.write_batch)
+    if mode == "replace":
+        writer = W.running_counts(stream).writeStream.outputMode("update").foreachBatch(table.write_batch)
+    else:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            counts = W.stream_tokens(batch).groupBy("word").count()
+            table.write_batch(counts.select("word", F.col("count").cast("bigint")), batch_id)
+        writer = stream.writeStream.foreachBatch(write)
     return start(writer, f"{sink}/checkpoint", processing_time, name=f"word-count-{topic}")
 
 
@@ -68,6 +96,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--stored", help="parquet documents {word, count} to start the collection from")
     p.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '10 seconds'; "
                                                     "default: process what is available and stop")
+    p.add_argument("--mode", choices=["replace", "increment"], default="replace",
+                   help="store running totals per batch, or per-batch counts without word state")
     p.add_argument("--dedupe-captures", action="store_true",
                    help="drop repeated captures of one log record (for topic dumps)")
     args = p.parse_args(argv)
@@ -75,7 +105,7 @@ def main(argv: list[str] | None = None) -> None:
         p.error("give --brokers or --folder")
     spark = build_session("rivulet-word-count")
     query = run(spark, args.topic, args.sink, args.brokers, args.folder, args.stored,
-                args.trigger, args.dedupe_captures)
+                args.trigger, args.dedupe_captures, args.mode)
     query.awaitTermination()
 
 

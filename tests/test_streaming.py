@@ -252,3 +252,15 @@ def test_word_count_app_resumes(spark, scratch):
     q.awaitTermination()
     got = dict(rows_of(app.current_collection(spark, f"{scratch}/sink")))
     assert got == {"red": 13, "blue": 1, "green": 1, "gold": 1}
+
+
+def test_word_count_app_increment_mode(spark, scratch):
+    from rivulet.plans import word_count_app as app
+    topic = f"{scratch}/topic"
+    stage(spark, topic, ["red blue red"], start=0)
+    app.run(spark, "wordstream", f"{scratch}/sink", folder=topic, mode="increment").awaitTermination()
+    stage(spark, topic, ["red green"], start=1)
+    app.run(spark, "wordstream", f"{scratch}/sink", folder=topic, mode="increment").awaitTermination()
+    assert dict(rows_of(app.current_collection(spark, f"{scratch}/sink"))) == {"red": 3, "blue": 1, "green": 1}
+    with pytest.raises(ValueError):
+        app.run(spark, "wordstream", f"{scratch}/sink", folder=topic, mode="replace")
