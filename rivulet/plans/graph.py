@@ -85,7 +85,8 @@ def run_direction_classifier(spark: SparkSession, edges: DataFrame) -> Direction
     test = pairs.filter(F.col("part") == "test").drop("part")
     model = classification.fit_direction_model(train)
     model.write().overwrite().save(f"{root}/model")
-    return DirectionRun(model, f"{root}/model", train, test, train.count(), test.count())
+    sizes = {r["part"]: r["n"] for r in pairs.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return DirectionRun(model, f"{root}/model", train, test, sizes.get("train", 0), sizes.get("test", 0))
 
 
 def logistic_fit(spark: SparkSession, base_dir: str) -> DataFrame:
