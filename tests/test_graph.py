@@ -3,6 +3,8 @@ edge vectors."""
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
@@ -12,13 +14,7 @@ from rivulet.plans import graph
 from rivulet.plans import graph_sql as Q
 from tests.helpers import assert_same_rows, duck, rows_of
 
-
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
-
-
-@pytest.mark.parametrize("name,sql", [
+ORACLES = [
     ("distinct_edges", Q.DISTINCT_EDGES_SQL),
     ("edge_validation", Q.EDGE_VALIDATION_SQL),
     ("edge_direction_labels", Q.EDGE_DIRECTION_LABELS_SQL),
@@ -29,11 +25,28 @@ def con(sf001):
     ("edge_embeddings", Q.EDGE_EMBEDDINGS_SQL),
     ("edge_vector_sort", Q.EDGE_VECTOR_SORT_SQL),
     ("edge_vector_top_k", Q.EDGE_VECTOR_TOP_K_SQL),
-])
+]
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name,sql", ORACLES)
 def test_against_duckdb(spark, sf001, con, name, sql):
     assert_same_rows(getattr(graph, name)(spark, sf001), con, sql)
 
 
+@pytest.mark.parametrize("name,sql", ORACLES)
+def test_odd_rows_against_duckdb(spark, data_dir, name, sql):
+    """The same checks on the small copy with nulls, repeated rows and keys."""
+    odd = f"{data_dir}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows tables")
+    assert_same_rows(getattr(graph, name)(spark, odd), duck(odd), sql)
+
+
 def test_labels_small_case(spark):
     edges = spark.createDataFrame([(4, 8), (4, 8), (8, 4), (5, 5), (None, 5)], "src long, dst long")
     assert rows_of(E.labelled_pairs(edges)) == sorted(

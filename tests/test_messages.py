@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from collections import Counter
 
 import pytest
@@ -12,6 +14,19 @@ from rivulet.plans import messages_sql as Q
 from rivulet.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck, rows_of
 
+ORACLES = [
+    ("document_word_count", Q.DOCUMENT_WORD_COUNT_SQL),
+    ("topic_offset_audit", Q.TOPIC_OFFSET_AUDIT_SQL),
+    ("duplicate_captures", Q.DUPLICATE_CAPTURES_SQL),
+    ("producer_retries", Q.PRODUCER_RETRIES_SQL),
+    ("late_records", Q.LATE_RECORDS_SQL),
+    ("payload_quarantine", Q.PAYLOAD_QUARANTINE_SQL),
+    ("committed_positions", Q.COMMITTED_POSITIONS_SQL),
+    ("consumer_group_lag", Q.CONSUMER_GROUP_LAG_SQL),
+    ("counter_read", Q.COUNTER_READ_SQL),
+    ("counter_dedupe", Q.COUNTER_DEDUPE_SQL),
+]
+
 
 @pytest.fixture(scope="module")
 def con(sf001):
@@ -122,22 +137,20 @@ def test_misra_gries_small_partitions(spark):
     assert 50 - 120 / 5 <= got["a"] <= 50
 
 
-@pytest.mark.parametrize("name,sql", [
-    ("document_word_count", Q.DOCUMENT_WORD_COUNT_SQL),
-    ("topic_offset_audit", Q.TOPIC_OFFSET_AUDIT_SQL),
-    ("duplicate_captures", Q.DUPLICATE_CAPTURES_SQL),
-    ("producer_retries", Q.PRODUCER_RETRIES_SQL),
-    ("late_records", Q.LATE_RECORDS_SQL),
-    ("payload_quarantine", Q.PAYLOAD_QUARANTINE_SQL),
-    ("committed_positions", Q.COMMITTED_POSITIONS_SQL),
-    ("consumer_group_lag", Q.CONSUMER_GROUP_LAG_SQL),
-    ("counter_read", Q.COUNTER_READ_SQL),
-    ("counter_dedupe", Q.COUNTER_DEDUPE_SQL),
-])
+@pytest.mark.parametrize("name,sql", ORACLES)
 def test_against_duckdb(spark, sf001, con, name, sql):
     assert_same_rows(getattr(messages, name)(spark, sf001), con, sql)
 
 
+@pytest.mark.parametrize("name,sql", ORACLES)
+def test_odd_rows_against_duckdb(spark, data_dir, name, sql):
+    """The same checks on the small copy with nulls, repeated rows and keys."""
+    odd = f"{data_dir}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows tables")
+    assert_same_rows(getattr(messages, name)(spark, odd), duck(odd), sql)
+
+
 def test_late_records_small_blocks(spark, sf001, con):
     from rivulet.operators import topic_audit
     recs = messages.word_records(spark, sf001, columns=("timestamp",))
