@@ -35,7 +35,7 @@ def con(sf001):
 
 @pytest.fixture(scope="module")
 def topic_py(spark, sf001):
-    """Distinct wordstream records as Python tuples, decoded like the contract says."""
+    """Distinct wordstream records as Python rows, keyed by (topic, partition, offset)."""
     dump = read_table(spark, sf001, "topic_records").collect()
     seen = {}
     for r in dump:
