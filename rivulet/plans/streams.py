@@ -100,6 +100,21 @@ def word_count_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.collection_with_stream(base.read(), table)
 
 
+def counter_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the word-count application on the topic, fold its finished batches
+    into a snapshot, and read the stored collection back from the snapshot.
+
+    The collection is the stored documents' counts plus the topic's counts,
+    the same as the streaming upsert, now read without scanning old batches.
+    """
+    from rivulet.plans import word_count_app as app
+    sink = work_path(spark, "counter_compaction")
+    app.run(spark, WORD_TOPIC, sink, folder=base_dir, glob=TOPIC_FILE,
+            stored=f"{base_dir}/stored_counts.parquet", dedupe_captures=True).awaitTermination()
+    app.compact(spark, sink)
+    return app.current_collection(spark, sink)
+
+
 def topic_archive_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "topic_archive_batches")
     table = BatchTable(spark, f"{root}/archive", owner=f"{root}/checkpoint")

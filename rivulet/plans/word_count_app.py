@@ -16,7 +16,8 @@ stop, restart or replayed batch never adds an occurrence twice.
 ``--mode increment`` stores each batch's own counts instead of running
 totals and keeps no per-word streaming state (for vocabularies too large for
 a state store); readers then sum the batches. A sink keeps the mode it was
-created with. Read the collection with ``current_collection``.
+created with. Read the collection with ``current_collection``; ``--compact``
+(or ``compact``) folds finished batches into a snapshot so reads stay cheap.
 """
 
 from __future__ import annotations
@@ -56,26 +57,66 @@ def sink_mode(spark: SparkSession, sink: str, mode: str | None = None) -> str:
     return found
 
 
+def _stream_counts(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame:
+    """word, count contributed by the stream: the compacted snapshot plus the
+    finished batches after it (only up to ``upto`` when given)."""
+    _, table = open_collection(spark, sink)
+    mode = sink_mode(spark, sink)
+    snapshot = VersionedTable(spark, f"{sink}/snapshot")
+    folded = -1
+    parts = []
+    if snapshot.current_version() is not None:
+        folded = int(next(iter(snapshot.merged_batches())))
+        parts.append(snapshot.read().withColumn("batch_id", F.lit(folded).cast("bigint")))
+    later = table.read("word string, count bigint").filter(F.col("batch_id") > F.lit(folded))
+    if upto is not None:
+        later = later.filter(F.col("batch_id") <= F.lit(upto))
+    parts.append(later.select("word", "count", "batch_id"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if mode == "increment":
+        return rows.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+    return rows.groupBy("word").agg(F.max_by("count", "batch_id").cast("bigint").alias("count"))
+
+
 def current_collection(spark: SparkSession, sink: str) -> DataFrame:
     """word, count of the stored collection as of the last finished batch."""
     base, table = open_collection(spark, sink)
     if not table.finished_batches():
         return base.read()
-    if sink_mode(spark, sink) == "increment":
-        return merge_counts(base.read(), W.increment_totals(table))
-    return W.collection_with_stream(base.read(), table)
+    return merge_counts(base.read(), _stream_counts(spark, sink))
+
+
+def compact(spark: SparkSession, sink: str) -> int | None:
+    """Fold all finished batches into a new snapshot version.
+
+    The snapshot records the last batch it covers; readers then read it plus
+    the batches after it, pruned by the ``batch_id`` partition, so their cost
+    stops growing with the age of the stream. Safe to run while the stream
+    writes: batches finished after the listing stay outside the snapshot.
+    Returns the last folded batch id (None when nothing is finished).
+    """
+    _, table = open_collection(spark, sink)
+    done = table.finished_batches()
+    if not done:
+        return None
+    last = done[-1]
+    snapshot = VersionedTable(spark, f"{sink}/snapshot")
+    if snapshot.current_version() is not None and int(next(iter(snapshot.merged_batches()))) >= last:
+        return last
+    snapshot.write(_stream_counts(spark, sink, upto=last), {str(last)})
+    return last
 
 
 def run(spark: SparkSession, topic: str, sink: str, brokers: str | None = None,
         folder: str | None = None, stored: str | None = None,
         processing_time: str | None = None, dedupe_captures: bool = False,
-        mode: str = "replace"):
+        mode: str = "replace", glob: str | None = None):
     """Start (or resume) the application; returns the streaming query."""
     if mode not in ("replace", "increment"):
         raise ValueError("mode is 'replace' or 'increment'")
     sink_mode(spark, sink, mode)
     _, table = open_collection(spark, sink, stored)
-    stream = stream_topic(spark, folder or topic, topic=topic, brokers=brokers,
+    stream = stream_topic(spark, folder or topic, topic=topic, brokers=brokers, glob=glob,
                           dedupe_captures=dedupe_captures)
     if mode == "replace":
         writer = W.running_counts(stream).writeStream.outputMode("update").foreachBatch(table.write_batch)
@@ -98,12 +139,17 @@ def main(argv: list[str] | None = None) -> None:
                                                     "default: process what is available and stop")
     p.add_argument("--mode", choices=["replace", "increment"], default="replace",
                    help="store running totals per batch, or per-batch counts without word state")
+    p.add_argument("--compact", action="store_true",
+                   help="fold finished batches into the snapshot and exit")
     p.add_argument("--dedupe-captures", action="store_true",
                    help="drop repeated captures of one log record (for topic dumps)")
     args = p.parse_args(argv)
     if not (args.brokers or args.folder):
         p.error("give --brokers or --folder")
     spark = build_session("rivulet-word-count")
+    if args.compact:
+        compact(spark, args.sink)
+        return
     query = run(spark, args.topic, args.sink, args.brokers, args.folder, args.stored,
                 args.trigger, args.dedupe_captures, args.mode)
     query.awaitTermination()

@@ -264,3 +264,25 @@ def test_word_count_app_increment_mode(spark, scratch):
     assert dict(rows_of(app.current_collection(spark, f"{scratch}/sink"))) == {"red": 3, "blue": 1, "green": 1}
     with pytest.raises(ValueError):
         app.run(spark, "wordstream", f"{scratch}/sink", folder=topic, mode="replace")
+
+
+@pytest.mark.parametrize("mode", ["replace", "increment"])
+def test_compaction_keeps_the_collection(spark, scratch, mode):
+    from rivulet.plans import word_count_app as app
+    topic, sink = f"{scratch}/topic", f"{scratch}/sink"
+    stage(spark, topic, ["red blue red"], start=0)
+    stage(spark, topic, ["red green"], start=1)
+    q = app.run(spark, "wordstream", sink, folder=topic, mode=mode)
+    q.awaitTermination()
+    last = app.compact(spark, sink)
+    assert last is not None and app.compact(spark, sink) == last
+    assert dict(rows_of(app.current_collection(spark, sink))) == {"red": 3, "blue": 1, "green": 1}
+    stage(spark, topic, ["blue red"], start=2)
+    app.run(spark, "wordstream", sink, folder=topic, mode=mode).awaitTermination()
+    assert dict(rows_of(app.current_collection(spark, sink))) == {"red": 4, "blue": 2, "green": 1}
+    app.compact(spark, sink)
+    assert dict(rows_of(app.current_collection(spark, sink))) == {"red": 4, "blue": 2, "green": 1}
+
+
+def test_counter_compaction_matches_upsert(spark, sf001):
+    assert rows_of(streams.counter_compaction(spark, sf001)) == rows_of(streams.word_count_stream_upsert(spark, sf001))
