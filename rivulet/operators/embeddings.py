@@ -21,13 +21,20 @@ EMBED_DIM = 5
 
 def node_embeddings(sentences: DataFrame, dim: int = EMBED_DIM, seed: int = 42,
                     window: int = 5, max_iter: int = 1, step_size: float = 0.025,
-                    num_partitions: int = 1):
+                    rows_per_task: int = 100_000, most_nodes: int = 20_000_000):
     """Fit skip-gram vectors on ``text`` sentences; every token is kept
     (``minCount=0``). Returns (model, node table with ``node``, ``vector``).
 
-    Word2Vec collects its vocabulary (one entry per node) on the driver;
-    ``num_partitions`` spreads the training itself.
+    Training runs on one task per ``rows_per_task`` sentences, two at least. Word2Vec holds its
+    vocabulary (one entry per node) on the driver and in every task, so a graph with more
+    than ``most_nodes`` nodes is refused.
     """
+    sentences = sentences.select("text")
+    rows = sentences.count()
+    nodes = sentences.select(F.explode("text").alias("node")).agg(F.approx_count_distinct("node")).first()[0]
+    if nodes > most_nodes:
+        raise ValueError(f"about {nodes} nodes, but Word2Vec holds {most_nodes} at most; train on parts of the graph")
+    num_partitions = max(2, -(-rows // rows_per_task))
     w2v = Word2Vec(vectorSize=dim, minCount=0, windowSize=window, maxIter=max_iter,
                    stepSize=step_size, seed=seed, numPartitions=num_partitions,
                    inputCol="text", outputCol="result")

@@ -83,31 +83,12 @@ def payload_statuses(records: DataFrame) -> DataFrame:
     return records.withColumn("status", payload_status("value"))
 
 
-def first_records(dump: DataFrame, n: int = 20, max_rounds: int = 6) -> DataFrame:
+def first_records(dump: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` log records with the smallest (partition, offset), decoded.
 
-    Repeated captures could crowd the first rows, so the key prefix is found
-    with a top-k over the keys alone (each task keeps k keys), doubling k
-    until it holds ``n`` distinct records; only rows up to that key are then
-    deduplicated, never the whole topic. If the first rows are so crowded
-    that the rounds run out, the plain plan (dedupe, then top-k) is used.
+    A top-k over the distinct keys comes first; only the rows of those keys are read for their values.
     """
-    keys_only = dump.select("partition", "offset")
-    k = 2 * n
-    last = None
-    found = False
-    for _ in range(max_rounds):
-        rows = keys_only.orderBy("partition", "offset").limit(k).collect()
-        distinct = sorted({(r[0], r[1]) for r in rows})
-        if len(distinct) >= n or len(rows) < k:
-            last = distinct[min(n, len(distinct)) - 1] if distinct else None
-            found = True
-            break
-        k *= 2
-    head = dump
-    if found and last is not None:
-        p, o = last
-        head = dump.filter((F.col("partition") < F.lit(p))
-                           | ((F.col("partition") == F.lit(p)) & (F.col("offset") <= F.lit(o))))
-    return (log_records(head, ["value"]).orderBy("partition", "offset").limit(n)
+    keys = dump.select(*RECORD_KEY).distinct().orderBy("partition", "offset", "topic").limit(n)
+    head = dump.join(F.broadcast(keys), RECORD_KEY, "left_semi")
+    return (log_records(head, ["value"]).orderBy("partition", "offset")
             .select("partition", "offset", decode_utf8("value").alias("value")))

@@ -7,13 +7,11 @@ never reaches one task as raw rows.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import (SINGLE_SPACE, decode_utf8, explode_words,
                                     explode_words_with_position, whitespace_runs)
-from rivulet.session import work_path
 
 
 def message_texts(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -93,39 +91,12 @@ def approx_distinct_words(records: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("tokens"))
 
 
-def _misra_gries(counters: int):
-    def summarize(batches):
-        frames = [b["word"] for b in batches]
-        words = pd.concat(frames, ignore_index=True) if frames else pd.Series([], dtype=object)
-        total = len(words)
-        counts = words.value_counts(dropna=False)
-        if len(counts) > counters:
-            floor = int(counts.iloc[counters])
-            counts = counts[counts > floor] - floor
-        out = pd.DataFrame({"word": counts.index.astype(object), "est": counts.values.astype("int64"),
-                            "is_total": False})
-        tot = pd.DataFrame({"word": [None], "est": [total], "is_total": [True]})
-        yield pd.concat([out, tot], ignore_index=True)
-    return summarize
-
-
-def approx_top_words(records: DataFrame, counters: int = 1000, report_share: float = 0.01) -> DataFrame:
+def approx_top_words(records: DataFrame, most: int = 100, tracked: int = 10_000, report_share: float = 0.01) -> DataFrame:
     """Heavy hitters with estimated counts, in bounded memory.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` words of its
-    own tokens; summaries are merged by summing per word. An estimate is at
-    most the true count and at most N / (counters + 1) below it, N being the
-    token count. Words whose estimate reaches ``report_share`` of N are
-    reported, at most 1 / report_share of them. With the defaults every word
-    above 1.1% of N is reported and no word below 1% is.
+    Spark's frequent-items sketch follows ``tracked`` words at a time and is merged across
+    tasks. Words whose estimate reaches ``report_share`` of all tokens are reported, ``most`` at most.
     """
-    summaries = tokens(records).mapInPandas(
-        _misra_gries(counters), "word string, est long, is_total boolean")
-    path = work_path(records.sparkSession, "misra_gries")
-    summaries.write.parquet(path)
-    summaries = records.sparkSession.read.parquet(path)
-    total = summaries.filter("is_total").agg(F.sum("est")).first()[0] or 0
-    merged = (summaries.filter(~F.col("is_total"))
-              .groupBy("word").agg(F.sum("est").alias("est_count")))
-    return merged.filter(F.col("est_count") >= F.lit(report_share * total)).select(
-        "word", F.col("est_count").cast("bigint").alias("est_count"))
+    found = tokens(records).agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= report_share * F.col("total"))
+            .select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("est_count")))

@@ -96,11 +96,12 @@ def kmeans_config_refit(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_path(spark, "kmeans_settings")
     estimator.write().overwrite().save(path)
     reloaded = KMeans.load(path)
-    if reloaded.getK() != 2 or reloaded.getSeed() != 1:
+    if any(reloaded.getOrDefault(reloaded.getParam(p.name)) != estimator.getOrDefault(p) for p in estimator.params
+           if estimator.isDefined(p)):
         raise RuntimeError("reloaded settings differ from the saved ones")
     refit = C.fit_clustering(valid, reloaded)
     original = C.fit_clustering(valid, estimator)
-    if refit.centers != original.centers:
+    if not C.same_centers(refit.centers, original.centers):
         raise RuntimeError("reloaded settings trained a different model")
     return _centers_df(spark, refit.centers)
 

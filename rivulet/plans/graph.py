@@ -42,10 +42,17 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.train_test_split(E.labelled_pairs(_edges(spark, base_dir)))
 
 
+def _written_pairs(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """The labelled pairs, written once for all passes over them."""
+    path = work_path(spark, "labelled_pairs")
+    E.labelled_pairs(edges).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def index_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both id columns indexed on all labelled pairs, packed as features."""
     from rivulet.operators.indexing import FrequencyIndexer
-    pairs = E.labelled_pairs(_edges(spark, base_dir))
+    pairs = _written_pairs(spark, _edges(spark, base_dir))
     model = FrequencyIndexer(inputCols=classification.ID_COLS,
                              outputCols=classification.INDEX_COLS).fit(pairs)
     return model.transform(pairs).select(
@@ -55,7 +62,7 @@ def index_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def id_index_map(spark: SparkSession, base_dir: str) -> DataFrame:
     from rivulet.operators.indexing import FrequencyIndexer
-    pairs = E.labelled_pairs(_edges(spark, base_dir))
+    pairs = _written_pairs(spark, _edges(spark, base_dir))
     model = FrequencyIndexer(inputCols=classification.ID_COLS,
                              outputCols=classification.INDEX_COLS).fit(pairs)
     return model.index_table(spark).select("col", "id", "pairs", "idx")
@@ -129,6 +136,9 @@ def edge_direction_classifier_job(spark: SparkSession, base_dir: str) -> DataFra
 def part_graph_summary(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """edges, pairs, positives, train_rows and test AUC of the classifier on
     an arbitrary edge list."""
+    path = work_path(spark, "part_graph_edges")
+    edges.write.parquet(path)
+    edges = spark.read.parquet(path)
     stats = E.labelled_pairs(edges).agg(F.count(F.lit(1)).alias("pairs"),
                                         F.sum("label").cast("bigint").alias("positives")).first()
     n_edges = edges.count()

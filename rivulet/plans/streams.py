@@ -22,28 +22,28 @@ from rivulet.plans import graph as graph_plans
 from rivulet.plans.messages import WORD_TOPIC, word_records
 from rivulet.session import work_path
 from rivulet.sources.storage import BatchTable, VersionedTable
-from rivulet.sources.tables import SCHEMAS, read_table
+from rivulet.sources.tables import SCHEMAS, read_table, stream_path
 from rivulet.sources.topics import RECORD_COLUMNS, publish_topic, stream_topic
 from rivulet.streaming import topics as T
 from rivulet.streaming import words as W
 from rivulet.streaming.runner import run_to_end
 
-TOPIC_FILE = "topic_records.parquet"
+def topic_stream(spark: SparkSession, base_dir: str, topic: str | None = WORD_TOPIC,
+                 dedupe_captures: bool = True) -> DataFrame:
+    """The topic dump as a stream from the earliest record.
 
-
-def topic_stream(spark: SparkSession, base_dir: str, topic: str | None = WORD_TOPIC) -> DataFrame:
-    """The topic dump as a stream of distinct log records, from the earliest record."""
-    return stream_topic(spark, base_dir, topic=topic, glob=TOPIC_FILE)
+    Jobs that keep what they have stored compare with it instead of ``dedupe_captures``.
+    """
+    return stream_topic(spark, stream_path(base_dir, "topic_records"), topic=topic, dedupe_captures=dedupe_captures)
 
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(base_dir))
+    return spark.readStream.schema(SCHEMAS[name]).parquet(stream_path(base_dir, name))
 
 
 def topic_subscribe(spark: SparkSession, base_dir: str, starting_offsets: str = "earliest") -> DataFrame:
     root = work_path(spark, "topic_subscribe")
-    stream = topic_stream(spark, base_dir)
+    stream = topic_stream(spark, base_dir, dedupe_captures=False)
     if starting_offsets == "latest":
         stream = T.start_after_end(spark, stream, word_records(spark, base_dir, columns=()), f"{root}/start")
     table = BatchTable(spark, f"{root}/records", owner=f"{root}/checkpoint")
@@ -55,8 +55,8 @@ def topic_subscribe(spark: SparkSession, base_dir: str, starting_offsets: str =
 def topic_replay_earliest(spark: SparkSession, base_dir: str, echo: bool = True) -> DataFrame:
     root = work_path(spark, "topic_replay_earliest")
     table = BatchTable(spark, f"{root}/replay")
-    T.replay_text(topic_stream(spark, base_dir), table, f"{root}/checkpoint", echo=echo)
-    return table.read("partition int, offset bigint, value string").select("partition", "offset", "value")
+    T.replay_text(topic_stream(spark, base_dir, dedupe_captures=False), table, f"{root}/checkpoint", echo=echo)
+    return table.read("partition int, offset bigint, value string").select("partition", "offset", "value").orderBy("partition", "offset")
 
 
 def _counted(spark: SparkSession, base_dir: str, name: str, restarts: int = 0) -> BatchTable:
@@ -109,7 +109,7 @@ def counter_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from rivulet.plans import word_count_app as app
     sink = work_path(spark, "counter_compaction")
-    app.run(spark, WORD_TOPIC, sink, folder=base_dir, glob=TOPIC_FILE,
+    app.run(spark, WORD_TOPIC, sink, folder=stream_path(base_dir, "topic_records"),
             stored=f"{base_dir}/stored_counts.parquet", dedupe_captures=True).awaitTermination()
     app.compact(spark, sink)
     return app.current_collection(spark, sink)
@@ -118,7 +118,7 @@ def counter_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_archive_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "topic_archive_batches")
     table = BatchTable(spark, f"{root}/archive", owner=f"{root}/checkpoint")
-    T.archive_batches(topic_stream(spark, base_dir), table, f"{root}/checkpoint")
+    T.archive_batches(topic_stream(spark, base_dir, dedupe_captures=False), table, f"{root}/checkpoint")
     return table.read("partition int, offset bigint, value binary, timestamp timestamp").select(
         "partition", "offset", "value", "timestamp", "batch_id")
 
@@ -132,25 +132,37 @@ def topic_mirror(spark: SparkSession, base_dir: str, target: str = "wordstream-c
                                            "timestamp", "timestampType")
 
 
+def topic_publish_stream(spark: SparkSession, base_dir: str, target: str = "wordstream-live") -> DataFrame:
+    """Publish the topic continuously to a target topic whose offsets have no gaps."""
+    root = work_path(spark, "topic_publish_stream")
+    table = BatchTable(spark, f"{root}/{target}", owner=f"{root}/checkpoint")
+    T.publish_stream(topic_stream(spark, base_dir, dedupe_captures=False), target, table, f"{root}/checkpoint")
+    return table.read(T.PUBLISHED_SCHEMA).select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
+
+
 def _consume(spark: SparkSession, base_dir: str, group: str, without_commit: str, echo: bool,
-             name: str) -> BatchTable:
-    root = work_path(spark, name)
+             name: str, state: str | None) -> BatchTable:
+    root = state or work_path(spark, name)
     sink = BatchTable(spark, f"{root}/records", owner=f"{root}/{group}/checkpoint")
     log = BatchTable(spark, f"{root}/{group}/commits", owner=f"{root}/{group}/checkpoint")
-    T.consume_as_group(spark, topic_stream(spark, base_dir), read_table(spark, base_dir, "group_offsets"),
+    T.consume_as_group(spark, topic_stream(spark, base_dir, dedupe_captures=False), read_table(spark, base_dir, "group_offsets"),
                        group, WORD_TOPIC, sink, log, f"{root}/{group}/checkpoint",
                        without_commit=without_commit, echo=echo)
     return sink
 
 
-def consumer_group_tail(spark: SparkSession, base_dir: str, group: str = "console-tail") -> DataFrame:
-    sink = _consume(spark, base_dir, group, "latest", True, "consumer_group_tail")
+def consumer_group_tail(spark: SparkSession, base_dir: str, group: str = "console-tail",
+                        state: str | None = None) -> DataFrame:
+    """Print and return the group's messages. A run with the same ``state`` folder goes on after the last one."""
+    sink = _consume(spark, base_dir, group, "latest", True, "consumer_group_tail", state)
     return sink.read("partition int, offset bigint, value binary, timestamp timestamp, line string").select(
         "partition", "offset", "line")
 
 
-def topic_resume_ingest(spark: SparkSession, base_dir: str, group: str = "archiver") -> DataFrame:
-    sink = _consume(spark, base_dir, group, "earliest", False, "topic_resume_ingest")
+def topic_resume_ingest(spark: SparkSession, base_dir: str, group: str = "archiver",
+                        state: str | None = None) -> DataFrame:
+    """Store the group's records, each once. A run with the same ``state`` folder goes on after the last one."""
+    sink = _consume(spark, base_dir, group, "earliest", False, "topic_resume_ingest", state)
     return sink.read("partition int, offset bigint, value binary, timestamp timestamp, line string").select(
         "partition", "offset", "value", "timestamp")
 
@@ -158,7 +170,7 @@ def topic_resume_ingest(spark: SparkSession, base_dir: str, group: str = "archiv
 def windowed_word_count_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "windowed_word_count_watermark")
     table = BatchTable(spark, f"{root}/windows", owner=f"{root}/checkpoint")
-    raw = stream_topic(spark, base_dir, topic=WORD_TOPIC, glob=TOPIC_FILE, dedupe_captures=False)
+    raw = topic_stream(spark, base_dir, dedupe_captures=False)
     W.windowed_counts(raw, table, f"{root}/checkpoint")
     return table.read("window_start timestamp, window_end timestamp, word string, count bigint").select(
         "window_start", "window_end", "word", "count")

@@ -4,7 +4,7 @@ It reads a topic in the Kafka record schema (from brokers, or from a folder of
 parquet files in that schema), decodes values as UTF-8, counts words in
 checkpointed state and keeps a stored counter collection exactly right:
 
-    spark-submit -m rivulet.plans.word_count_app \\
+    spark-submit --py-files rivulet.zip rivulet/plans/word_count_app.py \\
         --brokers kafka:9092 --topic wordstream --sink /shared/word_counts
 
 The collection lives under ``--sink``: ``base/`` is a snapshot of counts the
@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from rivulet.operators.counters import counter_read, merge_counts
 from rivulet.session import build_session
 from rivulet.sources.storage import BatchTable, VersionedTable, path_exists
-from rivulet.sources.topics import stream_topic
+from rivulet.sources.topics import read_topic, stream_topic
 from rivulet.streaming import words as W
 from rivulet.streaming.runner import start
+from rivulet.streaming.topics import start_after_end
 
 
 def open_collection(spark: SparkSession, sink: str, stored: str | None = None) -> tuple[VersionedTable, BatchTable]:
@@ -90,8 +91,9 @@ def compact(spark: SparkSession, sink: str) -> int | None:
     """Fold all finished batches into a new snapshot version.
 
     The snapshot records the last batch it covers; readers then read it plus
-    the batches after it, pruned by the ``batch_id`` partition, so their cost
-    stops growing with the age of the stream. Safe to run while the stream
+    the batches after it, pruned by the ``batch_id`` partition, so the rows they
+    read stop growing with the age of the stream. Folded batches stay in place for
+    readers that began before; expire their folders by age in the storage. Safe to run while the stream
     writes: batches finished after the listing stay outside the snapshot.
     Returns the last folded batch id (None when nothing is finished).
     """
@@ -110,14 +112,19 @@ def compact(spark: SparkSession, sink: str) -> int | None:
 def run(spark: SparkSession, topic: str, sink: str, brokers: str | None = None,
         folder: str | None = None, stored: str | None = None,
         processing_time: str | None = None, dedupe_captures: bool = False,
-        mode: str = "replace", glob: str | None = None):
-    """Start (or resume) the application; returns the streaming query."""
+        mode: str = "replace", start_at: str = "earliest"):
+    """Start (or resume) the application; returns the streaming query.
+
+    ``start_at`` is ``earliest`` or ``latest`` and holds for the first start of a sink only.
+    """
     if mode not in ("replace", "increment"):
         raise ValueError("mode is 'replace' or 'increment'")
     sink_mode(spark, sink, mode)
     _, table = open_collection(spark, sink, stored)
-    stream = stream_topic(spark, folder or topic, topic=topic, brokers=brokers, glob=glob,
-                          dedupe_captures=dedupe_captures)
+    stream = stream_topic(spark, folder or topic, topic=topic, brokers=brokers,
+                          starting_offsets=start_at if brokers else "earliest", dedupe_captures=dedupe_captures)
+    if start_at == "latest" and not brokers:
+        stream = start_after_end(spark, stream, read_topic(spark, folder, topic, []), f"{sink}/start")
     if mode == "replace":
         writer = W.running_counts(stream).writeStream.outputMode("update").foreachBatch(table.write_batch)
     else:
@@ -139,6 +146,8 @@ def main(argv: list[str] | None = None) -> None:
                                                     "default: process what is available and stop")
     p.add_argument("--mode", choices=["replace", "increment"], default="replace",
                    help="store running totals per batch, or per-batch counts without word state")
+    p.add_argument("--start", choices=["earliest", "latest"], default="earliest",
+                   help="position of a new sink's first start")
     p.add_argument("--compact", action="store_true",
                    help="fold finished batches into the snapshot and exit")
     p.add_argument("--dedupe-captures", action="store_true",
@@ -151,7 +160,7 @@ def main(argv: list[str] | None = None) -> None:
         compact(spark, args.sink)
         return
     query = run(spark, args.topic, args.sink, args.brokers, args.folder, args.stored,
-                args.trigger, args.dedupe_captures, args.mode)
+                args.trigger, args.dedupe_captures, args.mode, args.start)
     query.awaitTermination()
 
 

@@ -4,8 +4,9 @@ Two layouts are used by the sinks:
 
 ``VersionedTable``  ``<root>/v=<n>/data`` holds a complete snapshot and
     ``<root>/v=<n>/batches`` the ids of the batches merged into it. A new
-    version is written to a staging folder and renamed into place, so readers
-    see either the old or the new snapshot, never a half-written one.
+    version is claimed by a file that only one writer can create, written to a
+    staging folder and renamed into place. Object stores copy files on a rename;
+    readers skip versions whose ``_SUCCESS`` file has not arrived.
 
 ``BatchTable``  ``<root>/data/batch_id=<n>`` holds what micro-batch ``n``
     wrote, replaced as a whole when the batch is replayed (dynamic partition
@@ -89,6 +90,7 @@ class VersionedTable:
         """Write ``df`` as the next version; returns its number."""
         current = self.current_version()
         nxt = 0 if current is None else current + 1
+        self._claim(nxt)
         staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{staging}/data")
         ids = sorted(batches or set())
@@ -99,6 +101,16 @@ class VersionedTable:
         return nxt
 
 
+    def _claim(self, version: int) -> None:
+        """Create the version's claim file; only one writer can. A claim outlives a failed
+        writer, so that nothing is lost unnoticed: delete the file it names to write again."""
+        claim = f"{self.root}/claims/{version}"
+        if path_exists(self.spark, claim):
+            raise RuntimeError(f"version {version} of {self.root} is being written, or its writer failed; see {claim}")
+        fs, path = _fs(self.spark, claim)
+        fs.create(path, False).close()
+
+
 class BatchTable:
     """Micro-batch output keyed by batch id; replays overwrite, never add."""
 
@@ -134,6 +146,23 @@ class BatchTable:
          .partitionBy("batch_id").parquet(self.data_path))
         touch(spark, f"{self.commits_path}/{batch_id}")
 
+    def new_records(self, batch: DataFrame, batch_id: int, keys: tuple[str, ...] = ("partition", "offset"),
+                    order: str = "offset") -> DataFrame:
+        """Rows of ``batch`` whose keys are new, once each: copies in this batch and records of
+        earlier batches are left out.
+
+        Only stored rows within the batch's range of ``order`` are read. The batch's own earlier attempt
+        doesn't count, so a replay gives the same rows.
+        """
+        low, high = batch.agg(F.min(order), F.max(order)).first()
+        batch = batch.distinct()
+        earlier = [i for i in self.finished_batches() if i < batch_id]
+        if low is None or not earlier or not any(n.startswith("batch_id=") for n in list_children(self.spark, self.data_path)):
+            return batch
+        stored = (self.spark.read.parquet(self.data_path).where(F.col(order).between(low, high))
+                  .where(F.col("batch_id").isin(earlier) if len(earlier) < 100 else F.col("batch_id") < batch_id))
+        return batch.join(stored.select(*keys), list(keys), "left_anti").select(*batch.columns)
+
     def finished_batches(self) -> list[int]:
         """Ids of batches whose write completed."""
         return sorted(int(n) for n in list_children(self.spark, self.commits_path) if n.isdigit())

@@ -39,11 +39,9 @@ def of_topic(records: DataFrame, topic: str | None) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None,
-               glob: str | None = None, columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None) -> DataFrame:
     """Batch read of a file topic: distinct log records of ``topic``."""
     reader = spark.read.schema(TOPIC_RECORD_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return log_records(of_topic(reader.parquet(path), topic), columns)
 
 
@@ -59,7 +57,7 @@ def read_kafka(spark: SparkSession, brokers: str, topic: str,
 
 
 def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
-                 brokers: str | None = None, glob: str | None = None,
+                 brokers: str | None = None,
                  starting_offsets: str = "earliest",
                  max_files_per_trigger: int | None = None,
                  dedupe_captures: bool = True) -> DataFrame:
@@ -72,7 +70,8 @@ def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
     ``dedupe_captures`` repeated captures of one log record are dropped with
     streaming state keyed by (topic, partition, offset). That state has no
     watermark, because a watermark would drop late records; use it for dumps
-    only.
+    only. Jobs that store each record need no such state: they compare a
+    batch with what they stored before (``BatchTable.new_records``).
     """
     if brokers:
         return (spark.readStream.format("kafka")
@@ -83,10 +82,8 @@ def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
                 .select(*RECORD_COLUMNS))
     if starting_offsets != "earliest":
         raise ValueError("file topics start at the earliest record; use "
-                         "rivulet.streaming.topic_stream.start_after_end for 'latest'")
+                         "rivulet.streaming.topics.start_after_end for 'latest'")
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = of_topic(reader.parquet(source), topic)
@@ -101,7 +98,8 @@ def publish_topic(records: DataFrame, path: str | None = None, topic: str | None
     after a failure never doubles records.
     """
     if brokers:
-        (records.select("key", "value", "timestamp")
+        # Kafka's sink has no column for timestamps; the broker sets them.
+        (records.select("key", "value")
          .write.format("kafka")
          .option("kafka.bootstrap.servers", brokers)
          .option("topic", topic)

@@ -9,11 +9,21 @@ at the next unprocessed input.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(writer: DataStreamWriter, checkpoint: str, processing_time: str | None = None,
           name: str | None = None) -> StreamingQuery:
+    # Counts and keys without an end grow with the stream; RocksDB keeps them off the heap. A
+    # restarted query keeps the provider that its checkpoint names.
+    spark = SparkSession.getActiveSession()
+    if spark is not None and not spark.conf.get(STATE_STORE, "").endswith("RocksDBStateStoreProvider"):
+        spark.conf.set(STATE_STORE, ROCKS_DB)
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

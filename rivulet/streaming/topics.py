@@ -9,7 +9,6 @@ so output is exactly-once even though the callback may run more than once.
 from __future__ import annotations
 
 import datetime
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,8 @@ from rivulet.sources.storage import BatchTable, path_exists
 from rivulet.sources.topics import RECORD_COLUMNS
 from rivulet.streaming.runner import run_to_end
 
+PUBLISHED_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, "
+                    "timestampType int, source_offset bigint")
 COMMIT_SCHEMA = ("group_id string, topic string, partition int, offset bigint, "
                  "committed_at timestamp, metadata string")
 
@@ -44,20 +45,20 @@ def start_after_end(spark: SparkSession, stream: DataFrame, snapshot: DataFrame,
 
 def echo_in_offset_order(batch: DataFrame, line: str = "line") -> None:
     """Print ``line`` of every row on the executors, in offset order within
-    each topic partition (one task per topic partition keeps the order)."""
+    each range of a topic partition's offsets; tasks share a large partition."""
     # Defined here so that it is shipped to executors by value.
     def print_lines(rows) -> None:
         for row in rows:
             print(row[0])
 
-    (batch.repartition("partition").sortWithinPartitions("partition", "offset")
+    (batch.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
      .select(line).foreachPartition(print_lines))
 
 
 def subscribe_to_table(stream: DataFrame, table: BatchTable, checkpoint: str):
     """Store every record of the stream, in the record schema, exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.select(*RECORD_COLUMNS), batch_id)
+        table.write_batch(table.new_records(batch.select(*RECORD_COLUMNS), batch_id), batch_id)
     return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
 
 
@@ -67,7 +68,7 @@ def replay_text(stream: DataFrame, table: BatchTable, checkpoint: str, echo: boo
     texts = stream.select("partition", "offset", decode_utf8("value").alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = table.new_records(batch, batch_id).persist()
         if echo:
             echo_in_offset_order(batch.withColumn("line", F.coalesce(F.col("value"), F.lit("null"))))
         table.write_batch(batch, batch_id)
@@ -78,7 +79,41 @@ def replay_text(stream: DataFrame, table: BatchTable, checkpoint: str, echo: boo
 def archive_batches(stream: DataFrame, table: BatchTable, checkpoint: str):
     """Append each micro-batch under its batch id (replays overwrite)."""
     rows = stream.select("partition", "offset", "value", "timestamp")
-    return run_to_end(rows.writeStream.foreachBatch(table.write_batch), checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(table.new_records(batch, batch_id), batch_id)
+    return run_to_end(rows.writeStream.foreachBatch(write), checkpoint)
+
+
+def append_to_format(stream: DataFrame, checkpoint: str, format_name: str, mode: str = "append", **options: str):
+    """Append every micro-batch to any store that Spark has a batch writer for.
+
+    The store may see a batch again if a run fails between its write and its checkpoint, so
+    it needs a key by which it replaces rows, or readers that drop repeated ones.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(format_name).options(**options).mode(mode).save()
+    return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def publish_stream(stream: DataFrame, target_topic: str, table: BatchTable, checkpoint: str):
+    """Publish a stream to a target topic, batch by batch, with gap-free offsets.
+
+    Each batch's records are numbered in source order after those published before it.
+    ``source_offset`` is stored too: it tells new records from copies that arrive later.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("partition", F.col("offset").alias("source_offset"), "value", "timestamp")
+        fresh = table.new_records(rows, batch_id, ("partition", "source_offset"), "source_offset")
+        numbered = blocked_prefix(fresh, ["partition"], "source_offset", F.lit(1), "sum", "_new")
+        before = (table.read(PUBLISHED_SCHEMA).where(F.col("batch_id") < batch_id)
+                  .groupBy("partition").agg(F.count(F.lit(1)).alias("_before")))
+        table.write_batch(numbered.join(before, "partition", "left").select(
+            F.lit(target_topic).alias("topic"), "partition",
+            (F.col("_new") + F.coalesce("_before", F.lit(0))).cast("bigint").alias("offset"),
+            F.lit(None).cast("binary").alias("key"), "value", "timestamp", F.lit(0).cast("int").alias("timestampType"),
+            "source_offset"), batch_id)
+    return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def group_commits(commits: DataFrame, commit_log: BatchTable | None) -> DataFrame:
@@ -103,17 +138,18 @@ def consume_as_group(spark: SparkSession, stream: DataFrame, commits: DataFrame,
     history = group_commits(commits, commit_log).filter(
         (F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(topic)))
     starts = committed_positions(history).select("partition", F.col("offset").alias("start_offset"))
-    # The start positions are written beside the commit log: they record where
-    # this run began, and the stream joins a stored table, not a lineage.
-    starts_path = f"{commit_log.root}/starts/{uuid.uuid4().hex}"
-    starts.write.parquet(starts_path)
+    # Written once beside the checkpoint: a restart must not move them past records that
+    # lie before the last commit but arrive later.
+    starts_path = f"{checkpoint}-starts"
+    if not path_exists(spark, f"{starts_path}/_SUCCESS"):
+        starts.write.mode("overwrite").parquet(starts_path)
     starts = spark.read.schema("partition int, start_offset bigint").parquet(starts_path)
     selected = records_from_positions(stream, starts, without_commit)
     out = selected.select("partition", "offset", "value", "timestamp",
                           F.concat(F.lit(line_prefix), decode_utf8("value")).alias("line"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = sink.new_records(batch, batch_id).persist()
         if echo:
             echo_in_offset_order(batch.withColumn("line", F.coalesce(F.col("line"), F.lit("null"))))
         sink.write_batch(batch, batch_id)

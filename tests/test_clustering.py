@@ -124,3 +124,26 @@ def test_job_report(spark, sf001, valid_np):
     rep = clustering.weighted_kmeans_job(spark, sf001).orderBy("cluster").collect()
     assert [r.cluster for r in rep] == [0, 1]
     assert sum(r["size"] for r in rep) == len(ids)
+
+
+@pytest.mark.parametrize("relabel", [[0, 1], [1, 0]])
+def test_equally_near_centres_give_the_lower_cluster(spark, relabel):
+    points = spark.createDataFrame([(i, [x, 0.0], 1.0) for i, x in enumerate([0.0, 0.0, 4.0, 4.0])],
+                                   "point_id long, features array<double>, weighCol double")
+    fitted = C.Clustering(C.fit_clustering(points).model, relabel)
+    probe = spark.createDataFrame([([2.0, 7.0],), (None,)], "features array<double>")
+    assert [r.prediction for r in fitted.assign(probe).collect()] == [0, None]
+
+
+def test_silhouette_of_a_point_alone(spark):
+    rows = spark.createDataFrame([([0.0, 0.0], 1.0, 0), ([1.0, 0.0], 1.0, 0), ([9.0, 0.0], 1.0, 1)],
+                                 "features array<double>, weighCol double, prediction int")
+    want = ((81 - 1) / 81 + (64 - 1) / 64 + 0) / 3
+    assert abs(C.silhouette(rows).first()[0] - want) < 1e-9
+
+
+def test_cosine_clusters(spark):
+    rows = [(i, [x, y], 1.0) for i, (x, y) in enumerate([(1.0, 0.1), (9.0, 0.5), (0.1, 1.0), (0.4, 8.0)])]
+    points = spark.createDataFrame(rows, "point_id long, features array<double>, weighCol double")
+    fitted = C.fit_clustering(points, C.kmeans_estimator(distance="cosine"))
+    assert [r.prediction for r in fitted.assign(points).orderBy("point_id").collect()] == [0, 0, 1, 1]

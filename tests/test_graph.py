@@ -145,3 +145,21 @@ def test_vector_order_small_case(spark):
                                "src long, dst long, result array<double>")
     got = [r.src for r in embeddings.rank_by_vector(df).orderBy("rank").collect()]
     assert got == [4, 2, 3, 1]
+
+
+def test_edge_vectors_are_means_of_learned_nodes(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators import edges, embeddings
+    from rivulet.plans import graph
+    from rivulet.sources.tables import read_table
+
+    links = read_table(spark, sf0001, "edges")
+    nodes = graph.learn_node_vectors(spark, links)
+    vectors = {int(r.node): r.vector for r in nodes.collect()}
+    usable = edges.usable_edges(links)
+    ends = {r[0] for c in ("src", "dst") for r in usable.select(c).distinct().collect()}
+    assert set(vectors) == ends and all(abs(x) < 1e6 for v in vectors.values() for x in v)
+    table = nodes.select(F.col("node").cast("bigint").alias("node_id"), "vector")
+    for r in embeddings.top_by_vector(embeddings.edge_vectors(links, table), 20).collect():
+        assert r.result == [(a + b) / 2 for a, b in zip(vectors[r.src], vectors[r.dst])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections import Counter
 
 import pytest
@@ -286,3 +287,81 @@ def test_compaction_keeps_the_collection(spark, scratch, mode):
 
 def test_counter_compaction_matches_upsert(spark, sf001):
     assert rows_of(streams.counter_compaction(spark, sf001)) == rows_of(streams.word_count_stream_upsert(spark, sf001))
+
+
+FOLDER_JOBS = ["topic_subscribe", "topic_replay_earliest", "stream_word_count", "stream_word_count_increments",
+               "topic_replay_word_count", "word_count_stream_upsert", "counter_compaction", "topic_publish_stream",
+               "consumer_group_tail", "topic_resume_ingest", "message_callback_sink", "kmeans_stream_scoring",
+               "stream_edge_scoring"]
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark, sf0001):
+    """The smallest tables, each as a folder of several part files."""
+    folder = tempfile.mkdtemp(prefix="rivulet-test-")
+    for name in ("topic_records", "group_offsets", "stored_counts", "points", "probe_points", "edges"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", FOLDER_JOBS)
+def test_tables_as_folders_of_files(spark, sf0001, split_tables, name):
+    job = getattr(streams, name)
+    one, many = rows_of(job(spark, sf0001)), rows_of(job(spark, split_tables))
+    assert one and len(one) == len(many)
+    if name != "stream_edge_scoring":  # the order of sums moves a fit's last digits
+        assert one == many
+
+
+def test_restart_between_files_with_mixed_offsets(spark, scratch):
+    topic = f"{scratch}/topic"
+    commits = spark.createDataFrame([], "group_id string, topic string, partition int, offset bigint, "
+                                        "committed_at timestamp, metadata string")
+    sink, log = BatchTable(spark, f"{scratch}/sink"), BatchTable(spark, f"{scratch}/log")
+    for offsets in ([0, 2, 4], [1, 3, 5, 4]):
+        for o in offsets:
+            stage(spark, topic, [f"m{o}"], start=o)
+        T.consume_as_group(spark, file_stream(spark, topic), commits, "g", "wordstream", sink, log,
+                           f"{scratch}/ck", without_commit="earliest")
+    assert sorted(r.offset for r in sink.read().collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_published_offsets_continue(spark, scratch):
+    topic, table = f"{scratch}/topic", BatchTable(spark, f"{scratch}/live")
+    for first, texts in ((3, ["a", "b"]), (4, ["b"]), (9, ["c"])):  # a later copy of offset 4, then a gap
+        stage(spark, topic, texts, start=first)
+        T.publish_stream(file_stream(spark, topic), "live", table, f"{scratch}/ck")
+    got = sorted((r.offset, bytes(r.value).decode()) for r in table.read().collect())
+    assert got == [(0, "a"), (1, "b"), (2, "c")]
+
+
+def test_append_to_any_format(spark, scratch):
+    stage(spark, f"{scratch}/topic", ["a", "b"], start=0)
+    T.append_to_format(file_stream(spark, f"{scratch}/topic").selectExpr("cast(value as string) value"), f"{scratch}/ck",
+                       "json", path=f"{scratch}/out")
+    assert rows_of(spark.read.json(f"{scratch}/out")) == [("a",), ("b",)]
+
+
+def test_late_record_is_dropped(spark, scratch):
+    """A record far behind the watermark, two batches after it moved, is not counted."""
+    import datetime
+
+    topic, table = f"{scratch}/topic", BatchTable(spark, f"{scratch}/windows")
+    noon = datetime.datetime(2026, 5, 5, 12, tzinfo=datetime.timezone.utc)
+    for i, (hours, word) in enumerate([(0, "old"), (5, "new"), (6, "new"), (0, "old"), (12, "end"), (13, "end")]):
+        rows = [(None, bytearray(word.encode()), "wordstream", 0, i, noon + datetime.timedelta(hours=hours), 0)]
+        spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(topic)
+        W.windowed_counts(stream, table, f"{scratch}/ck")
+    assert {r["word"]: r["count"] for r in table.read().where("word = 'old'").collect()} == {"old": 1}
+
+
+def test_second_writer_of_a_version_fails(spark, scratch):
+    from rivulet.sources.storage import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/versions")
+    rows = spark.createDataFrame([(1,)], "n int")
+    table.write(rows)
+    table._claim(1)  # another writer has begun the next version
+    with pytest.raises(RuntimeError, match="being written"):
+        table.write(rows)
