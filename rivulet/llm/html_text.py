@@ -37,10 +37,10 @@ WIDEST_CELL = 60  # wider cells don't widen their column
 
 
 class Node:
-    __slots__ = ("children", "shown", "tag")
+    __slots__ = ("children", "folded", "shown", "tag")
 
-    def __init__(self, tag: str, shown: bool = True):
-        self.tag, self.shown, self.children = tag, shown, []
+    def __init__(self, tag: str, shown: bool = True, folded: bool = False):
+        self.tag, self.shown, self.folded, self.children = tag, shown, folded, []
 
 
 def parse_tree(page: str) -> Node:
@@ -70,9 +70,8 @@ def parse_tree(page: str) -> Node:
             end({"p"}, {"table", "td", "th", "li", "div", "button"})
         if tag in IMPLIED_ENDS:
             end(*IMPLIED_ENDS[tag])
-        node = Node(tag, tag not in NEVER_SHOWN and not _HIDING.search(found[3]))
-        if tag == "details" and not _OPEN_DETAILS.search(found[3]):
-            node.tag = "closed"
+        node = Node(tag, tag not in NEVER_SHOWN and not _HIDING.search(found[3]),
+                    tag == "details" and not _OPEN_DETAILS.search(found[3]))
         stack[-1].children.append(node)
         if tag == "pre" and page.startswith("\n", at):
             at += 1
@@ -147,10 +146,11 @@ def _render(node: Node, out: _Lines, keep: bool) -> None:
     number = 0
     for child in node.children:
         if isinstance(child, str):
-            out.add(child, keep)
+            if not node.folded:
+                out.add(child, keep)
             continue
         tag = child.tag
-        if not child.shown or node.tag == "closed" and tag != "summary":
+        if not child.shown or node.folded and tag != "summary":
             continue
         if tag == "br":
             out.end(always=True)
@@ -167,7 +167,7 @@ def _render(node: Node, out: _Lines, keep: bool) -> None:
             out.lines += lines
             if tag == "table":
                 out.space()
-        elif tag in BLOCKS or tag == "closed":  # a closed details element
+        elif tag in BLOCKS:
             around = out.space if tag in SPACED and not (tag in ("ul", "ol") and node.tag == "li") else out.end
             around()
             _render(child, out, keep or tag == "pre")

@@ -196,7 +196,8 @@ class BackoffTables:
         out[known] = self.logs[order - 1][place[known]]
         rest = grams[~known]
         history, met = _found(rest // self.base, self.grams[order - 2])
-        weight = np.where(met, self.backoffs[order - 2][history], 0.0)
+        weight = np.zeros(len(rest))
+        weight[met] = self.backoffs[order - 2][history[met]]
         out[~known] = weight + self.log_prob(rest % self.base ** (order - 1), order - 1)
         return out
 
