@@ -30,10 +30,10 @@ from rivulet.session import work_path
 WORD_SHARE = 2e-5
 GRAM_SHARE = 1e-6
 DISCOUNTED = 5
-RANGE_WORDS = 4_000_000
-HELD_GRAMS = 2_000_000
+RANGE_WORDS = 3_000_000
+HELD_GRAMS = 1_000_000
 END, RARE = 0, 1
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +134,37 @@ def _rare_words(words: np.ndarray, ranges: int):
     return run
 
 
-RARE_SUMS = ", ".join(["row_key long", "known long", "smoothed double", "logs double",
-                       *(f"times{r} long" for r in range(DISCOUNTED + 2))])
+RARE_SUMS = ["known", "smoothed", "logs", *(f"times{r}" for r in range(DISCOUNTED + 2))]
+WHOLE = -1  # the part that gathers the words' counts of counts
 
 
-def _rare_sums(table: pa.Table) -> pa.Table:
-    """Per row: its rare words by training count. A row with a null key has the words' counts of counts."""
+def _rare_counts(ranges: int):
+    """Count a range's words in training, and send what each row's words add up to, packed by row."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, values, whole = _row_values(table)
+        part = (keys.view(np.uint64) % np.uint64(ranges)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(ranges + 1))
+        parts = [p for p in range(ranges) if cuts[p] < cuts[p + 1]]
+        rows = [order[cuts[p]:cuts[p + 1]] for p in parts]
+        return pa.table({"part": pa.array([WHOLE, *parts], pa.int32()),
+                         "keys": pa.array([np.zeros(1, np.int64).tobytes(), *(keys[r].tobytes() for r in rows)], pa.binary()),
+                         "sums": pa.array([whole.tobytes(), *(values[r].tobytes() for r in rows)], pa.binary())})
+    return run
+
+
+def _row_sums(table: pa.Table) -> pa.Table:
+    """Add up the sums of each row over all ranges of words. The key of ``WHOLE`` is null."""
+    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
+    sums = np.frombuffer(b"".join(table["sums"].to_pylist()), np.float64).reshape(len(keys), -1)
+    distinct, which = np.unique(keys, return_inverse=True)
+    whole = table["part"][0].as_py() == WHOLE
+    return pa.table([pa.array(distinct, mask=np.full(len(distinct), whole)),
+                     *(pa.array(np.bincount(which, weights=column)) for column in sums.T)], ["row_key", *RARE_SUMS])
+
+
+def _row_values(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a range, what their words add up to (``RARE_SUMS``), and the same for the distinct words."""
     keys, train, counts, low = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (
         ("keys", np.int64), ("train", bool), ("counts", np.uint32), ("words", np.uint8)))
     wide = np.zeros((len(low) // 6, 8), np.uint8)
@@ -157,12 +182,10 @@ def _rare_sums(table: pa.Table) -> pa.Table:
 
     levels = [own == r for r in range(DISCOUNTED + 2)]
     logs = np.where(own > DISCOUNTED, np.log10(np.maximum(own, 1)), 0)
-    whole = [np.count_nonzero(seen), 0.0, 0.0, *(np.count_nonzero(seen == r) for r in range(DISCOUNTED + 2))]
+    whole = [np.count_nonzero(seen), 0, 0, *(np.count_nonzero(seen == r) for r in range(DISCOUNTED + 2))]
     parts = [per_row((own > 0).astype(np.int64)), per_row(np.log10(own + 0.5)), per_row(logs),
              *(per_row(level.astype(np.int64)) for level in levels)]
-    columns = [pa.array([None, *keys[once].tolist()], pa.int64())]
-    columns += [pa.array(np.concatenate([[w], p]).astype(p.dtype)) for w, p in zip(whole, parts, strict=True)]
-    return pa.table(columns, [f.split()[0] for f in RARE_SUMS.split(", ")])
+    return keys[once], np.stack(parts, 1).astype(np.float64), np.array(whole, np.float64)
 
 
 def discounts(times: list[int]) -> np.ndarray:
@@ -289,9 +312,10 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     ranges = max(1, math.ceil(size / 12 / RANGE_WORDS))
     (rows.select("row_key", "train", "text")
      .mapInArrow(_rare_words(words, ranges), "part int, keys binary, train binary, counts binary, words binary")
-     .groupBy("part").applyInArrow(_rare_sums, RARE_SUMS).write.parquet(f"{root}/rare"))
+     .groupBy("part").applyInArrow(_rare_counts(ranges), "part int, keys binary, sums binary")
+     .groupBy("part").applyInArrow(_row_sums, ", ".join(["row_key long", *(f"{c} double" for c in RARE_SUMS)])).write.parquet(f"{root}/rare"))
     rare = spark.read.parquet(f"{root}/rare")
-    whole = rare.where("row_key is null").agg(*(F.sum(c).alias(c) for c in rare.columns[1:])).first()
+    whole = rare.where("row_key is null").first() or dict.fromkeys(RARE_SUMS, 0)
 
     texts = train.count() if tokens else 0
     vocabulary = np.concatenate([[texts], word_counts]).astype(np.int64)  # the end first
@@ -328,8 +352,7 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
         _vocabulary_scores(words, word_logs, sent, order),
         f"id {documents.schema[id_col].dataType.simpleString()}, row_key long, n_tokens long, frequent long, "
         "smoothed double, symbol_log double")
-    sums = (rare.where("row_key is not null").groupBy("row_key")
-            .agg(*(F.sum(c).alias(f"rare_{c}") for c in rare.columns[1:])))
+    sums = rare.where("row_key is not null").select("row_key", *(F.col(c).alias(f"rare_{c}") for c in RARE_SUMS))
 
     def part(name: str) -> Column:
         return F.coalesce(F.col(f"rare_{name}"), F.lit(0))
@@ -341,7 +364,7 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
         inside += low[r] * math.log10(r * factors[r] * scale)
     end_known = F.lit(0 if texts else -1)
     return (frequent.join(sums, "row_key", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("frequent") + part("known") + end_known).alias("n_known"),
+        F.col("id").alias(id_col), "n_tokens", (F.col("frequent") + part("known") + end_known).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("smoothed") + part("smoothed")
          - F.col("n_tokens") * math.log10(tokens + 0.5 * (distinct + 1))).alias("base_score"),
