@@ -22,11 +22,15 @@ from rivulet.llm.word_hashes import shingle_sets, text_slices, word_hashes
 from rivulet.session import work_path
 
 TELLING = 30.0  # likelihood-ratio statistic from which a word counts as evidence
+OVER = 3.0  # and how many times its overall share of documents it must have in some domain
 
 
 @dataclass
 class DomainModel:
-    """Words that tell domains apart, with each domain's log share of documents that have them."""
+    """Words that tell domains apart, as log odds for texts that have them.
+
+    ``prior`` holds the log odds of a text with none of the words: their absence is evidence, too.
+    """
 
     domains: list[str]
     prior: np.ndarray
@@ -79,10 +83,13 @@ def learn_domains(labelled: DataFrame, domains: list[str], text_col: str = "text
     everywhere = sum((F.col(f"d{k}") for k in range(1, len(domains))), F.col("d0"))
     gain = [F.when(F.col(f"d{k}") > 0, F.col(f"d{k}") * F.log(F.col(f"d{k}") * float(total / max(sizes[k], 1)) / everywhere))
             .otherwise(0.0) for k in range(len(domains))]
-    telling = counts.where(2 * sum(gain[1:], gain[0]) >= TELLING).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
+    shares = [F.col(f"d{k}") / float(max(sizes[k], 1)) for k in range(len(domains))]
+    over = F.greatest(*shares, F.lit(0.0)) >= OVER * everywhere / float(total)
+    telling = counts.where(over & (2 * sum(gain[1:], gain[0]) >= TELLING)).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
     found = telling[[f"d{k}" for k in range(len(domains))]].to_numpy(float)
-    return DomainModel(domains, np.log((sizes + 1) / (total + len(domains))), telling["word"].to_numpy(np.int64).view(np.uint64),
-                       np.log((found + 0.5) / (sizes + 1)))
+    share = (found + 0.5) / (sizes + 1)
+    return DomainModel(domains, np.log((sizes + 1) / (total + len(domains))) + np.log1p(-share).sum(0),
+                       telling["word"].to_numpy(np.int64).view(np.uint64), np.log(share) - np.log1p(-share))
 
 
 def replay(posteriors: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
@@ -118,7 +125,7 @@ def _moments(steps: list[np.ndarray]):
 def fit_rates(posteriors: DataFrame, weights: list[float], most_steps: int = 60, tolerance: float = 1e-4) -> list[np.ndarray]:
     """Gradient steps whose ``replay`` gives rates with domain totals in proportion to ``weights``.
 
-    The overall total is the largest that needs no document of a wanted domain more than once on average.
+    The overall total uses each document of the domain with the largest weight once on average.
     """
     aim, shares, steps = None, np.array(weights, float) / sum(weights), []
     for _ in range(most_steps):
@@ -129,8 +136,8 @@ def fit_rates(posteriors: DataFrame, weights: list[float], most_steps: int = 60,
             flat[row["place"]] = row["value"]
         now, products = flat[:len(shares)], flat[len(shares):].reshape(len(shares), -1)
         if aim is None:
-            wanted = shares > 0
-            aim = shares * (now[wanted] / shares[wanted]).min()
+            main = shares.argmax()
+            aim = shares * now[main] / shares[main]
         if np.abs(now - aim).sum() <= tolerance * max(aim.sum(), 1):
             break
         steps.append(np.linalg.pinv(products, rcond=1e-9) @ (now - aim))
@@ -142,7 +149,7 @@ def mix_documents(documents: DataFrame, model: DomainModel, weights: dict[str, f
     """Add ``tokens``, ``posteriors`` (in the order of the model's domains), ``rate`` and ``copies`` to every row.
 
     ``copies`` is the rate rounded up or down by a hash of the id, so that it is the rate on average; rates within a
-    hundredth below a whole number are that number. Null and empty texts have no tokens and the
+    twentieth below a whole number are that number. Null and empty texts have no tokens and the
     prior's rate. Existing columns of these names are replaced.
     """
     spark = documents.sparkSession
@@ -163,4 +170,4 @@ def mix_documents(documents: DataFrame, model: DomainModel, weights: dict[str, f
     schema = T.StructType([*others.schema, T.StructField("tokens", T.LongType()),
                            T.StructField("posteriors", T.ArrayType(T.DoubleType())), T.StructField("rate", T.DoubleType())])
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(1 << 20)) / F.lit(1 << 20)
-    return others.mapInArrow(run, schema).withColumn("copies", F.floor(F.col("rate") + F.greatest(draw, F.lit(0.01))).cast("int"))
+    return others.mapInArrow(run, schema).withColumn("copies", F.floor(F.col("rate") + F.greatest(draw, F.lit(0.05))).cast("int"))
