@@ -22,7 +22,7 @@ from rivulet.llm.word_hashes import shingle_sets, text_slices, word_hashes
 from rivulet.session import work_path
 
 TELLING = 30.0  # likelihood-ratio statistic from which a word counts as evidence
-OVER = 3.0  # and how many times its overall share of documents it must have in some domain
+OVER = 3.0  # and how many times its share of the other domains' documents it must have in some domain
 
 
 @dataclass
@@ -83,8 +83,9 @@ def learn_domains(labelled: DataFrame, domains: list[str], text_col: str = "text
     everywhere = sum((F.col(f"d{k}") for k in range(1, len(domains))), F.col("d0"))
     gain = [F.when(F.col(f"d{k}") > 0, F.col(f"d{k}") * F.log(F.col(f"d{k}") * float(total / max(sizes[k], 1)) / everywhere))
             .otherwise(0.0) for k in range(len(domains))]
-    shares = [F.col(f"d{k}") / float(max(sizes[k], 1)) for k in range(len(domains))]
-    over = F.greatest(*shares, F.lit(0.0)) >= OVER * everywhere / float(total)
+    over = F.lit(False)
+    for k, size in enumerate(sizes.tolist()):
+        over |= (F.col(f"d{k}") > 0) & (F.col(f"d{k}") * float(total - size) >= OVER * (everywhere - F.col(f"d{k}")) * size)
     telling = counts.where(over & (2 * sum(gain[1:], gain[0]) >= TELLING)).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
     found = telling[[f"d{k}" for k in range(len(domains))]].to_numpy(float)
     share = (found + 0.5) / (sizes + 1)
