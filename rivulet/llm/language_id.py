@@ -22,6 +22,8 @@ from rivulet.llm.word_hashes import text_slices
 DIMENSIONS = 1024
 LETTERS = 4096  # letters whose code points agree modulo this share a vector
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 512
+HELD_GRAMS = 8192
 UNKNOWN = "und"
 
 
@@ -55,18 +57,22 @@ def profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     of = np.flatnonzero(codes[1:-1] > 0) + 1  # three letters or gaps around a letter never leave its text
     n, s = len(used), small[codes]
     grams, which = np.unique((s[of - 1] * n + s[of]) * n + s[of + 1], return_inverse=True)
-    letters = _letter_vectors()
-    bound = (np.roll(letters[used], 2, 1)[grams // (n * n)] * np.roll(letters[used], 1, 1)[grams // n % n]
-             * letters[used][grams % n])
-    counts = np.bincount(text[of] * len(grams) + which, minlength=len(texts) * len(grams))
-    bundled = np.sqrt(counts.reshape(len(texts), -1), dtype=np.float32) @ bound
+    order = np.argsort(which, kind="stable")
+    row, which = text[of][order], which[order]
+    letters, bundled = _letter_vectors()[used], np.zeros((len(texts), DIMENSIONS), np.float32)
+    for at in range(0, len(grams), HELD_GRAMS):
+        own = grams[at:at + HELD_GRAMS]
+        low, high = np.searchsorted(which, [at, at + HELD_GRAMS])
+        bound = np.roll(letters, 2, 1)[own // (n * n)] * np.roll(letters, 1, 1)[own // n % n] * letters[own % n]
+        counts = np.bincount(row[low:high] * len(own) + which[low:high] - at, minlength=len(texts) * len(own))
+        bundled += np.sqrt(counts.reshape(len(texts), -1), dtype=np.float32) @ bound
     norms = np.linalg.norm(bundled, axis=1, keepdims=True)
     return bundled / np.maximum(norms, 1e-9), np.bincount(text[of], minlength=len(texts)) > 0
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[str, np.ndarray] = {}
-    for batch in text_slices(batches, 0, SLICE_BYTES):
+    for batch in text_slices(batches, 0, SLICE_BYTES, SLICE_ROWS):
         found, _ = profiles(batch.column(0).to_pylist())
         languages = np.array(batch.column(1).to_pylist())
         for language in np.unique(languages):
@@ -79,12 +85,13 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
                      training_rows: int = 20_000) -> dict[str, list[float]]:
     """Prototype of each language, from about ``training_rows`` rows at most.
 
-    With more labelled rows than that, rows are drawn by a hash of their text. Null texts and languages
+    With more labelled rows than that, rows are drawn by a hash of their text. Copies count once, so a
+    text that fills much of the corpus doesn't break the bound. Null texts and languages
     are left out; without labelled rows the result is empty.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     share = min(1.0, training_rows / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))).distinct()
     total: dict[str, np.ndarray] = {}
     # A task returns one vector per language, and the bounded sample bounds the number of tasks with rows.
     for row in drawn.repartition(8).mapInArrow(_sums, "language string, profile array<double>").collect():
@@ -105,7 +112,7 @@ def identify(documents: DataFrame, prototypes: dict[str, list[float]], text_col:
     place = others.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, place, SLICE_BYTES):
+        for batch in text_slices(batches, place, SLICE_BYTES, SLICE_ROWS):
             found, lettered = profiles(batch.column(place).to_pylist())
             near = np.concatenate([found @ matrix.T, np.full((len(found), 1), -2, np.float32)], 1)
             near[~lettered, -1] = 2

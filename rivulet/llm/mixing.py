@@ -62,14 +62,14 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def learn_domains(labelled: DataFrame, domains: list[str], text_col: str = "text", domain_col: str = "domain",
                   training_rows: int = 20_000) -> DomainModel:
-    """Learn from about ``training_rows`` rows at most, drawn by a hash of their text.
+    """Learn from about ``training_rows`` rows at most, drawn by a hash of their text; copies count once.
 
     Rows with a null text or a domain that is not listed are left out. Without any, all domains are equally likely.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1
     rows = labelled.select(F.col(text_col).alias("text"), number.alias("domain")).where("text is not null and domain >= 0")
     share = min(1.0, training_rows / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))).distinct()
     path = work_path(labelled.sparkSession, "domains")
     drawn.write.parquet(path)
     drawn = labelled.sparkSession.read.parquet(path)

@@ -32,14 +32,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int,
-                most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each piece hold about ``most_bytes`` at most."""
+                most_bytes: int = 8 << 20, most_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece has at most ``most_rows`` texts of about ``most_bytes`` in all."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+            to = min(to, at + most_rows)
             yield batch.slice(at, to - at)
             at = to
 
