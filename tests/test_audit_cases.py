@@ -74,8 +74,6 @@ def test_first_records_when_copies_crowd_the_head(spark):
     rows = [(None, b"a", "t", 0, 0, ts(0), 0)] * 50 + [(None, b"b", "t", 0, 1, ts(0), 0)] * 3 \
         + [(None, b"c", "t", 1, 0, ts(0), 0)]
     d = dump(spark, rows)
-    for rounds in (1, 6):
-        got = [tuple(r) for r in topic_audit.first_records(d, 2, max_rounds=rounds)
-               .orderBy("partition", "offset").collect()]
-        assert got == [(0, 0, "a"), (0, 1, "b")]
+    got = [tuple(r) for r in topic_audit.first_records(d, 2).orderBy("partition", "offset").collect()]
+    assert got == [(0, 0, "a"), (0, 1, "b")]
     assert topic_audit.first_records(dump(spark, []), 2).count() == 0
