@@ -4,19 +4,22 @@ Counts come from all training rows. They are discounted by Good-Turing estimates
 to five occurrences, and what the discounts free goes to the next shorter history with
 weights that make each distribution sum to 1.
 
-The model splits words by frequency. Words with at least a ``WORD_SHARE`` of all
-tokens are symbols of their own, so there are at most ``1 / WORD_SHARE`` of them.
-All others share the symbol *rare*; inside it, each word has its own Good-Turing
-unigram probability, and one event stands for all unseen words. An n-gram is kept
-if it has at least a ``GRAM_SHARE`` of all tokens, so that a table of one order has at
-most ``1 / GRAM_SHARE`` rows and may be sent to every task; what falls below counts as unseen
-and is reached through the back-off weights. Rare words are looked up by a shuffle: their
-number grows with the corpus.
+Words with at least a ``WORD_SHARE`` of all tokens are symbols of their own, so there are at
+most ``1 / WORD_SHARE`` of them. All others share the symbol *rare*; inside it, each word has
+its own Good-Turing unigram probability, and one event stands for all unseen words. Every pair
+of symbols that occurs in training counts. Triples and longer n-grams are kept from a
+``GRAM_SHARE`` of all tokens on; what falls below is reached through the back-off weights.
+
+Frequent n-grams fit into tables of at most ``1 / GRAM_SHARE`` rows, which every task receives.
+Rare words and rare pairs grow with the corpus, so they are counted by ranges of their hashes:
+the texts are encoded in slices, each slice asks every range once for its distinct words and
+pairs, and the answers return to the slice. No word, text or group of copies needs a task of its own.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,21 +27,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.word_hashes import text_slices, word_hashes
+from rivulet.llm.word_hashes import mix, text_slices, word_hashes
 from rivulet.session import work_path
 
 WORD_SHARE = 2e-5
 GRAM_SHARE = 1e-6
 DISCOUNTED = 5
-RANGE_WORDS = 3_000_000
+RANGE_TOKENS = 6_000_000
 HELD_GRAMS = 1_000_000
 END, RARE = 0, 1
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words that may be frequent: those with half the share or more in their slice. Null: all tokens."""
-    for batch in text_slices(batches, 0, SLICE_BYTES):
+    for batch in text_slices(batches, 0, 2 * SLICE_BYTES):
         words, counts = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
         tokens = int(counts.sum()) + batch.num_rows
         often = counts >= tokens * WORD_SHARE / 2
@@ -49,7 +52,7 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _exact(words: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words), np.int64)
-        for batch in text_slices(batches, 0, SLICE_BYTES):
+        for batch in text_slices(batches, 0, 2 * SLICE_BYTES):
             total += np.bincount(_symbols(batch.column(0), words)[0], minlength=len(words) + 2)[2:]
         yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(total)], ["word", "count"])
     return run
@@ -86,15 +89,39 @@ def _found(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place, table[place] == values
 
 
-def _gram_counts(words: np.ndarray, shorter: np.ndarray | None, order: int):
-    """Count n-grams whose history and whose ending were kept as shorter n-grams."""
-    base = len(words) + 2
+def _encoded(words: np.ndarray):
+    """Texts as symbols, one row per slice, with the slice's distinct rare words and where they occur."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 2, SLICE_BYTES):
+            symbols, ends, hashes = _symbols(batch.column(2), words)
+            inner = np.ones(len(symbols), bool)
+            inner[ends - 1] = False
+            distinct, which = np.unique(hashes[symbols[inner] == RARE], return_inverse=True)
+            ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))
+            train = batch.column(1).to_numpy(zero_copy_only=False)
+            packed = [train, np.diff(ends, prepend=0).astype(np.int64), symbols.astype(np.uint16), distinct, which.astype(np.uint32)]
+            yield pa.record_batch([pa.array([uuid.uuid4().int >> 65], pa.int64()), ids, pa.array([len(symbols)], pa.int64()),
+                                   *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
+                                  ["slice", "ids", "tokens", "train", "lengths", "symbols", "words", "places"])
+    return run
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each encoded slice with its symbols, the position after each text, and whether a token is for training."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = {name: batch.column(name)[k] for name in batch.schema.names}
+            lengths = np.frombuffer(row["lengths"].as_py(), np.int64)
+            train = np.repeat(np.frombuffer(row["train"].as_py(), bool), lengths)
+            yield row, np.frombuffer(row["symbols"].as_py(), np.uint16).astype(np.int64), np.cumsum(lengths), train
 
+
+def _gram_counts(base: int, shorter: np.ndarray | None, order: int):
+    """Count n-grams whose history and whose ending were kept as shorter n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in text_slices(batches, 0, SLICE_BYTES):
-            symbols, ends, _ = _symbols(batch.column(0), words)
-            grams = _grams(symbols, ends, order, base)
+        for _, symbols, ends, train in _slices(batches):
+            grams = _grams(symbols, ends, order, base)[train]
             if shorter is not None:
                 grams = grams[_found(grams // base, shorter)[1] & _found(grams % base ** (order - 1), shorter)[1]]
             fresh, times = np.unique(grams, return_counts=True)
@@ -107,85 +134,68 @@ def _gram_counts(words: np.ndarray, shorter: np.ndarray | None, order: int):
     return run
 
 
-def _rare_words(words: np.ndarray, ranges: int):
-    """Send the rare words of every row to the ranges of their hashes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2):
-            symbols, ends, hashes = _symbols(batch.column(2), words)
-            inner = np.ones(len(symbols), bool)
-            inner[ends - 1] = False
-            rare = symbols[inner] == RARE
-            row = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0) - 1)[rare]
-            hashes = hashes[rare]
-            part = ((hashes >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            part, row, hashes = part[order], row[order], hashes[order]
-            keys, train = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            cuts = np.searchsorted(part, np.arange(ranges + 1))
-            used = [p for p in range(ranges) if cuts[p] < cuts[p + 1]]
-            columns: list[list] = [[], [], [], []]
-            for p in used:
-                own, counts = np.unique(row[cuts[p]:cuts[p + 1]], return_counts=True)
-                low = hashes[cuts[p]:cuts[p + 1]].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-                for column, value in zip(columns, (keys[own], train[own], counts.astype(np.uint32), low), strict=True):
-                    column.append(value.tobytes())
-            yield pa.record_batch([pa.array(used, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-                                  ["part", "keys", "train", "counts", "words"])
-    return run
-
-
-RARE_SUMS = ["known", "smoothed", "logs", *(f"times{r}" for r in range(DISCOUNTED + 2))]
-WHOLE = -1  # the part that gathers the words' counts of counts
+def _rare_pairs(symbols: np.ndarray, ends: np.ndarray, base: int, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs outside the kept table, and at which tokens they end."""
+    pairs = _grams(symbols, ends, 2, base)
+    at = np.flatnonzero(~_found(pairs, kept)[1])
+    return pairs[at], at
 
 
-def _rare_counts(ranges: int):
-    """Count a range's words in training, and send what each row's words add up to, packed by row."""
-    def run(table: pa.Table) -> pa.Table:
-        keys, values, whole = _row_values(table)
-        part = (keys.view(np.uint64) % np.uint64(ranges)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(ranges + 1))
-        parts = [p for p in range(ranges) if cuts[p] < cuts[p + 1]]
-        rows = [order[cuts[p]:cuts[p + 1]] for p in parts]
-        return pa.table({"part": pa.array([WHOLE, *parts], pa.int32()),
-                         "keys": pa.array([np.zeros(1, np.int64).tobytes(), *(keys[r].tobytes() for r in rows)], pa.binary()),
-                         "sums": pa.array([whole.tobytes(), *(values[r].tobytes() for r in rows)], pa.binary())})
+def _questions(base: int, kept: np.ndarray, ranges: int):
+    """Send each slice's distinct rare words, then its rare pairs, with their training counts to the ranges of their hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, symbols, ends, train in _slices(batches):
+            words = np.frombuffer(row["words"].as_py(), np.uint64)
+            places = np.frombuffer(row["places"].as_py(), np.uint32)
+            pairs, at = _rare_pairs(symbols, ends, base, kept)
+            hashes, which = np.unique(mix(pairs.view(np.uint64)), return_inverse=True)
+            out: list[list] = [[], [], []]
+            for first, keys, times in (
+                    (0, words, np.bincount(places, weights=train[symbols == RARE], minlength=len(words))),
+                    (ranges, hashes, np.bincount(which, weights=train[at], minlength=len(hashes)))):
+                # Hashes ascend, and so do their ranges.
+                part = ((keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
+                cuts = np.searchsorted(part, np.arange(ranges + 1))
+                low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+                for p in np.flatnonzero(np.diff(cuts)):
+                    span = slice(cuts[p], cuts[p + 1])
+                    for column, value in zip(out, (first + p, low[span].tobytes(), times[span].astype(np.uint32).tobytes()), strict=True):
+                        column.append(value)
+            yield pa.record_batch([pa.array(out[0], pa.int32()), pa.array([row["slice"].as_py()] * len(out[0]), pa.int64()),
+                                   pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary())], ["part", "slice", "keys", "times"])
     return run
 
 
-def _row_sums(table: pa.Table) -> pa.Table:
-    """Add up the sums of each row over all ranges of words. The key of ``WHOLE`` is null."""
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
-    sums = np.frombuffer(b"".join(table["sums"].to_pylist()), np.float64).reshape(len(keys), -1)
-    distinct, which = np.unique(keys, return_inverse=True)
-    whole = table["part"][0].as_py() == WHOLE
-    return pa.table([pa.array(distinct, mask=np.full(len(distinct), whole)),
-                     *(pa.array(np.bincount(which, weights=column)) for column in sums.T)], ["row_key", *RARE_SUMS])
-
-
-def _row_values(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of a range, what their words add up to (``RARE_SUMS``), and the same for the distinct words."""
-    keys, train, counts, low = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (
-        ("keys", np.int64), ("train", bool), ("counts", np.uint32), ("words", np.uint8)))
-    wide = np.zeros((len(low) // 6, 8), np.uint8)
-    wide[:, :6] = low.reshape(-1, 6)
+def _answers(table: pa.Table) -> pa.Table:
+    """Add up a range's training counts and tell each slice those of its keys. Slice null: how many keys occur 0, 1, ... times, and at all."""
+    low = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(low), 8), np.uint8)
+    wide[:, :6] = low
+    times = np.frombuffer(b"".join(table["times"].to_pylist()), np.uint32)
     distinct, which = np.unique(wide.view("<u8").ravel(), return_inverse=True)
-    seen = np.bincount(which, weights=np.repeat(train, counts), minlength=len(distinct)).astype(np.int64)
-    # Rows that repeat exactly share a key; their words count in training each time but are summed once.
-    once = np.zeros(len(keys), bool)
-    once[np.unique(keys, return_index=True)[1]] = True
-    starts = np.cumsum(counts, dtype=np.int64) - counts
-    own = seen[which]
-
-    def per_row(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts)[once] if len(starts) else values
-
-    levels = [own == r for r in range(DISCOUNTED + 2)]
-    logs = np.where(own > DISCOUNTED, np.log10(np.maximum(own, 1)), 0)
-    whole = [np.count_nonzero(seen), 0, 0, *(np.count_nonzero(seen == r) for r in range(DISCOUNTED + 2))]
-    parts = [per_row((own > 0).astype(np.int64)), per_row(np.log10(own + 0.5)), per_row(logs),
-             *(per_row(level.astype(np.int64)) for level in levels)]
-    return keys[once], np.stack(parts, 1).astype(np.float64), np.array(whole, np.float64)
+    total = np.bincount(which, weights=times, minlength=len(distinct)).astype(np.uint32)
+    own = total[which]
+    bounds = np.cumsum([0, *(len(k) // 6 for k in table["keys"].to_pylist())])
+    levels = [*(int(np.count_nonzero(total == r)) for r in range(DISCOUNTED + 2)), int(np.count_nonzero(total))]
+    n = table.num_rows
+    return pa.table({"slice": pa.array([*table["slice"].to_pylist(), None], pa.int64()),
+                     "part": pa.array([*table["part"].to_pylist(), table["part"][0].as_py()], pa.int32()),
+                     "counts": pa.array([*(own[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)), None], pa.binary()),
+                     "levels": pa.array([*([None] * n), levels], pa.list_(pa.int64()))})
+
+
+def _history_sums(base: int, counts: np.ndarray, factors: np.ndarray, unigrams: np.ndarray):
+    """What the pairs of each first symbol take of its probability, and their second symbols' own probabilities."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given, lower = np.zeros(base), np.zeros(base)
+        for batch in batches:
+            pairs, times = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            history = pairs // base
+            given += np.bincount(history, times * factors[np.minimum(times, DISCOUNTED + 1)] / (counts[history] + 0.5), base)
+            lower += np.bincount(history, unigrams[pairs % base], base)
+        met = np.flatnonzero(given)
+        yield pa.record_batch([pa.array(met), pa.array(given[met]), pa.array(lower[met])], ["history", "given", "lower"])
+    return run
 
 
 def discounts(times: list[int]) -> np.ndarray:
@@ -209,9 +219,13 @@ class BackoffTables:
     def __init__(self, base: int, unigrams: np.ndarray):
         self.base = base
         self.grams, self.logs, self.backoffs = [np.arange(base)], [np.log10(unigrams)], []
+        self.pair_factors, self.pair_totals = np.ones(DISCOUNTED + 2), np.ones(base)
 
-    def log_prob(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """Evaluate n-grams: the kept probability, or the weight of the history times the shorter n-gram."""
+    def log_prob(self, grams: np.ndarray, order: int, rare: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """Evaluate n-grams: the kept probability, or the weight of the history times the shorter n-gram.
+
+        ``rare`` holds pairs outside the tables, ascending, and their counts.
+        """
         if order == 1:
             return self.logs[0][grams]
         place, known = _found(grams, self.grams[order - 1])
@@ -221,62 +235,91 @@ class BackoffTables:
         history, met = _found(rest // self.base, self.grams[order - 2])
         weight = np.zeros(len(rest))
         weight[met] = self.backoffs[order - 2][history[met]]
-        out[~known] = weight + self.log_prob(rest % self.base ** (order - 1), order - 1)
+        value = weight + self.log_prob(rest % self.base ** (order - 1), order - 1, rare)
+        if order == 2 and rare is not None and len(rare[0]):
+            place, asked = _found(rest, rare[0])
+            counts = np.where(asked, rare[1][place], 0)
+            seen = counts > 0
+            counts = counts[seen]
+            value[seen] = np.log10(counts * self.pair_factors[np.minimum(counts, DISCOUNTED + 1)]
+                                   / self.pair_totals[rest[seen] // self.base])
+        out[~known] = value
         return out
 
-    def add_order(self, grams: np.ndarray, counts: np.ndarray, history_counts: np.ndarray, factors: np.ndarray) -> None:
+    def add_order(self, grams: np.ndarray, counts: np.ndarray, history_counts: np.ndarray, factors: np.ndarray,
+                  sums: tuple[np.ndarray, np.ndarray] | None = None) -> None:
         """Add n-grams one longer; ``history_counts`` belong to the grams of the order before.
 
-        Each history keeps half an occurrence for what it has not met.
+        Each history keeps half an occurrence for what it has not met. ``sums`` are, by history, the
+        probabilities of all n-grams seen and those of their endings, where more were seen than are added.
         """
         order = len(self.grams) + 1
         history = _found(grams // self.base, self.grams[-1])[0]
         size = len(self.grams[-1])
         prob = counts * factors[np.minimum(counts, DISCOUNTED + 1)] / (history_counts[history] + 0.5)
         lower = 10 ** self.log_prob(grams % self.base ** (order - 1), order - 1)
-        given = np.bincount(history, weights=prob, minlength=size)
-        left = 1 - np.bincount(history, weights=lower, minlength=size)
+        given, met = sums or (np.bincount(history, weights=prob, minlength=size), np.bincount(history, weights=lower, minlength=size))
+        left = 1 - met
         # A history that has met every symbol has nothing to back off to.
         full = left < 1e-9
         prob = np.where(full[history], prob / given[history], prob)
         self.backoffs.append(np.where(full, -99.0, np.log10(np.maximum(1 - given, 1e-300) / np.where(full, 1, left))))
         self.grams.append(grams)
         self.logs.append(np.log10(prob))
+        if order == 2:
+            self.pair_factors, self.pair_totals = factors, (history_counts + 0.5) * np.where(full, given, 1)
 
+    def store(self, spark: SparkSession, path: str) -> None:
+        """Write the n-grams, one folder per order."""
+        for k, (grams, logs) in enumerate(zip(self.grams, self.logs, strict=True)):
+            weights = self.backoffs[k] if k < len(self.backoffs) else np.zeros(len(grams))
+            (spark.createDataFrame(pa.table({"gram": grams, "log_prob": logs, "backoff": weights}))
+             .write.parquet(f"{path}/order={k + 1}"))
 
-def _vocabulary_scores(words: np.ndarray, word_logs: np.ndarray, tables, order: int):
-    """Per row: tokens, frequent tokens, their smoothed log counts, and the log probability of its symbols."""
+
+def _scores(tables, order: int, word_logs: np.ndarray, rare_logs: np.ndarray, scale: float):
+    """Per text: tokens, known tokens, their smoothed log counts, and the log probability.
+
+    ``rare_logs`` are the log probabilities of rare words seen 0 to ``DISCOUNTED`` times.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = tables.value
-        for batch in text_slices(batches, 2):
-            symbols, ends, _ = _symbols(batch.column(2), words)
+        for row, symbols, ends, _ in _slices(batches):
+            counts = np.frombuffer(b"".join(a["counts"] for a in row["answers"].as_py() or []), np.uint32).astype(np.int64)
+            places = np.frombuffer(row["places"].as_py(), np.uint32)
+            words = int(places.max()) + 1 if len(places) else 0
+            pairs, _ = _rare_pairs(symbols, ends, model.base, model.grams[1])
+            distinct = np.unique(pairs)
+            by_hash = np.argsort(mix(distinct.view(np.uint64)))
+            pair_counts = np.empty(len(distinct), np.int64)
+            pair_counts[by_hash] = counts[words:]
+            logs = model.log_prob(_grams(symbols, ends, order, model.base), order, (distinct, pair_counts))
+            smoothed, known = word_logs[symbols], np.ones(len(symbols))
+            own, rare = counts[:words][places], symbols == RARE
+            known[rare], smoothed[rare] = own > 0, np.log10(own + 0.5)
+            logs[rare] += np.where(own > DISCOUNTED, np.log10(np.maximum(own, 1) * scale),
+                                   rare_logs[np.minimum(own, DISCOUNTED)]) - model.logs[0][RARE]
             starts = np.concatenate([[0], ends[:-1]])
-            values = (model.log_prob(_grams(symbols, ends, order, model.base), order),
-                      word_logs[symbols], symbols != RARE)
-            sums = [np.add.reduceat(v, starts, dtype=np.float64) for v in values]
-            yield pa.record_batch([batch.column(3), batch.column(0), pa.array(np.diff(ends, prepend=0)),
-                                   pa.array(sums[2].astype(np.int64)), pa.array(sums[1]), pa.array(sums[0])],
-                                  ["id", "row_key", "n_tokens", "frequent", "smoothed", "symbol_log"])
+            sums = [np.add.reduceat(v, starts) for v in (known, smoothed, logs)]
+            yield pa.record_batch([row["ids"].values, pa.array(np.diff(ends, prepend=0)), pa.array(sums[0].astype(np.int64)),
+                                   pa.array(sums[1]), pa.array(sums[2])], ["id", "n_tokens", "known", "smoothed", "score"])
     return run
 
 
-def _write_tables(spark: SparkSession, tables: BackoffTables, path: str) -> None:
-    """Store the n-grams, one folder per order."""
-    for k, (grams, logs) in enumerate(zip(tables.grams, tables.logs, strict=True)):
-        weights = tables.backoffs[k] if k < len(tables.backoffs) else np.zeros(len(grams))
-        (spark.createDataFrame(pa.table({"gram": grams, "log_prob": logs, "backoff": weights}))
-         .write.parquet(f"{path}/order={k + 1}"))
-
+def _kept(counted: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams with a ``GRAM_SHARE`` of all tokens, ascending, their counts, and the discounts by all counts.
 
-def _read_tables(spark: SparkSession, base: int, orders: int, path: str) -> BackoffTables:
-    tables = BackoffTables(base, np.ones(base))
-    tables.grams, tables.logs = [], []
-    for k in range(1, orders + 1):
-        rows = spark.read.parquet(f"{path}/order={k}").toArrow().sort_by("gram")
-        tables.grams.append(rows["gram"].to_numpy())
-        tables.logs.append(rows["log_prob"].to_numpy())
-        tables.backoffs.append(rows["backoff"].to_numpy())
-    return tables
+    One pass: what isn't kept is only counted by how often it occurs.
+    """
+    often = F.col("count") >= tokens * GRAM_SHARE
+    rows = (counted.where(often | (F.col("count") <= DISCOUNTED + 1))
+            .groupBy(F.when(often, F.col("gram")).alias("gram"), "count").agg(F.count(F.lit(1)).alias("times")).toArrow())
+    grams, counts, times = rows["gram"], rows["count"].to_numpy(), rows["times"].to_numpy()
+    levels = np.bincount(np.minimum(counts, DISCOUNTED + 2), weights=times, minlength=DISCOUNTED + 3).astype(int)
+    own = grams.is_valid().to_numpy()
+    found = grams.drop_null().to_numpy().astype(np.int64)
+    order = np.argsort(found)
+    return found[order], counts[own][order], np.append(discounts(levels[:DISCOUNTED + 2].tolist()), 1.0)
 
 
 def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -292,8 +335,8 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     spark = documents.sparkSession
     root = work_path(spark, "katz")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = documents.select(F.xxhash64(F.col(id_col), text).alias("row_key"), F.coalesce(training, F.lit(False)).alias("train"),
-                            text.alias("text"), F.col(id_col).alias("id"))
+    rows = documents.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("train"), text.alias("text"))
+    id_type = documents.schema[id_col].dataType.simpleString()
     train = rows.where("train").select("text")
 
     reported = train.mapInArrow(_frequent, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
@@ -308,19 +351,31 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     by_hash = np.argsort(words)
     words, word_counts = words[by_hash], exact["count"].to_numpy()[by_hash]
 
-    size = documents.select(F.sum(F.length(text))).first()[0] or 0
-    ranges = max(1, math.ceil(size / 12 / RANGE_WORDS))
-    (rows.select("row_key", "train", "text")
-     .mapInArrow(_rare_words(words, ranges), "part int, keys binary, train binary, counts binary, words binary")
-     .groupBy("part").applyInArrow(_rare_counts(ranges), "part int, keys binary, sums binary")
-     .groupBy("part").applyInArrow(_row_sums, ", ".join(["row_key long", *(f"{c} double" for c in RARE_SUMS)])).write.parquet(f"{root}/rare"))
-    rare = spark.read.parquet(f"{root}/rare")
-    whole = rare.where("row_key is null").first() or dict.fromkeys(RARE_SUMS, 0)
+    base = len(words) + 2
+    (rows.mapInArrow(_encoded(words), f"slice long, ids array<{id_type}>, tokens long, train binary, lengths binary, "
+                     "symbols binary, words binary, places binary")
+     .write.option("compression", "zstd").parquet(f"{root}/encoded"))
+    encoded = spark.read.parquet(f"{root}/encoded")
+    ranges = max(1, math.ceil((encoded.agg(F.sum("tokens")).first()[0] or 0) / RANGE_TOKENS))
+    learned = encoded.select("train", "lengths", "symbols")
+
+    (learned.mapInArrow(_gram_counts(base, None, 2), "gram long, count long")
+     .groupBy("gram").agg(F.sum("count").alias("count")).write.parquet(f"{root}/pairs"))
+    pairs = spark.read.parquet(f"{root}/pairs")
+    kept, counts, pair_factors = _kept(pairs, tokens)
+
+    (encoded.select("slice", "train", "lengths", "symbols", "words", "places")
+     .mapInArrow(_questions(base, kept, ranges), "part int, slice long, keys binary, times binary")
+     .groupBy("part").applyInArrow(_answers, "slice long, part int, counts binary, levels array<long>")
+     .write.parquet(f"{root}/answers"))
+    answers = spark.read.parquet(f"{root}/answers")
+    levels = answers.where(F.col("slice").isNull() & (F.col("part") < ranges)).agg(
+        *(F.coalesce(F.sum(F.col("levels")[r]), F.lit(0)) for r in range(DISCOUNTED + 3))).first()
 
     texts = train.count() if tokens else 0
     vocabulary = np.concatenate([[texts], word_counts]).astype(np.int64)  # the end first
-    times = [int(whole[f"times{r}"] or 0) + int(np.count_nonzero(vocabulary == r)) for r in range(DISCOUNTED + 2)]
-    distinct = int(whole["known"] or 0) + int(np.count_nonzero(vocabulary))
+    times = [levels[r] + int(np.count_nonzero(vocabulary == r)) for r in range(DISCOUNTED + 2)]
+    distinct = levels[DISCOUNTED + 2] + int(np.count_nonzero(vocabulary))
     factors = np.append(discounts(times), 1.0)
     scale = 1 / (tokens + 0.5)  # half an occurrence at least for unseen words
     known = vocabulary * factors[np.minimum(vocabulary, DISCOUNTED + 1)] * scale
@@ -329,44 +384,30 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     unseen = 1.0 - tokens * scale if tokens else 0.5
     unseen += sum(r * times[r] * (1 - factors[r]) for r in range(1, DISCOUNTED + 1)) * scale
     unigrams = np.concatenate([known[:1], [max(1 - known.sum(), unseen)], known[1:]])
-    tables = BackoffTables(len(words) + 2, unigrams)
 
+    tables = BackoffTables(base, unigrams)
     history = np.concatenate([[texts], [tokens - vocabulary.sum()], word_counts]).astype(np.int64)
-    shorter = None
-    for k in range(2, order + 1):
-        counted = (train.mapInArrow(_gram_counts(words, shorter, k), "gram long, count long")
-                   .groupBy("gram").agg(F.sum("count").alias("count")))
-        counted.write.parquet(f"{root}/counts{k}")
-        counted = spark.read.parquet(f"{root}/counts{k}")
-        seen = {r["count"]: r["n"] for r in counted.where(F.col("count") <= DISCOUNTED + 1).groupBy("count")
-                .agg(F.count(F.lit(1)).alias("n")).collect()}
-        kept = counted.where(F.col("count") >= tokens * GRAM_SHARE).toArrow().sort_by("gram")
-        shorter, counts = kept["gram"].to_numpy().astype(np.int64), kept["count"].to_numpy().astype(np.int64)
-        tables.add_order(shorter, counts, history, np.append(discounts([seen.get(r, 0) for r in range(DISCOUNTED + 2)]), 1.0))
+    found = (pairs.mapInArrow(_history_sums(base, history, pair_factors, unigrams), "history long, given double, lower double")
+             .groupBy("history").agg(F.sum("given").alias("given"), F.sum("lower").alias("lower")).toArrow())
+    sums = np.zeros((2, base))
+    sums[:, found["history"].to_numpy()] = found["given"].to_numpy(), found["lower"].to_numpy()
+    tables.add_order(kept, counts, history, pair_factors, (sums[0], sums[1]))
+    for k in range(3, order + 1):
         history = counts
-    _write_tables(spark, tables, f"{root}/model")
-    sent = spark.sparkContext.broadcast(_read_tables(spark, len(words) + 2, order, f"{root}/model"))
-
-    word_logs = np.log10(np.concatenate([vocabulary[:1], [0.5], vocabulary[1:]]) + 0.5)  # log10(1) = 0 for rare words
-    frequent = rows.select("row_key", "train", "text", "id").mapInArrow(
-        _vocabulary_scores(words, word_logs, sent, order),
-        f"id {documents.schema[id_col].dataType.simpleString()}, row_key long, n_tokens long, frequent long, "
-        "smoothed double, symbol_log double")
-    sums = rare.where("row_key is not null").select("row_key", *(F.col(c).alias(f"rare_{c}") for c in RARE_SUMS))
-
-    def part(name: str) -> Column:
-        return F.coalesce(F.col(f"rare_{name}"), F.lit(0))
-
-    low = [part(f"times{r}") for r in range(DISCOUNTED + 1)]
-    inside = part("logs") + (F.col("n_tokens") - F.col("frequent") - sum(low[1:], low[0])) * math.log10(scale)
-    inside += low[0] * math.log10(unseen)
-    for r in range(1, DISCOUNTED + 1):
-        inside += low[r] * math.log10(r * factors[r] * scale)
-    end_known = F.lit(0 if texts else -1)
-    return (frequent.join(sums, "row_key", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("frequent") + part("known") + end_known).cast("long").alias("n_known"),
+        counted = (learned.mapInArrow(_gram_counts(base, kept, k), "gram long, count long")
+                   .groupBy("gram").agg(F.sum("count").alias("count")))
+        kept, counts, gram_factors = _kept(counted, tokens)
+        tables.add_order(kept, counts, history, gram_factors)
+    tables.store(spark, f"{root}/model")
+
+    word_logs = np.log10(np.concatenate([vocabulary[:1], [0], vocabulary[1:]]) + 0.5)
+    rare_logs = np.log10([unseen, *(r * factors[r] * scale for r in range(1, DISCOUNTED + 1))])
+    asked = (answers.where(F.col("slice").isNotNull()).groupBy("slice")
+             .agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("answers")))
+    scored = (encoded.select("slice", "ids", "train", "lengths", "symbols", "places").join(asked, "slice", "left")
+              .mapInArrow(_scores(spark.sparkContext.broadcast(tables), order, word_logs, rare_logs, scale),
+                          f"id {id_type}, n_tokens long, known long, smoothed double, score double"))
+    return scored.select(
+        F.col("id").alias(id_col), "n_tokens", (F.col("known") - F.lit(0 if texts else 1)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("smoothed") + part("smoothed")
-         - F.col("n_tokens") * math.log10(tokens + 0.5 * (distinct + 1))).alias("base_score"),
-        (F.col("symbol_log") + inside - (F.col("n_tokens") - F.col("frequent")) * math.log10(unigrams[RARE]))
-        .alias("score")))
+        (F.col("smoothed") - F.col("n_tokens") * math.log10(tokens + 0.5 * (distinct + 1))).alias("base_score"), "score")

@@ -116,6 +116,18 @@ def test_model_beats_unigrams_on_held_out_texts(spark, sf001):
     assert all(r.score <= 0 for r in rows)
 
 
+def test_rare_pairs_score_like_kept_ones(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(k)}" for k in draw.zipf(1.3, 40) % 300) for _ in range(120)]
+    rows = spark.createDataFrame([(i, t, i % 4 > 0) for i, t in enumerate([*texts, *texts[:10], ""])], "doc_id long, text string, train boolean")
+    monkeypatch.setattr(katz, "WORD_SHARE", 0.002)
+    found = []
+    for share in (0.0, 0.01):
+        monkeypatch.setattr(katz, "GRAM_SHARE", share)
+        found.append([r.score for r in katz.score_texts(rows, F.col("train"), order=2).orderBy("doc_id").collect()])
+    assert np.allclose(*found)
+
+
 def test_unigram_scores_of_small_rows(spark):
     rows = spark.createDataFrame([(1, "a B a", True), (2, None, True), (3, "b c", False), (3, "b c", False)],
                                  "doc_id long, text string, train boolean")
