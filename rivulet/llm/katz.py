@@ -1,200 +1,217 @@
 """A Katz back-off language model over words.
 
-Counts come from all training rows. They are discounted by Good-Turing estimates up
-to five occurrences, and what the discounts free goes to the next shorter history with
-weights that make each distribution sum to 1.
-
-Words with at least a ``WORD_SHARE`` of all tokens are symbols of their own, so there are at
-most ``1 / WORD_SHARE`` of them. All others share the symbol *rare*; inside it, each word has
-its own Good-Turing unigram probability, and one event stands for all unseen words. Every pair
-of symbols that occurs in training counts. Triples and longer n-grams are kept from a
-``GRAM_SHARE`` of all tokens on; what falls below is reached through the back-off weights.
-
-Frequent n-grams fit into tables of at most ``1 / GRAM_SHARE`` rows, which every task receives.
-Rare words and rare pairs grow with the corpus, so they are counted by ranges of their hashes:
-the texts are encoded in slices, each slice asks every range once for its distinct words and
-pairs, and the answers return to the slice. No word, text or group of copies needs a task of its own.
+Every word, pair and longer n-gram of the training rows counts, however rare. Counts are
+discounted by Good-Turing estimates up to five occurrences, and what the discounts free goes to the next
+shorter history with weights that make each distribution sum to 1. One event stands for all unseen words.
+
+The n-grams grow with the corpus, so no task holds them all. The texts are encoded in slices. For
+one order after the other, each slice sends its distinct n-grams to ranges of their histories'
+hashes; each range adds up the counts and answers the slices. N-grams with the same history meet in one
+range, which also yields the history's back-off weight. Histories with many occurrences are split
+into groups by the next word, so no word, pair, text or group of copies needs a task of its own.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.word_hashes import mix, text_slices, word_hashes
 from rivulet.session import work_path
 
-WORD_SHARE = 2e-5
-GRAM_SHARE = 1e-6
 DISCOUNTED = 5
 RANGE_TOKENS = 6_000_000
-HELD_GRAMS = 1_000_000
-END, RARE = 0, 1
+GROUP_TOKENS = 100_000
 SLICE_BYTES = 4 << 20
+END = np.uint64(0)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+_KEY_BITS = np.uint64(48)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte plane by byte plane: the high bytes of small or ascending ones take no room."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _joined(parts: list[bytes], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpack(p, kind) for p in parts)])
+
+
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per slice: its distinct words, and for each token which of them it is. Each text ends in ``END``."""
+    for batch in text_slices(batches, 2, SLICE_BYTES):
+        hashes, bounds = word_hashes(batch.column(2))
+        words, places = np.unique(np.insert(hashes, bounds[1:], END), return_inverse=True)
+        lengths = np.diff(bounds) + 1
+        train = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))
+        packed = [train, lengths.astype(np.uint32), words, places.astype(np.uint32)]
+        yield pa.record_batch([pa.array([uuid.uuid4().int >> 65], pa.int64()), ids, pa.array([int(lengths.sum())], pa.int64()),
+                               pa.array([int(lengths[train].sum())], pa.int64()), *(pa.array([_pack(x)], pa.binary()) for x in packed)],
+                              ["slice", "ids", "tokens", "learned", "train", "lengths", "words", "places"])
+
+
+class _Asked:
+    """The distinct n-grams of a slice, ordered by range, group of their history, and hash."""
+
+    def __init__(self, grams: np.ndarray, histories: np.ndarray, met: np.ndarray, train: np.ndarray,
+                 ranges: int, group_tokens: int):
+        distinct, which = np.unique(grams, return_inverse=True)
+        token = np.empty(len(distinct), np.int64)
+        token[which] = np.arange(len(grams))
+        split = 1 + met // group_tokens
+        groups = mix(histories[token] + (distinct >> np.uint64(32)) % split[token].astype(np.uint64) * _STEP)
+        # A text outside training may need the weight of a split history, so it asks all groups of it.
+        far = np.flatnonzero((split > 1) & ~train)
+        far = far[np.unique(histories[far], return_index=True)[1]]
+        self.splits = split[far]
+        nth = np.arange(self.splits.sum()) - np.repeat(np.cumsum(self.splits) - self.splits, self.splits)
+        groups = np.concatenate([groups, mix(np.repeat(histories[far], self.splits) + nth.astype(np.uint64) * _STEP)])
+        part = (groups >> _KEY_BITS) * np.uint64(ranges) >> np.uint64(16)
+        groups = part << _KEY_BITS | groups & np.uint64((1 << 48) - 1)
+        order = np.argsort(groups, kind="stable")
+        at = np.empty(len(order), np.int64)
+        at[order] = np.arange(len(order))
+        groups = groups[order]
+        fresh = np.ones(len(groups), bool)
+        fresh[1:] = groups[1:] != groups[:-1]
+        self.starts = np.flatnonzero(fresh)
+        self.groups = groups[self.starts]
+        self.group_of = np.cumsum(fresh) - 1
+        self.place = at[which]  # of each token's n-gram
+        self.probes = self.group_of[at[len(distinct):]]
+        self.size = len(order)
+        self.keys = np.zeros(self.size, np.uint32)
+        self.keys[at[:len(distinct)]] = np.maximum(distinct.astype(np.uint32), 1)  # 0 only asks for the group's sums
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Values of the tokens as values of the n-grams."""
+        out = np.zeros(self.size, np.uint32)
+        out[self.place] = values
+        return out
 
-
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that may be frequent: those with half the share or more in their slice. Null: all tokens."""
-    for batch in text_slices(batches, 0, 2 * SLICE_BYTES):
-        words, counts = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
-        tokens = int(counts.sum()) + batch.num_rows
-        often = counts >= tokens * WORD_SHARE / 2
-        yield pa.record_batch([pa.array([None, *words[often].view(np.int64).tolist()], pa.int64()),
-                               pa.array([tokens, *counts[often].tolist()], pa.int64())], ["word", "count"])
-
-
-def _exact(words: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(words), np.int64)
-        for batch in text_slices(batches, 0, 2 * SLICE_BYTES):
-            total += np.bincount(_symbols(batch.column(0), words)[0], minlength=len(words) + 2)[2:]
-        yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(total)], ["word", "count"])
-    return run
-
-
-def _symbols(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of all texts with their ends, the position after each text, and all word hashes."""
-    hashes, bounds = word_hashes(texts)
-    place = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-    known = words[place] == hashes if len(words) else np.zeros(len(hashes), bool)
-    ends = bounds[1:] + np.arange(1, len(bounds))
-    out = np.full(len(hashes) + len(texts), END, np.int64)
-    inner = np.ones(len(out), bool)
-    inner[ends - 1] = False
-    out[inner] = np.where(known, place + 2, RARE)
-    return out, ends, hashes
-
-
-def _grams(symbols: np.ndarray, ends: np.ndarray, order: int, base: int) -> np.ndarray:
-    """The n-gram that ends at each token, as one number. Before a text, its end symbol stands for all history."""
-    out = symbols.copy()
-    since = np.arange(len(symbols)) - np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0))
-    for k in range(1, order):
-        before = np.full(len(symbols), END, np.int64)
-        before[k:] = symbols[:-k]
-        out += np.where(since >= k, before, END) * base ** k
-    return out
-
-
-def _found(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return place, table[place] == values
+    def whole(self, values: np.ndarray) -> np.ndarray:
+        """Add up the groups of split histories."""
+        if len(self.splits):
+            values[self.probes] = np.repeat(np.add.reduceat(values[self.probes], np.cumsum(self.splits) - self.splits), self.splits, axis=0)
+        return values
 
 
-def _encoded(words: np.ndarray):
-    """Texts as symbols, one row per slice, with the slice's distinct rare words and where they occur."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2, SLICE_BYTES):
-            symbols, ends, hashes = _symbols(batch.column(2), words)
-            inner = np.ones(len(symbols), bool)
-            inner[ends - 1] = False
-            distinct, which = np.unique(hashes[symbols[inner] == RARE], return_inverse=True)
-            ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))
-            train = batch.column(1).to_numpy(zero_copy_only=False)
-            packed = [train, np.diff(ends, prepend=0).astype(np.int64), symbols.astype(np.uint16), distinct, which.astype(np.uint32)]
-            yield pa.record_batch([pa.array([uuid.uuid4().int >> 65], pa.int64()), ids, pa.array([len(symbols)], pa.int64()),
-                                   *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
-                                  ["slice", "ids", "tokens", "train", "lengths", "symbols", "words", "places"])
-    return run
+class _Slice:
+    """A slice's tokens, and for each order the n-gram that ends at each token with its training count.
 
+    Before a text, its end stands for all history: an n-gram reaches back to one end at most.
+    """
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each encoded slice with its symbols, the position after each text, and whether a token is for training."""
+    def __init__(self, row: dict, dealt: tuple[int, int]):
+        self.dealt = dealt
+        lengths = _unpack(row["lengths"], np.uint32).astype(np.int64)
+        self.lengths, self.starts = lengths, np.cumsum(lengths) - lengths
+        self.train = np.repeat(_unpack(row["train"], bool), lengths)
+        self.words = _unpack(row["words"], np.uint64)[_unpack(row["places"], np.uint32)]
+        self.inner = np.arange(len(self.words)) - np.repeat(self.starts, lengths)
+        self.before = np.arange(-1, len(self.words) - 1)
+        self.before[self.starts] = self.starts + lengths - 1
+        self.grams, self.counts = self.words, np.zeros(len(self.words), np.int64)
+        self.answers = row.get("answers") or []
+
+    def ask(self, order: int) -> tuple[np.ndarray, _Asked]:
+        """The tokens that end an n-gram of this order, and the n-grams. Shorter ones must be answered."""
+        if order == 1:
+            return np.arange(len(self.words)), _Asked(self.words, self.words, self.counts, np.ones(len(self.words), bool), *self.dealt)
+        at = np.flatnonzero(self.inner >= order - 2)
+        before = self.before[at]
+        histories = self.grams[before]
+        self.grams = np.zeros(len(self.words), np.uint64)
+        self.grams[at] = mix(histories * _STEP + self.words[at])
+        return at, _Asked(self.grams[at], histories, self.counts[before], self.train[at], *self.dealt)
+
+    def hear(self, order: int, at: np.ndarray, asked: _Asked) -> None:
+        """Take the counts from the answers."""
+        counts = _joined([a["counts"] for a in self.answers if a["order"] == order], np.uint32)
+        self.counts = np.zeros(len(self.words), np.int64)
+        self.counts[at] = counts[asked.place]
+
+
+def _slices(batches: Iterator[pa.RecordBatch], dealt: tuple[int, int]) -> Iterator[tuple[dict, _Slice]]:
     for batch in batches:
         for k in range(batch.num_rows):
-            row = {name: batch.column(name)[k] for name in batch.schema.names}
-            lengths = np.frombuffer(row["lengths"].as_py(), np.int64)
-            train = np.repeat(np.frombuffer(row["train"].as_py(), bool), lengths)
-            yield row, np.frombuffer(row["symbols"].as_py(), np.uint16).astype(np.int64), np.cumsum(lengths), train
-
-
-def _gram_counts(base: int, shorter: np.ndarray | None, order: int):
-    """Count n-grams whose history and whose ending were kept as shorter n-grams."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for _, symbols, ends, train in _slices(batches):
-            grams = _grams(symbols, ends, order, base)[train]
-            if shorter is not None:
-                grams = grams[_found(grams // base, shorter)[1] & _found(grams % base ** (order - 1), shorter)[1]]
-            fresh, times = np.unique(grams, return_counts=True)
-            held, which = np.unique(np.concatenate([held, fresh]), return_inverse=True)
-            counts = np.bincount(which, weights=np.concatenate([counts, times]), minlength=len(held)).astype(np.int64)
-            if len(held) > HELD_GRAMS:
-                yield pa.record_batch([pa.array(held), pa.array(counts)], ["gram", "count"])
-                held, counts = held[:0], counts[:0]
-        yield pa.record_batch([pa.array(held), pa.array(counts)], ["gram", "count"])
-    return run
+            row = {name: batch.column(name)[k].as_py() for name in batch.schema.names if name != "ids"}
+            if "ids" in batch.schema.names:
+                row["ids"] = batch.column("ids")[k].values
+            yield row, _Slice(row, dealt)
 
 
-def _rare_pairs(symbols: np.ndarray, ends: np.ndarray, base: int, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs outside the kept table, and at which tokens they end."""
-    pairs = _grams(symbols, ends, 2, base)
-    at = np.flatnonzero(~_found(pairs, kept)[1])
-    return pairs[at], at
+def _questions(order: int, dealt: tuple[int, int]):
+    """Send each slice's distinct n-grams with their training counts, and the counts of their endings, to the ranges.
 
+    ``dealt``: how many ranges there are, and how many occurrences of a history go to one group.
+    """
+    ranges = dealt[0]
 
-def _questions(base: int, kept: np.ndarray, ranges: int):
-    """Send each slice's distinct rare words, then its rare pairs, with their training counts to the ranges of their hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, symbols, ends, train in _slices(batches):
-            words = np.frombuffer(row["words"].as_py(), np.uint64)
-            places = np.frombuffer(row["places"].as_py(), np.uint32)
-            pairs, at = _rare_pairs(symbols, ends, base, kept)
-            hashes, which = np.unique(mix(pairs.view(np.uint64)), return_inverse=True)
-            out: list[list] = [[], [], []]
-            for first, keys, times in (
-                    (0, words, np.bincount(places, weights=train[symbols == RARE], minlength=len(words))),
-                    (ranges, hashes, np.bincount(which, weights=train[at], minlength=len(hashes)))):
-                # Hashes ascend, and so do their ranges.
-                part = ((keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
-                cuts = np.searchsorted(part, np.arange(ranges + 1))
-                low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-                for p in np.flatnonzero(np.diff(cuts)):
-                    span = slice(cuts[p], cuts[p + 1])
-                    for column, value in zip(out, (first + p, low[span].tobytes(), times[span].astype(np.uint32).tobytes()), strict=True):
-                        column.append(value)
-            yield pa.record_batch([pa.array(out[0], pa.int32()), pa.array([row["slice"].as_py()] * len(out[0]), pa.int64()),
-                                   pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary())], ["part", "slice", "keys", "times"])
+        for row, tokens in _slices(batches, dealt):
+            for k in range(1, order):
+                tokens.hear(k, *tokens.ask(k))
+            at, asked = tokens.ask(order)
+            times = np.bincount(asked.place, weights=tokens.train[at], minlength=asked.size).astype(np.uint32)
+            endings = asked.spread(tokens.counts[at])
+            sizes = np.diff(asked.starts, append=asked.size).astype(np.uint32)
+            cuts = np.searchsorted(asked.groups >> _KEY_BITS, np.arange(ranges + 1, dtype=np.uint64))
+            bounds = np.append(asked.starts, asked.size)[cuts]
+            keys = asked.groups & np.uint64((1 << 48) - 1)
+            parts = np.flatnonzero(np.diff(cuts))
+            columns = [[_pack(x[c[p]:c[p + 1]]) for p in parts]
+                       for x, c in ((keys, cuts), (sizes, cuts), (asked.keys, bounds), (times, bounds), (endings, bounds))]
+            yield pa.record_batch([pa.array(parts, pa.int32()), pa.array([row["slice"]] * len(parts), pa.int64()),
+                                   *(pa.array(c, pa.binary()) for c in columns)],
+                                  ["part", "slice", "groups", "sizes", "keys", "times", "endings"])
     return run
 
 
-def _answers(table: pa.Table) -> pa.Table:
-    """Add up a range's training counts and tell each slice those of its keys. Slice null: how many keys occur 0, 1, ... times, and at all."""
-    low = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(-1, 6)
-    wide = np.zeros((len(low), 8), np.uint8)
-    wide[:, :6] = low
-    times = np.frombuffer(b"".join(table["times"].to_pylist()), np.uint32)
-    distinct, which = np.unique(wide.view("<u8").ravel(), return_inverse=True)
-    total = np.bincount(which, weights=times, minlength=len(distinct)).astype(np.uint32)
-    own = total[which]
-    bounds = np.cumsum([0, *(len(k) // 6 for k in table["keys"].to_pylist())])
-    levels = [*(int(np.count_nonzero(total == r)) for r in range(DISCOUNTED + 2)), int(np.count_nonzero(total))]
-    n = table.num_rows
-    return pa.table({"slice": pa.array([*table["slice"].to_pylist(), None], pa.int64()),
-                     "part": pa.array([*table["part"].to_pylist(), table["part"][0].as_py()], pa.int32()),
-                     "counts": pa.array([*(own[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)), None], pa.binary()),
-                     "levels": pa.array([*([None] * n), levels], pa.list_(pa.int64()))})
-
-
-def _history_sums(base: int, counts: np.ndarray, factors: np.ndarray, unigrams: np.ndarray):
-    """What the pairs of each first symbol take of its probability, and their second symbols' own probabilities."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given, lower = np.zeros(base), np.zeros(base)
-        for batch in batches:
-            pairs, times = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            history = pairs // base
-            given += np.bincount(history, times * factors[np.minimum(times, DISCOUNTED + 1)] / (counts[history] + 0.5), base)
-            lower += np.bincount(history, unigrams[pairs % base], base)
-        met = np.flatnonzero(given)
-        yield pa.record_batch([pa.array(met), pa.array(given[met]), pa.array(lower[met])], ["history", "given", "lower"])
+def _answers(factors: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Add up a range's training counts and tell each slice those of its n-grams.
+
+    For histories that a slice continues in an unseen way it also gets how many n-grams with that history occur
+    1, 2, ... times, and the sum of their endings' discounted counts. Slice null: how many n-grams occur 0, 1, ... times, and at all.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        groups, sizes, keys, times, endings = (
+            [_unpack(x, kind) for x in table[name].to_pylist()]
+            for name, kind in (("groups", np.uint64), ("sizes", np.uint32), ("keys", np.uint32), ("times", np.uint32), ("endings", np.uint32)))
+        group_cuts, cuts = (np.cumsum([0, *map(len, x)]) for x in (groups, keys))
+        lengths = np.concatenate(sizes).astype(np.int64)
+        found, group = np.unique(np.concatenate(groups), return_inverse=True)
+        distinct, which = np.unique(np.repeat(group, lengths).astype(np.uint64) << np.uint64(32) | np.concatenate(keys), return_inverse=True)
+        total = np.bincount(which, weights=np.concatenate(times), minlength=len(distinct)).astype(np.int64)
+        ending = np.zeros(len(distinct), np.int64)
+        ending[which] = np.concatenate(endings)
+        own = (distinct >> np.uint64(32)).astype(np.int64)
+        sums = np.bincount(own, np.where(total > 0, ending * factors[np.minimum(ending, DISCOUNTED + 1)], 0), len(found))
+        few = np.stack([np.bincount(own[total == r], minlength=len(found)) for r in range(1, DISCOUNTED + 1)], axis=1)
+        counts = total[which].astype(np.uint32)
+        open_ = np.logical_or.reduceat(counts == 0, np.cumsum(lengths) - lengths)
+        sums, few = np.where(open_, sums[group], 0), np.where(open_[:, None], few[group], 0).astype(np.uint32)
+        levels = [*(int(np.count_nonzero(total == r)) for r in range(DISCOUNTED + 2)), int(np.count_nonzero(total))]
+        spans, group_spans = ([slice(a, b) for a, b in zip(c[:-1], c[1:], strict=True)] for c in (cuts, group_cuts))
+        return pa.table({"slice": pa.array([*table["slice"].to_pylist(), None], pa.int64()),
+                         "part": pa.array([*table["part"].to_pylist(), table["part"][0].as_py()], pa.int32()),
+                         "counts": pa.array([*(_pack(counts[s]) for s in spans), None], pa.binary()),
+                         "few": pa.array([*(_pack(few[s].ravel()) for s in group_spans), None], pa.binary()),
+                         "sums": pa.array([*(_pack(sums[s]) for s in group_spans), None], pa.binary()),
+                         "levels": pa.array([*([None] * table.num_rows), levels], pa.list_(pa.int64()))})
     return run
 
 
@@ -213,115 +230,40 @@ def discounts(times: list[int]) -> np.ndarray:
     return out
 
 
-class BackoffTables:
-    """Log probabilities (base 10) and back-off weights of kept n-grams, by order, sorted by n-gram."""
-
-    def __init__(self, base: int, unigrams: np.ndarray):
-        self.base = base
-        self.grams, self.logs, self.backoffs = [np.arange(base)], [np.log10(unigrams)], []
-        self.pair_factors, self.pair_totals = np.ones(DISCOUNTED + 2), np.ones(base)
-
-    def log_prob(self, grams: np.ndarray, order: int, rare: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
-        """Evaluate n-grams: the kept probability, or the weight of the history times the shorter n-gram.
-
-        ``rare`` holds pairs outside the tables, ascending, and their counts.
-        """
-        if order == 1:
-            return self.logs[0][grams]
-        place, known = _found(grams, self.grams[order - 1])
-        out = np.empty(len(grams))
-        out[known] = self.logs[order - 1][place[known]]
-        rest = grams[~known]
-        history, met = _found(rest // self.base, self.grams[order - 2])
-        weight = np.zeros(len(rest))
-        weight[met] = self.backoffs[order - 2][history[met]]
-        value = weight + self.log_prob(rest % self.base ** (order - 1), order - 1, rare)
-        if order == 2 and rare is not None and len(rare[0]):
-            place, asked = _found(rest, rare[0])
-            counts = np.where(asked, rare[1][place], 0)
-            seen = counts > 0
-            counts = counts[seen]
-            value[seen] = np.log10(counts * self.pair_factors[np.minimum(counts, DISCOUNTED + 1)]
-                                   / self.pair_totals[rest[seen] // self.base])
-        out[~known] = value
-        return out
-
-    def add_order(self, grams: np.ndarray, counts: np.ndarray, history_counts: np.ndarray, factors: np.ndarray,
-                  sums: tuple[np.ndarray, np.ndarray] | None = None) -> None:
-        """Add n-grams one longer; ``history_counts`` belong to the grams of the order before.
-
-        Each history keeps half an occurrence for what it has not met. ``sums`` are, by history, the
-        probabilities of all n-grams seen and those of their endings, where more were seen than are added.
-        """
-        order = len(self.grams) + 1
-        history = _found(grams // self.base, self.grams[-1])[0]
-        size = len(self.grams[-1])
-        prob = counts * factors[np.minimum(counts, DISCOUNTED + 1)] / (history_counts[history] + 0.5)
-        lower = 10 ** self.log_prob(grams % self.base ** (order - 1), order - 1)
-        given, met = sums or (np.bincount(history, weights=prob, minlength=size), np.bincount(history, weights=lower, minlength=size))
-        left = 1 - met
-        # A history that has met every symbol has nothing to back off to.
-        full = left < 1e-9
-        prob = np.where(full[history], prob / given[history], prob)
-        self.backoffs.append(np.where(full, -99.0, np.log10(np.maximum(1 - given, 1e-300) / np.where(full, 1, left))))
-        self.grams.append(grams)
-        self.logs.append(np.log10(prob))
-        if order == 2:
-            self.pair_factors, self.pair_totals = factors, (history_counts + 0.5) * np.where(full, given, 1)
-
-    def store(self, spark: SparkSession, path: str) -> None:
-        """Write the n-grams, one folder per order."""
-        for k, (grams, logs) in enumerate(zip(self.grams, self.logs, strict=True)):
-            weights = self.backoffs[k] if k < len(self.backoffs) else np.zeros(len(grams))
-            (spark.createDataFrame(pa.table({"gram": grams, "log_prob": logs, "backoff": weights}))
-             .write.parquet(f"{path}/order={k + 1}"))
-
-
-def _scores(tables, order: int, word_logs: np.ndarray, rare_logs: np.ndarray, scale: float):
+def _scores(factors: list[np.ndarray], unseen: float, learned: int, dealt: tuple[int, int]):
     """Per text: tokens, known tokens, their smoothed log counts, and the log probability.
 
-    ``rare_logs`` are the log probabilities of rare words seen 0 to ``DISCOUNTED`` times.
+    ``factors`` are the discounts by order. Each history keeps half an occurrence for what it has not met.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tables.value
-        for row, symbols, ends, _ in _slices(batches):
-            counts = np.frombuffer(b"".join(a["counts"] for a in row["answers"].as_py() or []), np.uint32).astype(np.int64)
-            places = np.frombuffer(row["places"].as_py(), np.uint32)
-            words = int(places.max()) + 1 if len(places) else 0
-            pairs, _ = _rare_pairs(symbols, ends, model.base, model.grams[1])
-            distinct = np.unique(pairs)
-            by_hash = np.argsort(mix(distinct.view(np.uint64)))
-            pair_counts = np.empty(len(distinct), np.int64)
-            pair_counts[by_hash] = counts[words:]
-            logs = model.log_prob(_grams(symbols, ends, order, model.base), order, (distinct, pair_counts))
-            smoothed, known = word_logs[symbols], np.ones(len(symbols))
-            own, rare = counts[:words][places], symbols == RARE
-            known[rare], smoothed[rare] = own > 0, np.log10(own + 0.5)
-            logs[rare] += np.where(own > DISCOUNTED, np.log10(np.maximum(own, 1) * scale),
-                                   rare_logs[np.minimum(own, DISCOUNTED)]) - model.logs[0][RARE]
-            starts = np.concatenate([[0], ends[:-1]])
-            sums = [np.add.reduceat(v, starts) for v in (known, smoothed, logs)]
-            yield pa.record_batch([row["ids"].values, pa.array(np.diff(ends, prepend=0)), pa.array(sums[0].astype(np.int64)),
-                                   pa.array(sums[1]), pa.array(sums[2])], ["id", "n_tokens", "known", "smoothed", "score"])
+        for row, tokens in _slices(batches, dealt):
+            tokens.hear(1, *tokens.ask(1))
+            words = tokens.counts
+            prob = np.where(words > 0, words * factors[0][np.minimum(words, DISCOUNTED + 1)] / (learned + 0.5), unseen)
+            logs = np.log10(prob)
+            shorter = np.full(len(words), learned)
+            for order in range(2, len(factors) + 1):
+                before = tokens.counts
+                at, asked = tokens.ask(order)
+                tokens.hear(order, at, asked)
+                met, wider, count = before[tokens.before[at]], shorter[tokens.before[at]], tokens.counts[at]
+                seen = count > 0
+                factor = factors[order - 1]
+                logs[at[seen]] = np.log10(count[seen] * factor[np.minimum(count[seen], DISCOUNTED + 1)] / (met[seen] + 0.5))
+                told = [a for a in tokens.answers if a["order"] == order]
+                few = asked.whole(_joined([a["few"] for a in told], np.uint32).reshape(-1, DISCOUNTED).astype(np.int64))
+                sums = asked.whole(_joined([a["sums"] for a in told], np.float64))
+                back = ~seen & (met > 0)
+                group = asked.group_of[asked.place[back]]
+                freed = 0.5 + few[group] @ (np.arange(1, DISCOUNTED + 1) * (1 - factor[1:DISCOUNTED + 1]))
+                logs[at[back]] += np.log10(freed / (met[back] + 0.5) * (wider[back] + 0.5) / (wider[back] + 0.5 - sums[group]))
+                shorter = before
+            sums = [np.add.reduceat(v, tokens.starts) for v in ((words > 0).astype(np.int64), np.log10(words + 0.5), logs)]
+            yield pa.record_batch([row["ids"], pa.array(tokens.lengths), *map(pa.array, sums)],
+                                  ["id", "n_tokens", "known", "smoothed", "score"])
     return run
 
 
-def _kept(counted: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-grams with a ``GRAM_SHARE`` of all tokens, ascending, their counts, and the discounts by all counts.
-
-    One pass: what isn't kept is only counted by how often it occurs.
-    """
-    often = F.col("count") >= tokens * GRAM_SHARE
-    rows = (counted.where(often | (F.col("count") <= DISCOUNTED + 1))
-            .groupBy(F.when(often, F.col("gram")).alias("gram"), "count").agg(F.count(F.lit(1)).alias("times")).toArrow())
-    grams, counts, times = rows["gram"], rows["count"].to_numpy(), rows["times"].to_numpy()
-    levels = np.bincount(np.minimum(counts, DISCOUNTED + 2), weights=times, minlength=DISCOUNTED + 3).astype(int)
-    own = grams.is_valid().to_numpy()
-    found = grams.drop_null().to_numpy().astype(np.int64)
-    order = np.argsort(found)
-    return found[order], counts[own][order], np.append(discounts(levels[:DISCOUNTED + 2].tolist()), 1.0)
-
-
 def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
                 order: int = 3) -> DataFrame:
     """Score every row with a model of the rows where ``training`` holds.
@@ -337,77 +279,41 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = documents.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("train"), text.alias("text"))
     id_type = documents.schema[id_col].dataType.simpleString()
-    train = rows.where("train").select("text")
-
-    reported = train.mapInArrow(_frequent, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    reported.write.parquet(f"{root}/frequent")
-    reported = spark.read.parquet(f"{root}/frequent")
-    tokens = (reported.where("word is null").first() or [None, 0])[1]
-    maybe = np.sort(reported.where(F.col("word").isNotNull() & (F.col("count") >= tokens * WORD_SHARE / 2))
-                    .select("word").toArrow()["word"].to_numpy().view(np.uint64))
-    exact = (train.mapInArrow(_exact(maybe), "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-             .where(F.col("count") >= tokens * WORD_SHARE).where("count > 0").toArrow())
-    words = exact["word"].to_numpy().view(np.uint64)
-    by_hash = np.argsort(words)
-    words, word_counts = words[by_hash], exact["count"].to_numpy()[by_hash]
-
-    base = len(words) + 2
-    (rows.mapInArrow(_encoded(words), f"slice long, ids array<{id_type}>, tokens long, train binary, lengths binary, "
-                     "symbols binary, words binary, places binary")
-     .write.option("compression", "zstd").parquet(f"{root}/encoded"))
+
+    (rows.mapInArrow(_encoded, f"slice long, ids array<{id_type}>, tokens long, learned long, train binary, lengths binary, "
+                     "words binary, places binary").write.parquet(f"{root}/encoded"))
     encoded = spark.read.parquet(f"{root}/encoded")
-    ranges = max(1, math.ceil((encoded.agg(F.sum("tokens")).first()[0] or 0) / RANGE_TOKENS))
-    learned = encoded.select("train", "lengths", "symbols")
-
-    (learned.mapInArrow(_gram_counts(base, None, 2), "gram long, count long")
-     .groupBy("gram").agg(F.sum("count").alias("count")).write.parquet(f"{root}/pairs"))
-    pairs = spark.read.parquet(f"{root}/pairs")
-    kept, counts, pair_factors = _kept(pairs, tokens)
-
-    (encoded.select("slice", "train", "lengths", "symbols", "words", "places")
-     .mapInArrow(_questions(base, kept, ranges), "part int, slice long, keys binary, times binary")
-     .groupBy("part").applyInArrow(_answers, "slice long, part int, counts binary, levels array<long>")
-     .write.parquet(f"{root}/answers"))
-    answers = spark.read.parquet(f"{root}/answers")
-    levels = answers.where(F.col("slice").isNull() & (F.col("part") < ranges)).agg(
-        *(F.coalesce(F.sum(F.col("levels")[r]), F.lit(0)) for r in range(DISCOUNTED + 3))).first()
-
-    texts = train.count() if tokens else 0
-    vocabulary = np.concatenate([[texts], word_counts]).astype(np.int64)  # the end first
-    times = [levels[r] + int(np.count_nonzero(vocabulary == r)) for r in range(DISCOUNTED + 2)]
-    distinct = levels[DISCOUNTED + 2] + int(np.count_nonzero(vocabulary))
-    factors = np.append(discounts(times), 1.0)
-    scale = 1 / (tokens + 0.5)  # half an occurrence at least for unseen words
-    known = vocabulary * factors[np.minimum(vocabulary, DISCOUNTED + 1)] * scale
-    if not tokens:
-        known[0] = 0.5
-    unseen = 1.0 - tokens * scale if tokens else 0.5
-    unseen += sum(r * times[r] * (1 - factors[r]) for r in range(1, DISCOUNTED + 1)) * scale
-    unigrams = np.concatenate([known[:1], [max(1 - known.sum(), unseen)], known[1:]])
-
-    tables = BackoffTables(base, unigrams)
-    history = np.concatenate([[texts], [tokens - vocabulary.sum()], word_counts]).astype(np.int64)
-    found = (pairs.mapInArrow(_history_sums(base, history, pair_factors, unigrams), "history long, given double, lower double")
-             .groupBy("history").agg(F.sum("given").alias("given"), F.sum("lower").alias("lower")).toArrow())
-    sums = np.zeros((2, base))
-    sums[:, found["history"].to_numpy()] = found["given"].to_numpy(), found["lower"].to_numpy()
-    tables.add_order(kept, counts, history, pair_factors, (sums[0], sums[1]))
-    for k in range(3, order + 1):
-        history = counts
-        counted = (learned.mapInArrow(_gram_counts(base, kept, k), "gram long, count long")
-                   .groupBy("gram").agg(F.sum("count").alias("count")))
-        kept, counts, gram_factors = _kept(counted, tokens)
-        tables.add_order(kept, counts, history, gram_factors)
-    tables.store(spark, f"{root}/model")
-
-    word_logs = np.log10(np.concatenate([vocabulary[:1], [0], vocabulary[1:]]) + 0.5)
-    rare_logs = np.log10([unseen, *(r * factors[r] * scale for r in range(1, DISCOUNTED + 1))])
-    asked = (answers.where(F.col("slice").isNotNull()).groupBy("slice")
-             .agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("answers")))
-    scored = (encoded.select("slice", "ids", "train", "lengths", "symbols", "places").join(asked, "slice", "left")
-              .mapInArrow(_scores(spark.sparkContext.broadcast(tables), order, word_logs, rare_logs, scale),
-                          f"id {id_type}, n_tokens long, known long, smoothed double, score double"))
+    tokens, learned = (n or 0 for n in encoded.agg(F.sum("tokens"), F.sum("learned")).first())
+    dealt = max(1, math.ceil(tokens / RANGE_TOKENS)), GROUP_TOKENS
+
+    def with_answers(columns: list[str], kinds: list[str]) -> DataFrame:
+        """The slices with the answers to all n-grams so far."""
+        if not told:
+            return encoded.select(*columns)
+        all_told = told[0]
+        for more in told[1:]:
+            all_told = all_told.unionByName(more)
+        answers = (all_told.where(F.col("slice").isNotNull()).groupBy("slice")
+                   .agg(F.array_sort(F.collect_list(F.struct("order", "part", *kinds))).alias("answers")))
+        return encoded.select(*columns).join(answers, "slice", "left")
+
+    told: list[DataFrame] = []
+    factors, levels = [np.ones(DISCOUNTED + 2)], []
+    for k in range(1, order + 1):
+        (with_answers(["slice", "train", "lengths", "words", "places"], ["counts"])
+         .mapInArrow(_questions(k, dealt), "part int, slice long, groups binary, sizes binary, keys binary, times binary, endings binary")
+         .groupBy("part").applyInArrow(_answers(factors[-1]), "slice long, part int, counts binary, few binary, sums binary, levels array<long>")
+         .write.parquet(f"{root}/answers/{k}"))
+        told.append(spark.read.parquet(f"{root}/answers/{k}").withColumn("order", F.lit(k)))
+        levels.append(told[-1].where(F.col("slice").isNull()).agg(
+            *(F.coalesce(F.sum(F.col("levels")[r]), F.lit(0)) for r in range(DISCOUNTED + 3))).first())
+        factors.append(np.append(discounts(list(levels[-1][:DISCOUNTED + 2])), 1.0))
+    factors = factors[1:]
+
+    freed = sum(r * levels[0][r] * (1 - factors[0][r]) for r in range(1, DISCOUNTED + 1))
+    unseen = (0.5 + freed) / (learned + 0.5) if learned else 0.5
+    scored = (with_answers(["slice", "ids", "train", "lengths", "words", "places"], ["counts", "few", "sums"])
+              .mapInArrow(_scores(factors, unseen, learned, dealt), f"id {id_type}, n_tokens long, known long, smoothed double, score double"))
     return scored.select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") - F.lit(0 if texts else 1)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("smoothed") - F.col("n_tokens") * math.log10(tokens + 0.5 * (distinct + 1))).alias("base_score"), "score")
+        F.col("id").alias(id_col), "n_tokens", F.col("known").alias("n_known"), F.lit(learned).cast("long").alias("train_tokens"),
+        (F.col("smoothed") - F.col("n_tokens") * math.log10(learned + 0.5 * (levels[0][DISCOUNTED + 2] + 1))).alias("base_score"), "score")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,16 +98,61 @@ def test_packing_keeps_every_token(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def brute_backoff(texts, order):
+    """Katz probabilities of single tokens by plain dictionaries, and the known words. A text is a list of words that ends in ""."""
+    counts = [Counter() for _ in range(order + 1)]
+    for words in texts:
+        for i in range(len(words)):
+            for k in range(1, min(order, i + 2) + 1):
+                counts[k][tuple(["", *words][i + 2 - k:i + 2])] += 1
+    total = counts[1].total()
+    factors = [None] + [np.append(katz.discounts([list(c.values()).count(r) for r in range(7)]), 1) for c in counts[1:]]
+    following = defaultdict(list)
+    for c in counts[2:]:
+        for gram in c:
+            following[gram[:-1]].append(gram[-1])
+
+    @cache
+    def left(history):
+        """The back-off weight of a history."""
+        return ((1 - sum(prob(history, w) for w in following[history]))
+                / (1 - sum(prob(history[1:], w) for w in following[history])))
+
+    def prob(history, word):
+        k = len(history) + 1
+        count = counts[k][*history, word]
+        if count:
+            return count * factors[k][min(count, 6)] / ((counts[k - 1][history] if history else total) + 0.5)
+        if not history:
+            return 1 - sum(prob((), w) for w, in counts[1])
+        return prob(history[1:], word) * (left(history) if history in following else 1)
+
+    return prob, [w for w, in counts[1]]
+
+
+def zipf_texts():
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(k)}" for k in draw.zipf(1.3, 40) % 300) for _ in range(120)]
+    return [(i, t, i % 4 > 0) for i, t in enumerate([*texts, *texts[:10], "", "w1", "new"])]
+
+
 def test_backoff_distributions_add_up_to_one():
-    tables = katz.BackoffTables(4, np.array([0.4, 0.3, 0.2, 0.1]))
-    pairs = np.array([0 * 4 + 1, 0 * 4 + 2, 1 * 4 + 0, 2 * 4 + 0, 2 * 4 + 1, 2 * 4 + 2, 2 * 4 + 3])
-    tables.add_order(pairs, np.array([3, 1, 9, 1, 1, 1, 1]), np.array([6, 9, 4, 2]), np.array([1, 0.5, 0.8, 1, 1, 1, 1.0]))
-    triples = np.array([0 * 16 + 1 * 4 + 0, 1 * 16 + 0 * 4 + 1])
-    tables.add_order(triples, np.array([2, 4]), np.array([3, 1, 9, 1, 1, 1, 1]), np.array([1, 0.5, 0.8, 1, 1, 1, 1.0]))
-    for order in (1, 2, 3):
-        for history in range(4 ** (order - 1)):
-            probabilities = 10 ** tables.log_prob(history * 4 + np.arange(4), order)
-            assert abs(probabilities.sum() - 1) < 1e-9
+    prob, words = brute_backoff([[*t.split(), ""] for _, t, train in zipf_texts() if train], 3)
+    for history in ((), ("w1",), ("",), ("w1", "w1"), ("", "w1"), ("w2", "w1"), ("new", "w1")):
+        assert abs(sum(prob(history, w) for w in [*words, "never seen"]) - 1) < 1e-9
+
+
+def test_every_ngram_counts(spark, monkeypatch):
+    rows = zipf_texts()
+    table = spark.createDataFrame(rows, "doc_id long, text string, train boolean").repartition(3)
+    for order, group_tokens, range_tokens in ((3, 20, 700), (4, 100_000, 6_000_000)):
+        monkeypatch.setattr(katz, "GROUP_TOKENS", group_tokens)
+        monkeypatch.setattr(katz, "RANGE_TOKENS", range_tokens)
+        prob, _ = brute_backoff([[*t.split(), ""] for _, t, train in rows if train], order)
+        want = [sum(np.log10(prob(tuple(["", *words][max(0, i + 2 - order):i + 1]), words[i])) for i in range(len(words)))
+                for words in ([*t.split(), ""] for _, t, _ in rows)]
+        got = [r.score for r in katz.score_texts(table, F.col("train"), order=order).orderBy("doc_id").collect()]
+        assert np.allclose(got, want)
 
 
 def test_model_beats_unigrams_on_held_out_texts(spark, sf001):
@@ -116,18 +163,6 @@ def test_model_beats_unigrams_on_held_out_texts(spark, sf001):
     assert all(r.score <= 0 for r in rows)
 
 
-def test_rare_pairs_score_like_kept_ones(spark, monkeypatch):
-    draw = np.random.default_rng(5)
-    texts = [" ".join(f"w{int(k)}" for k in draw.zipf(1.3, 40) % 300) for _ in range(120)]
-    rows = spark.createDataFrame([(i, t, i % 4 > 0) for i, t in enumerate([*texts, *texts[:10], ""])], "doc_id long, text string, train boolean")
-    monkeypatch.setattr(katz, "WORD_SHARE", 0.002)
-    found = []
-    for share in (0.0, 0.01):
-        monkeypatch.setattr(katz, "GRAM_SHARE", share)
-        found.append([r.score for r in katz.score_texts(rows, F.col("train"), order=2).orderBy("doc_id").collect()])
-    assert np.allclose(*found)
-
-
 def test_unigram_scores_of_small_rows(spark):
     rows = spark.createDataFrame([(1, "a B a", True), (2, None, True), (3, "b c", False), (3, "b c", False)],
                                  "doc_id long, text string, train boolean")
