@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>""", re.S)
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|(?:^|\s)style\s*=\s*("[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))"""
-                     r"""|(?:^|\s)type\s*=\s*["']?hidden""", re.I)
-_OPEN_DETAILS = re.compile(r"(?:^|\s)open(?=[\s=/]|$)", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 NEVER_SHOWN = {"head", "script", "style", "title", "noscript", "iframe", "template", "datalist", "object", "svg", "audio", "video"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -36,6 +35,16 @@ DEEPEST = 200  # deeper elements become siblings, as browsers do from some depth
 WIDEST_CELL = 60  # wider cells don't widen their column
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """Values by name, in lower case; of repeated names the first counts."""
+    return {name.lower(): html.unescape(value.strip("\"'")) for name, value in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return ("hidden" in attributes or attributes.get("type", "").lower() == "hidden"
+            or _HIDING_STYLE.search(attributes.get("style", "")) is not None)
+
+
 class Node:
     __slots__ = ("children", "folded", "shown", "tag")
 
@@ -70,8 +79,8 @@ def parse_tree(page: str) -> Node:
             end({"p"}, {"table", "td", "th", "li", "div", "button"})
         if tag in IMPLIED_ENDS:
             end(*IMPLIED_ENDS[tag])
-        node = Node(tag, tag not in NEVER_SHOWN and not _HIDING.search(found[3]),
-                    tag == "details" and not _OPEN_DETAILS.search(found[3]))
+        attributes = _attributes(found[3])
+        node = Node(tag, tag not in NEVER_SHOWN and not _hidden(attributes), tag == "details" and "open" not in attributes)
         stack[-1].children.append(node)
         if tag == "pre" and page.startswith("\n", at):
             at += 1

@@ -202,6 +202,14 @@ def test_visible_text():
     assert visible_text(page) == ("Head\n\nOne bolder\n\n1. a\n2. b\n   - c\n\nk         value\nlong key  1\n\nx\n  y\n\nsum\n1 < 2 & 3")
 
 
+def test_only_attributes_hide():
+    shown = ['title="a hidden gem in Paris"', 'class="nav hidden lg:flex"', "data-hidden=1", "alt='type=hidden'", 'style="backface-visibility: hidden"']
+    hidden = ["hidden", 'HIDDEN=""', "class=a hidden", "style='color: red; display:none'", 'style="visibility: hidden"', "style=display:none"]
+    assert [visible_text(f"<div {a}>text</div>") for a in shown] == ["text"] * len(shown)
+    assert [visible_text(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)
+    assert visible_text('<details title="an open door"><summary>sum</summary>no</details>') == "sum"
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "<p", "</p></div>text", "<div>" * 5000 + "deep", "<table><td>cell", "<!-- open", "<a href='x>y"]
     rows = extract_text(spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id int, html string, text string")).collect()
