@@ -29,8 +29,10 @@ IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tfoot": ({"thead", "tbody", "caption"}, {"table"}),
-    "thead": ({"caption", "tbody"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
+    "thead": ({"caption", "tbody"}, {"table"}), "option": ({"option"}, {"select"}),
 }
+#: Any other tag, and any text, ends an open head.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 DEEPEST = 200  # deeper elements become siblings, as browsers do from some depth on
 WIDEST_CELL = 60  # wider cells don't widen their column
 
@@ -64,10 +66,15 @@ def parse_tree(page: str) -> Node:
             if stack[i].tag in within:
                 return
 
+    def add_text(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip():
+            stack.pop()
+        stack[-1].children.append(html.unescape(text))
+
     at = 0
     while found := _MARKUP.search(page, at):
         if found.start() > at:
-            stack[-1].children.append(html.unescape(page[at:found.start()]))
+            add_text(page[at:found.start()])
         at = found.end()
         if found[2] is None:
             continue
@@ -75,6 +82,8 @@ def parse_tree(page: str) -> Node:
         if found[1]:
             end({tag}, {"table"} if tag not in ("table", "body", "html") else set())
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in BLOCKS:
             end({"p"}, {"table", "td", "th", "li", "div", "button"})
         if tag in IMPLIED_ENDS:
@@ -90,7 +99,7 @@ def parse_tree(page: str) -> Node:
             at = close.end() if close else len(page)
         elif tag not in VOID and not found[3].endswith("/") and len(stack) < DEEPEST:
             stack.append(node)
-    stack[-1].children.append(html.unescape(page[at:]))
+    add_text(page[at:])
     return stack[0]
 
 
@@ -130,25 +139,43 @@ class _Lines:
 
 
 def _table(node: Node) -> list[str]:
-    """Rows of cells in aligned columns, tab stops at the widest cell; inner blocks of a cell join to one line."""
-    rows, before, queue = [], [], list(node.children)
-    while queue:
-        child = queue.pop(0)
-        if isinstance(child, str) or not child.shown:
-            continue
-        if child.tag in ("thead", "tbody", "tfoot"):
-            queue[:0] = child.children
-        elif child.tag == "tr":
-            rows.append([" ".join(filter(None, render(c))) for c in child.children
-                         if isinstance(c, Node) and c.shown and c.tag in ("td", "th")])
-        else:
-            before += render(child)
+    """Rows of cells in aligned columns, tab stops at the widest cell; inner blocks of a cell join to one line.
+
+    As in browsers, cells count wherever they stand in the table, and what is in no cell comes before the table.
+    """
+    rows, captions, stray = [], [], Node("div")
+
+    def sort_out(parent: Node, outside: Node, row: list[str] | None) -> list[str] | None:
+        for child in parent.children:
+            if isinstance(child, str):
+                outside.children.append(child)
+            elif not child.shown:
+                continue
+            elif child.tag in ("td", "th"):
+                if row is None:
+                    rows.append(row := [])
+                row.append(" ".join(filter(None, render(child))))
+            elif child.tag in ("tr", "thead", "tbody", "tfoot"):
+                if child.tag == "tr":
+                    rows.append([])
+                sort_out(child, outside, rows[-1] if child.tag == "tr" else None)
+                row = None
+            elif child.tag == "caption":
+                captions.extend(render(child))
+            elif child.tag == "table":
+                outside.children.append(child)
+            else:
+                outside.children.append(Node(child.tag, folded=child.folded))
+                row = sort_out(child, outside.children[-1], row)
+        return row
+
+    sort_out(node, stray, None)
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for i, cell in enumerate(row):
             if len(cell) <= WIDEST_CELL:
                 widths[i] = max(widths[i], len(cell))
-    return before + ["  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows if any(row)]
+    return render(stray) + captions + ["  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows if any(row)]
 
 
 def _render(node: Node, out: _Lines, keep: bool) -> None:

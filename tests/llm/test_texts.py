@@ -210,6 +210,14 @@ def test_only_attributes_hide():
     assert visible_text('<details title="an open door"><summary>sum</summary>no</details>') == "sum"
 
 
+def test_misplaced_parts_of_tables_and_heads():
+    assert visible_text("<table><tr><form><td>a<td>b</form></tr><tr><td>long<td>c</table>") == "a     b\nlong  c"
+    assert visible_text("<table><form><tr><td>a<td>b</tr></form></table>") == "a  b"
+    assert visible_text("<table><caption>cap</caption>one<tr>two<td>cell</td><p>three</p></tr></table>") == "onetwo\n\nthree\ncap\ncell"
+    assert visible_text("<head><title>x</title><p>Hello") == "Hello"
+    assert visible_text("<html><head>\n<meta charset=utf-8><title>x</title>\nHello <b>you</b>") == "Hello you"
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "<p", "</p></div>text", "<div>" * 5000 + "deep", "<table><td>cell", "<!-- open", "<a href='x>y"]
     rows = extract_text(spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id int, html string, text string")).collect()
