@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 ASSIGNED = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-MIXED = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+#: An equals sign is padding only where the string ends; else a value follows.
+MIXED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:={1,2}+(?![A-Za-z0-9+/_-]))?"
 KINDS = ["assign", "access", "hex", "random"]
 FALSE_SHARE = 0.05
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
