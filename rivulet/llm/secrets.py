@@ -55,6 +55,8 @@ def _battery(span: str) -> str:
     alphabet = f"""case when {code} rlike '^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$' then '0123456789abcdef'
         when {code} rlike '^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$' then '0123456789ABCDEF'
         when {code} rlike '^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$' then 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'
+        when {code} rlike '^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$' then 'abcdefghijklmnopqrstuvwxyz0123456789'
+        when {code} rlike '^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$' then 'ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789'
         when {code} rlike '^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$'
         then 'ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/' end"""
     # Places in the alphabet; the URL-safe forms of + and / are the same digits.
