@@ -20,7 +20,10 @@ from rivulet.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no learned language and name the language of the others."""
+    """Drop documents without letters and name the nearest learned language of the others.
+
+    A text in a language that was not learned stays, under the name of the nearest one.
+    """
     told = identify(docs, learn_prototypes(docs), lang_out="_lang", score_out="_score").where(F.col("_lang") != UNKNOWN)
     return told.withColumn("lang", F.col("_lang")).select(*docs.columns)
 
