@@ -81,8 +81,12 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document: counts by known form, a digest of their positions, and all positions."""
     found = find_secrets(read_table(spark, tables, "documents").select("doc_id", "text"))
     known = F.filter("secrets", lambda s: s["rank"] < KINDS.index("random"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *(F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)),
+        "doc_id", *map(count, KINDS[:KINDS.index("random")]),
         F.sha2(span_list(known).cast("binary"), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
 
 
