@@ -19,12 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.tokens import WordTokenizer
+from rivulet.llm.tokens import byte_tokenizer
 from rivulet.llm.word_hashes import text_slices
 
 SENTENCE_CUT = 3
 INNER_CUT = 12
 SEQUENCE = 4
+#: Texts are packed in slices of about this size, so that a worker's memory stays small.
+SLICE_BYTES = 2 << 20
 _TASK_SEQUENCES = 1 << 33
 
 
@@ -95,15 +97,12 @@ def _cut_places(ids: np.ndarray, ends: np.ndarray, closes: np.ndarray, length: i
 
 def _packer(tokenizer_path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer_path)
-        vocabulary = words.tokenizer
-        # In a byte-level vocabulary "Ċ" stands for a line feed.
-        closes = np.array([(vocabulary.id_to_token(i) or " ")[-1] in ".!?Ċ"
-                           for i in range(vocabulary.get_vocab_size())])
+        tokenizer = byte_tokenizer(tokenizer_path)
+        closes = np.array([token[-1:] in (b".", b"!", b"?", b"\n") for token in tokenizer.token_bytes])
         closes[end_id] = False
         sequence = TaskContext.get().partitionId() * _TASK_SEQUENCES
-        for batch in text_slices(batches, 1):
-            found, counts = words.encode(batch.column(1))
+        for batch in text_slices(batches, 1, SLICE_BYTES):
+            found, counts = tokenizer.encode(batch.column(1))
             sizes = counts + 1
             ends = np.cumsum(sizes)
             ids = np.full(ends[-1], end_id, np.uint32)
@@ -122,6 +121,7 @@ def _packer(tokenizer_path: str, length: int, end_id: int):
                 pa.array(starts - np.concatenate([[0], cuts])[window])],
                 ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
             sequence += len(cuts)
+        pa.default_memory_pool().release_unused()
     return run
 
 

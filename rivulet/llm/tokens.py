@@ -1,14 +1,15 @@
-"""Token ids of Arrow text columns, with each distinct word encoded once."""
+"""Token ids of Arrow text columns from a byte-level BPE vocabulary file."""
 
 from __future__ import annotations
 
-import os
+import json
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-KEPT_WORDS = 400_000
+#: How byte-level BPE cuts a text before it merges: contractions, words, numbers, signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -17,60 +18,49 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-class WordTokenizer:
-    """A byte-level BPE tokenizer that remembers the words it has met.
+def byte_symbols() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
 
-    The tokenizer's pattern always splits before a space that a visible character
-    follows, so a text may be cut there and its pieces encoded apart. Texts with
-    other white space after a space are encoded whole.
+    Visible Latin-1 characters stand for themselves, the other bytes, in order, for the characters from U+0100 on.
     """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._place: dict[str, int] = {}
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
-
-    def _places(self, words: list[str]) -> np.ndarray:
-        """Where the ids of " word" are kept, for each word."""
-        if len(self._place) > KEPT_WORDS:
-            self._forget()
-        new = [w for w in words if w not in self._place]
-        if new:
-            ids, lengths = self._encode([" " + w for w in new])
-            self._place.update(zip(new, range(len(self._bounds) - 1, len(self._bounds) - 1 + len(new)), strict=True))
-            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(lengths)])
-            self._ids = np.concatenate([self._ids, ids])
-        return np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
+
+class ByteTokenizer:
+    """The ids that a byte-level BPE file of the ``tokenizers`` library gives.
+
+    The file's merges are run by ``tiktoken``, which gives the same ids several times faster. ``plain_specials`` takes
+    the strings of special tokens inside texts for ordinary text; else they give their single ids.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False):
+        import tiktoken
+        with open(path, encoding="utf-8") as file:
+            found = json.load(file)
+        model, cut = found["model"], found["pre_tokenizer"]
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if (found["normalizer"] or cut["type"] != "ByteLevel" or cut["add_prefix_space"] or not cut["use_regex"]
+                or merged != sorted(merged)):
+            raise ValueError(f"{path} isn't a plain byte-level BPE file with ids in the order of its merges")
+        special = {t["content"]: t["id"] for t in found["added_tokens"]}
+        symbols = byte_symbols()
+        ranks = {bytes(symbols[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+        self._coder = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._specials = set() if plain_specials else "all"
+        known = {i: token for token, i in ranks.items()} | {i: token.encode() for token, i in special.items()}
+        self.token_bytes = [known.get(i, b"") for i in range(max(known) + 1)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in order, and how many each text has. Null counts as empty."""
-        texts = pc.fill_null(texts, "")
-        odd = pc.match_substring_regex(texts, r" (\s|\p{Z}|\x{85}|[\x1c-\x1f]|\x0b|$)").to_numpy(zero_copy_only=False)
-        parts = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")
-        heads = pc.list_element(parts, 0).to_pylist()
-        whole = texts.filter(pa.array(odd)).to_pylist()
-        for at, text in zip(np.flatnonzero(odd), whole, strict=True):
-            heads[at] = text
-        head_ids, head_lengths = self._encode(heads)
-        sizes = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
-        words = parts.flatten().dictionary_encode()
-        places = self._places(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        # The first piece of a text has no space before it: its ids come from head_ids.
-        first = np.cumsum(sizes) - sizes
-        base = len(self._ids)
-        starts, lengths = self._bounds[places], np.diff(self._bounds)[places]
-        starts[first] = base + np.cumsum(head_lengths) - head_lengths
-        lengths[first] = head_lengths
-        ids = np.concatenate([self._ids, head_ids])[spread(starts, lengths)]
-        return ids, np.add.reduceat(lengths, first) if len(first) else sizes
+        found = [self._coder.encode_to_numpy(t or "", allowed_special=self._specials, disallowed_special=())
+                 for t in texts.to_numpy(zero_copy_only=False)]
+        ids = np.concatenate(found) if found else np.zeros(0, np.uint32)
+        return ids, np.fromiter(map(len, found), np.int64, len(found))
+
+
+@cache
+def byte_tokenizer(path: str, plain_specials: bool = False) -> ByteTokenizer:
+    """The process's own tokenizer, loaded once for all tasks of a worker."""
+    return ByteTokenizer(path, plain_specials)

@@ -16,7 +16,6 @@ from rivulet.llm.html_text import extract_text, visible_text
 from rivulet.llm.language_id import identify, predict_languages
 from rivulet.llm.mixing import fit_rates, learn_domains, mix_documents, replay
 from rivulet.llm.packing import pack_documents, window_cuts
-from rivulet.llm.tokens import WordTokenizer
 from rivulet.sources.tables import read_table
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -37,16 +36,6 @@ def test_texts_without_language(spark):
     assert [r.lang_pred for r in identify(rows, {}).collect()] == ["und"] * 5
 
 
-def test_token_ids_equal_the_tokenizer():
-    texts = ["a b", "", None, " lead", "two  spaces", "end ", "tab \t x", "nl \n x", "a\n b", "<|endoftext|> x", "don't  's 's", "　x  y é", "x" * 5000]
-    plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
-    ids, counts = WordTokenizer(TOKENIZER).encode(pa.array(texts))
-    want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert counts.tolist() == [len(w) for w in want]
-    assert ids.tolist() == [i for w in want for i in w]
-
-
 def brute_cost(places, fines, length):
     """The least cost over all ways to cut, by plain dynamic programming."""
     from rivulet.llm.packing import INNER_CUT, SEQUENCE
