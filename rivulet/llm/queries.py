@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.alignment import align_tokenizers
 from rivulet.llm.html_text import extract_text
 from rivulet.llm.katz import score_texts
 from rivulet.llm.language_id import predict_languages
@@ -17,6 +18,7 @@ from rivulet.llm.mixing import DomainModel, learn_domains, mix_documents
 from rivulet.llm.neighbours import nearest_neighbours
 from rivulet.llm.ngram_join import near_duplicates
 from rivulet.llm.packing import pack_documents
+from rivulet.llm.pieces import decode_pieces, encode_pieces
 from rivulet.llm.secrets import KINDS, find_secrets, span_list
 from rivulet.sources.tables import read_table
 
@@ -101,3 +103,16 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = _fold("doc_id", 5) == 1
     scores = score_texts(documents, ~held_out)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scores.columns[1:])
+
+
+def document_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return align_tokenizers(read_table(spark, tables, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    rows = decode_pieces(encode_pieces(read_table(spark, tables, "documents")))
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
