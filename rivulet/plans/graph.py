@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import classification, edges as E, embeddings
+from rivulet.operators import classification, edges as E, embeddings, friends
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
 
@@ -79,14 +79,18 @@ class DirectionRun:
 
 
 def run_direction_classifier(spark: SparkSession, edges: DataFrame) -> DirectionRun:
-    """Label, split, fit indexer + assembler + logistic model on the training
-    pairs only, and save the fitted pipeline.
+    """Train on the direction of each distinct edge."""
+    return run_classifier(spark, E.train_test_split(E.labelled_pairs(edges)))
+
+
+def run_classifier(spark: SparkSession, labelled: DataFrame) -> DirectionRun:
+    """Fit indexer + assembler + logistic model on the training pairs only, and save the fitted pipeline.
 
     The labelled, split pairs are written once so that fitting and scoring
     read the same rows (and a lost executor does not recompute the shuffle).
     """
-    root = work_path(spark, "direction_classifier")
-    E.train_test_split(E.labelled_pairs(edges)).write.partitionBy("part").parquet(f"{root}/pairs")
+    root = work_path(spark, "pair_classifier")
+    labelled.write.partitionBy("part").parquet(f"{root}/pairs")
     pairs = spark.read.parquet(f"{root}/pairs")
     train = pairs.filter(F.col("part") == "train").drop("part")
     test = pairs.filter(F.col("part") == "test").drop("part")
@@ -150,6 +154,41 @@ def part_graph_summary(spark: SparkSession, edges: DataFrame) -> DataFrame:
                       F.lit(run.train_rows).cast("bigint").alias("train_rows"), "auc")
 
 
+# --- friendships ---------------------------------------------------------------
+
+def _friends(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Users and friendships; the friendships are written once for all passes over them."""
+    users = read_table(spark, base_dir, "users")
+    path = work_path(spark, "friendships")
+    friends.friendships(_edges(spark, base_dir), users).write.parquet(path)
+    return users, spark.read.parquet(path)
+
+
+def user_friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many friends each user has in either direction and in both."""
+    users = read_table(spark, base_dir, "users")
+    return friends.friend_counts(users, friends.friendships(_edges(spark, base_dir), users))
+
+
+def friend_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of users who are linked by mutual friendships, directly or through others."""
+    users = read_table(spark, base_dir, "users")
+    return friends.friend_groups(users, friends.friendships(_edges(spark, base_dir), users))
+
+
+def link_prediction_job(spark: SparkSession, base_dir: str, show: bool = True) -> DataFrame:
+    """Train a model that tells friends from strangers, save it, and report the pairs and the test AUC."""
+    users, known = _friends(spark, base_dir)
+    run = run_classifier(spark, friends.labelled_friends(users, known))
+    scored = classification.score_pairs(run.model, run.test)
+    if show:
+        scored.select("src", "dst", "label", "prediction").show()
+    n_friends, n_pairs = known.count(), run.train_rows + run.test_rows
+    return classification.exact_auc(scored).select(
+        F.lit(n_friends).cast("bigint").alias("friends"), F.lit(n_pairs - n_friends).cast("bigint").alias("non_friends"),
+        F.lit(run.train_rows).cast("bigint").alias("train_rows"), F.lit(run.test_rows).cast("bigint").alias("test_rows"), "auc")
+
+
 # --- embeddings -----------------------------------------------------------------
 
 def _stored_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,3 +69,18 @@ FROM ({EDGE_EMBEDDINGS_SQL})
 EDGE_VECTOR_TOP_K_SQL = f"""
 SELECT rank::INTEGER AS rank, src, dst, result FROM ({EDGE_VECTOR_SORT_SQL}) WHERE rank <= 20
 """
+
+_FRIENDS = """known AS (SELECT DISTINCT id FROM users),
+friends AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst AND src IN (FROM known) AND dst IN (FROM known)),
+mutual AS (SELECT f.src, f.dst FROM friends f JOIN friends g ON f.src = g.dst AND f.dst = g.src)"""
+
+USER_FRIEND_COUNTS_SQL = f"""WITH {_FRIENDS}
+SELECT id, min(name) AS name,
+       (SELECT count(*) FROM friends WHERE src = id) AS friends_out,
+       (SELECT count(*) FROM friends WHERE dst = id) AS friends_in,
+       (SELECT count(*) FROM mutual WHERE src = id) AS mutual
+FROM users GROUP BY id"""
+
+FRIEND_GROUPS_SQL = f"""WITH RECURSIVE {_FRIENDS},
+reached AS (SELECT id, id AS other FROM known UNION SELECT r.id, m.dst FROM reached r JOIN mutual m ON m.src = r.other)
+SELECT id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY id"""

@@ -23,25 +23,27 @@ from rivulet.plans.messages import WORD_TOPIC, word_records
 from rivulet.session import work_path
 from rivulet.sources.storage import BatchTable, VersionedTable
 from rivulet.sources.tables import SCHEMAS, read_table, stream_path
-from rivulet.sources.topics import RECORD_COLUMNS, publish_topic, stream_topic
+from rivulet.sources.topics import RECORD_COLUMNS, of_topic, publish_topic, stream_topic
 from rivulet.streaming import topics as T
 from rivulet.streaming import words as W
 from rivulet.streaming.runner import run_to_end
 
 def topic_stream(spark: SparkSession, base_dir: str, topic: str | None = WORD_TOPIC,
-                 dedupe_captures: bool = True) -> DataFrame:
+                 dedupe_captures: bool = True, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The topic dump as a stream from the earliest record.
 
     Jobs that keep what they have stored compare with it instead of ``dedupe_captures``.
     """
-    return stream_topic(spark, stream_path(base_dir, "topic_records"), topic=topic, dedupe_captures=dedupe_captures)
+    return stream_topic(spark, stream_path(base_dir, "topic_records"), topic=topic, dedupe_captures=dedupe_captures,
+                        columns=columns)
 
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(stream_path(base_dir, name))
 
 
-def topic_subscribe(spark: SparkSession, base_dir: str, starting_offsets: str = "earliest") -> DataFrame:
+def topic_subscribe(spark: SparkSession, base_dir: str, starting_offsets: str = "latest") -> DataFrame:
+    """Store the topic's records from a position on; the latest one sees only records that come after the first start."""
     root = work_path(spark, "topic_subscribe")
     stream = topic_stream(spark, base_dir, dedupe_captures=False)
     if starting_offsets == "latest":
@@ -52,6 +54,11 @@ def topic_subscribe(spark: SparkSession, base_dir: str, starting_offsets: str =
     return table.read(ddl).select(*RECORD_COLUMNS)
 
 
+def topic_subscribe_from_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all records that the topic holds."""
+    return topic_subscribe(spark, base_dir, "earliest")
+
+
 def topic_replay_earliest(spark: SparkSession, base_dir: str, echo: bool = True) -> DataFrame:
     root = work_path(spark, "topic_replay_earliest")
     table = BatchTable(spark, f"{root}/replay")
@@ -63,7 +70,7 @@ def _counted(spark: SparkSession, base_dir: str, name: str, restarts: int = 0) -
     root = work_path(spark, name)
     table = BatchTable(spark, f"{root}/updates", owner=f"{root}/checkpoint")
     for _ in range(restarts + 1):
-        W.count_updates(topic_stream(spark, base_dir), table, f"{root}/checkpoint")
+        W.count_updates(topic_stream(spark, base_dir, columns=("value",)), table, f"{root}/checkpoint")
     return table
 
 
@@ -79,7 +86,7 @@ def stream_word_count_increments(spark: SparkSession, base_dir: str) -> DataFram
     """All-time word counts from per-batch increments (no word-count state)."""
     root = work_path(spark, "stream_word_count_increments")
     table = BatchTable(spark, f"{root}/increments", owner=f"{root}/checkpoint")
-    W.count_increments(topic_stream(spark, base_dir), table, f"{root}/checkpoint")
+    W.count_increments(topic_stream(spark, base_dir, columns=("value",)), table, f"{root}/checkpoint")
     return W.increment_totals(table)
 
 
@@ -96,7 +103,7 @@ def word_count_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     base = VersionedTable(spark, f"{root}/base")
     base.write(counters.counter_read(read_table(spark, base_dir, "stored_counts")).select("word", "count"))
     table = BatchTable(spark, f"{root}/updates", owner=f"{root}/checkpoint")
-    W.count_updates(topic_stream(spark, base_dir), table, f"{root}/checkpoint")
+    W.count_updates(topic_stream(spark, base_dir, columns=("value",)), table, f"{root}/checkpoint")
     return W.collection_with_stream(base.read(), table)
 
 
@@ -147,7 +154,8 @@ def _consume(spark: SparkSession, base_dir: str, group: str, without_commit: str
     log = BatchTable(spark, f"{root}/{group}/commits", owner=f"{root}/{group}/checkpoint")
     T.consume_as_group(spark, topic_stream(spark, base_dir, dedupe_captures=False), read_table(spark, base_dir, "group_offsets"),
                        group, WORD_TOPIC, sink, log, f"{root}/{group}/checkpoint",
-                       without_commit=without_commit, echo=echo)
+                       without_commit=without_commit, echo=echo,
+                       snapshot=of_topic(read_table(spark, base_dir, "topic_records"), WORD_TOPIC))
     return sink
 
 

@@ -122,7 +122,7 @@ def run(spark: SparkSession, topic: str, sink: str, brokers: str | None = None,
     sink_mode(spark, sink, mode)
     _, table = open_collection(spark, sink, stored)
     stream = stream_topic(spark, folder or topic, topic=topic, brokers=brokers,
-                          starting_offsets=start_at if brokers else "earliest", dedupe_captures=dedupe_captures)
+                          starting_offsets=start_at if brokers else "earliest", dedupe_captures=dedupe_captures, columns=("value",))
     if start_at == "latest" and not brokers:
         stream = start_after_end(spark, stream, read_topic(spark, folder, topic, []), f"{sink}/start")
     if mode == "replace":

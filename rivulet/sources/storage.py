@@ -25,6 +25,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.offset_ranges import RANGE_SCHEMA, merge_ranges, offset_ranges, outside_ranges
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -137,31 +139,44 @@ class BatchTable:
         streaming checkpoint) refuses writes from any other owner: a new
         checkpoint would restart batch ids at 0 and overwrite old batches.
         """
-        spark = batch.sparkSession
+        self._store(batch, batch_id)
+        touch(batch.sparkSession, f"{self.commits_path}/{batch_id}")
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
         if self.owner is not None and not self._claimed:
-            self._claim(spark)
+            self._claim(batch.sparkSession)
             self._claimed = True
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.data_path))
-        touch(spark, f"{self.commits_path}/{batch_id}")
 
-    def new_records(self, batch: DataFrame, batch_id: int, keys: tuple[str, ...] = ("partition", "offset"),
-                    order: str = "offset") -> DataFrame:
-        """Rows of ``batch`` whose keys are new, once each: copies in this batch and records of
-        earlier batches are left out.
+    def write_records(self, records: DataFrame, batch_id: int, offset: str = "offset") -> None:
+        """Write a batch of new log records and note which offsets the table holds now.
 
-        Only stored rows within the batch's range of ``order`` are read. The batch's own earlier attempt
-        doesn't count, so a replay gives the same rows.
+        The ranges of offsets are stored anew with every batch, so finding copies of earlier records
+        (``new_records``) never reads the records themselves.
+        """
+        self._store(records, batch_id)
+        path = f"{self.data_path}/batch_id={batch_id}"
+        held = self.held_ranges(batch_id)
+        if path_exists(self.spark, path):
+            held = merge_ranges(held.unionByName(offset_ranges(self.spark.read.schema(f"partition int, `{offset}` bigint").parquet(path), offset)))
+        held.write.mode("overwrite").parquet(f"{self.root}/ranges/{batch_id}")
+        touch(self.spark, f"{self.commits_path}/{batch_id}")
+
+    def held_ranges(self, before: int | None = None) -> DataFrame:
+        """The offsets stored by all finished batches, or those before one: partition, first, last."""
+        done = [i for i in self.finished_batches() if before is None or i < before]
+        if not done:
+            return self.spark.createDataFrame([], RANGE_SCHEMA)
+        return self.spark.read.schema(RANGE_SCHEMA).parquet(f"{self.root}/ranges/{done[-1]}")
+
+    def new_records(self, batch: DataFrame, batch_id: int, offset: str = "offset") -> DataFrame:
+        """Rows of ``batch`` that earlier batches don't hold, once each.
+
+        The batch's own earlier attempt doesn't count, so a replay gives the same rows.
         """
-        low, high = batch.agg(F.min(order), F.max(order)).first()
-        batch = batch.distinct()
-        earlier = [i for i in self.finished_batches() if i < batch_id]
-        if low is None or not earlier or not any(n.startswith("batch_id=") for n in list_children(self.spark, self.data_path)):
-            return batch
-        stored = (self.spark.read.parquet(self.data_path).where(F.col(order).between(low, high))
-                  .where(F.col("batch_id").isin(earlier) if len(earlier) < 100 else F.col("batch_id") < batch_id))
-        return batch.join(stored.select(*keys), list(keys), "left_anti").select(*batch.columns)
+        return outside_ranges(batch.distinct(), self.held_ranges(batch_id), offset)
 
     def finished_batches(self) -> list[int]:
         """Ids of batches whose write completed."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.sources.tables import TOPIC_RECORD_SCHEMA
+from rivulet.streaming.offsets import once_each
 
 RECORD_KEY = ["topic", "partition", "offset"]
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
@@ -60,34 +61,36 @@ def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
                  brokers: str | None = None,
                  starting_offsets: str = "earliest",
                  max_files_per_trigger: int | None = None,
-                 dedupe_captures: bool = True) -> DataFrame:
+                 dedupe_captures: bool = True,
+                 columns: tuple[str, ...] | None = None) -> DataFrame:
     """Stream log records of ``topic`` in the Kafka record schema.
 
     With ``brokers`` the source is Kafka (``startingOffsets`` as given); the
     broker never repeats a record. Otherwise ``source`` is a folder of parquet
     files in the record schema, read by the file source; files present at the
     first start are all read, which is the ``earliest`` position. With
-    ``dedupe_captures`` repeated captures of one log record are dropped with
-    streaming state keyed by (topic, partition, offset). That state has no
-    watermark, because a watermark would drop late records; use it for dumps
+    ``dedupe_captures`` repeated captures of one log record are dropped by
+    intervals of seen offsets (``once_each``); use it for dumps
     only. Jobs that store each record need no such state: they compare a
     batch with what they stored before (``BatchTable.new_records``).
+    ``columns`` are kept beside the record's topic, partition and offset; all by default.
     """
+    wanted = list(dict.fromkeys([*RECORD_KEY, *columns])) if columns is not None else RECORD_COLUMNS
     if brokers:
         return (spark.readStream.format("kafka")
                 .option("kafka.bootstrap.servers", brokers)
                 .option("subscribe", topic or source)
                 .option("startingOffsets", starting_offsets)
                 .load()
-                .select(*RECORD_COLUMNS))
+                .select(*wanted))
     if starting_offsets != "earliest":
         raise ValueError("file topics start at the earliest record; use "
                          "rivulet.streaming.topics.start_after_end for 'latest'")
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = of_topic(reader.parquet(source), topic)
-    return records.dropDuplicates(RECORD_KEY) if dedupe_captures else records
+    records = of_topic(reader.parquet(source), topic).select(*wanted)
+    return once_each(records) if dedupe_captures else records
 
 
 def publish_topic(records: DataFrame, path: str | None = None, topic: str | None = None,

@@ -19,17 +19,24 @@ ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def start(writer: DataStreamWriter, checkpoint: str, processing_time: str | None = None,
           name: str | None = None) -> StreamingQuery:
-    # Counts and keys without an end grow with the stream; RocksDB keeps them off the heap. A
-    # restarted query keeps the provider that its checkpoint names.
-    spark = SparkSession.getActiveSession()
-    if spark is not None and not spark.conf.get(STATE_STORE, "").endswith("RocksDBStateStoreProvider"):
-        spark.conf.set(STATE_STORE, ROCKS_DB)
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
-    return writer.start()
+    # Counts and keys without an end grow with the stream; RocksDB keeps them off the heap. A query copies
+    # the session's settings when it starts, and a restarted one keeps the provider that its checkpoint names.
+    spark = SparkSession.getActiveSession()
+    before = spark.conf.get(STATE_STORE, None) if spark else None
+    if spark:
+        spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return writer.start()
+    finally:
+        if spark and before is None:
+            spark.conf.unset(STATE_STORE)
+        elif spark:
+            spark.conf.set(STATE_STORE, before)
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.ranking import blocked_prefix
 from rivulet.functions.text import decode_utf8
-from rivulet.operators.consumers import committed_positions, records_from_positions
+from rivulet.operators.offset_ranges import merge_ranges, outside_ranges
 from rivulet.sources.storage import BatchTable, path_exists
 from rivulet.sources.topics import RECORD_COLUMNS
 from rivulet.streaming.runner import run_to_end
 
 PUBLISHED_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, "
                     "timestampType int, source_offset bigint")
+#: Begins the metadata of a commit that waits at a gap.
+AHEAD = "ahead="
 COMMIT_SCHEMA = ("group_id string, topic string, partition int, offset bigint, "
                  "committed_at timestamp, metadata string")
 
@@ -58,7 +60,7 @@ def echo_in_offset_order(batch: DataFrame, line: str = "line") -> None:
 def subscribe_to_table(stream: DataFrame, table: BatchTable, checkpoint: str):
     """Store every record of the stream, in the record schema, exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(table.new_records(batch.select(*RECORD_COLUMNS), batch_id), batch_id)
+        table.write_records(table.new_records(batch.select(*RECORD_COLUMNS), batch_id), batch_id)
     return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
 
 
@@ -71,7 +73,7 @@ def replay_text(stream: DataFrame, table: BatchTable, checkpoint: str, echo: boo
         batch = table.new_records(batch, batch_id).persist()
         if echo:
             echo_in_offset_order(batch.withColumn("line", F.coalesce(F.col("value"), F.lit("null"))))
-        table.write_batch(batch, batch_id)
+        table.write_records(batch, batch_id)
         batch.unpersist()
     return run_to_end(texts.writeStream.foreachBatch(write), checkpoint)
 
@@ -81,7 +83,7 @@ def archive_batches(stream: DataFrame, table: BatchTable, checkpoint: str):
     rows = stream.select("partition", "offset", "value", "timestamp")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(table.new_records(batch, batch_id), batch_id)
+        table.write_records(table.new_records(batch, batch_id), batch_id)
     return run_to_end(rows.writeStream.foreachBatch(write), checkpoint)
 
 
@@ -104,15 +106,14 @@ def publish_stream(stream: DataFrame, target_topic: str, table: BatchTable, chec
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("partition", F.col("offset").alias("source_offset"), "value", "timestamp")
-        fresh = table.new_records(rows, batch_id, ("partition", "source_offset"), "source_offset")
+        fresh = table.new_records(rows, batch_id, "source_offset")
         numbered = blocked_prefix(fresh, ["partition"], "source_offset", F.lit(1), "sum", "_new")
-        before = (table.read(PUBLISHED_SCHEMA).where(F.col("batch_id") < batch_id)
-                  .groupBy("partition").agg(F.count(F.lit(1)).alias("_before")))
-        table.write_batch(numbered.join(before, "partition", "left").select(
+        before = table.held_ranges(batch_id).groupBy("partition").agg(F.sum(F.expr("last - first + 1")).alias("_before"))
+        table.write_records(numbered.join(before, "partition", "left").select(
             F.lit(target_topic).alias("topic"), "partition",
             (F.col("_new") + F.coalesce("_before", F.lit(0))).cast("bigint").alias("offset"),
             F.lit(None).cast("binary").alias("key"), "value", "timestamp", F.lit(0).cast("int").alias("timestampType"),
-            "source_offset"), batch_id)
+            "source_offset"), batch_id, "source_offset")
     return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
 
 
@@ -123,42 +124,76 @@ def group_commits(commits: DataFrame, commit_log: BatchTable | None) -> DataFram
     return commits.unionByName(commit_log.read(COMMIT_SCHEMA).select(*commits.columns))
 
 
+def _start_positions(history: DataFrame, snapshot: DataFrame | None, without_commit: str) -> DataFrame:
+    """partition, start, ahead: where a group starts, and the offsets behind the start that it has read already.
+
+    The latest commit counts, the larger offset of two at the same time.
+    """
+    commits = history.groupBy("partition").agg(F.max(F.struct("committed_at", "offset", "metadata")).alias("c"))
+    starts = commits.select("partition", F.col("c.offset").alias("start"),
+                            F.when(F.startswith("c.metadata", F.lit(AHEAD)), F.substring("c.metadata", len(AHEAD) + 1, 1 << 30)).alias("ahead"))
+    if snapshot is None:
+        return starts
+    edge = F.max("offset") + 1 if without_commit == "latest" else F.min("offset")
+    return (starts.join(snapshot.groupBy("partition").agg(edge.alias("edge")), "partition", "full")
+            .select("partition", F.coalesce("start", "edge").alias("start"), "ahead"))
+
+
+def _read_ahead(starts: DataFrame) -> DataFrame:
+    """The ranges of offsets that a group read beyond its start."""
+    ranges = starts.select("partition", F.explode(F.split("ahead", ",")).alias("range"))
+    first, last = (F.split_part("range", F.lit("-"), F.lit(i)).cast("bigint") for i in (1, 2))
+    return ranges.select("partition", first.alias("first"), last.alias("last"))
+
+
+def _next_positions(starts: DataFrame, held: DataFrame, in_order: bool) -> DataFrame:
+    """partition, offset, metadata: the first offset not read, and the ranges read beyond it."""
+    read = merge_ranges(held.unionByName(_read_ahead(starts))).join(starts.select("partition", "start"), "partition", "left")
+    begin = F.coalesce("start", F.lit(0))
+    reached = F.max("last") if in_order else F.max(F.when(F.col("first") <= begin, F.col("last")))
+    ends = read.groupBy("partition").agg(F.greatest(F.max(begin), reached + 1).alias("offset"),
+                                         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
+    beyond = F.transform(F.filter("ranges", lambda r: r["first"] > F.col("offset")), lambda r: F.concat_ws("-", r["first"], r["last"]))
+    return ends.select("partition", "offset", F.when(F.size(beyond) > 0, F.concat(F.lit(AHEAD), F.array_join(beyond, ","))).alias("metadata"))
+
+
 def consume_as_group(spark: SparkSession, stream: DataFrame, commits: DataFrame, group_id: str,
                      topic: str, sink: BatchTable, commit_log: BatchTable, checkpoint: str,
                      without_commit: str = "latest", echo: bool = False,
-                     line_prefix: str = "Received message: "):
+                     line_prefix: str = "Received message: ", snapshot: DataFrame | None = None, in_order: bool = False):
     """Consume ``topic`` as member of ``group_id`` from its committed position.
 
-    Start offsets are the group's latest commit per partition (from the stored
-    history and this job's own commit log). After each batch is written, the
-    next offset per partition is committed to ``commit_log``, so a later run,
-    even with a new checkpoint, resumes there; a restart on the same
-    checkpoint resumes from Spark's own progress.
+    Start offsets are the group's latest commit per partition (from the stored history and this job's own commit
+    log). ``snapshot``, the topic as it is now, gives partitions without a commit their start: its
+    first record or its end, as ``without_commit`` says. Without a snapshot they start at offset 0 or are left out.
+
+    After each batch the group commits, per partition, the first offset that it hasn't read. Files of a topic may
+    bring records out of order, so a commit waits at a gap, and its metadata names the ranges read beyond it: a later
+    run, even with a new checkpoint, reads the gap's records when they come and nothing twice. A broker keeps
+    each partition in order; with ``in_order`` its gaps are final and commits pass them.
     """
     history = group_commits(commits, commit_log).filter(
         (F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(topic)))
-    starts = committed_positions(history).select("partition", F.col("offset").alias("start_offset"))
     # Written once beside the checkpoint: a restart must not move them past records that
     # lie before the last commit but arrive later.
     starts_path = f"{checkpoint}-starts"
     if not path_exists(spark, f"{starts_path}/_SUCCESS"):
-        starts.write.mode("overwrite").parquet(starts_path)
-    starts = spark.read.schema("partition int, start_offset bigint").parquet(starts_path)
-    selected = records_from_positions(stream, starts, without_commit)
-    out = selected.select("partition", "offset", "value", "timestamp",
-                          F.concat(F.lit(line_prefix), decode_utf8("value")).alias("line"))
+        _start_positions(history, snapshot, without_commit).write.mode("overwrite").parquet(starts_path)
+    starts = spark.read.schema("partition int, start bigint, ahead string").parquet(starts_path)
+    left_out = without_commit == "latest" and snapshot is None
+    selected = stream.join(starts.select("partition", "start"), "partition", "inner" if left_out else "left")
+    out = selected.where(F.col("offset") >= F.coalesce("start", F.lit(0))).select(
+        "partition", "offset", "value", "timestamp", F.concat(F.lit(line_prefix), decode_utf8("value")).alias("line"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = sink.new_records(batch, batch_id).persist()
+        batch = outside_ranges(sink.new_records(batch, batch_id), _read_ahead(starts)).persist()
         if echo:
             echo_in_offset_order(batch.withColumn("line", F.coalesce(F.col("line"), F.lit("null"))))
-        sink.write_batch(batch, batch_id)
+        sink.write_records(batch, batch_id)
         now = datetime.datetime.now(datetime.timezone.utc)
-        nxt = (batch.groupBy("partition").agg((F.max("offset") + 1).alias("offset"))
-               .select(F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition",
-                       "offset", F.lit(now).cast("timestamp").alias("committed_at"),
-                       F.lit(f"batch {batch_id}").alias("metadata")))
-        commit_log.write_batch(nxt, batch_id)
+        commit_log.write_batch(_next_positions(starts, sink.held_ranges(), in_order).select(
+            F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition", "offset",
+            F.lit(now).cast("timestamp").alias("committed_at"), "metadata"), batch_id)
         batch.unpersist()
     return run_to_end(out.writeStream.foreachBatch(write), checkpoint)
 

@@ -133,7 +133,7 @@ def test_upsert_collection(spark, sf001):
 
 def test_subscribe_and_archive_hold_each_record_once(spark, sf001):
     want = {(r.partition, r.offset) for r in messages.word_records(spark, sf001, columns=()).collect()}
-    sub = streams.topic_subscribe(spark, sf001).collect()
+    sub = streams.topic_subscribe_from_start(spark, sf001).collect()
     assert len(sub) == len(want) and {(r.partition, r.offset) for r in sub} == want
     arch = streams.topic_archive_batches(spark, sf001).collect()
     assert len(arch) == len(want) and {(r.partition, r.offset) for r in arch} == want
@@ -289,7 +289,7 @@ def test_counter_compaction_matches_upsert(spark, sf001):
     assert rows_of(streams.counter_compaction(spark, sf001)) == rows_of(streams.word_count_stream_upsert(spark, sf001))
 
 
-FOLDER_JOBS = ["topic_subscribe", "topic_replay_earliest", "stream_word_count", "stream_word_count_increments",
+FOLDER_JOBS = ["topic_subscribe_from_start", "topic_replay_earliest", "stream_word_count", "stream_word_count_increments",
                "topic_replay_word_count", "word_count_stream_upsert", "counter_compaction", "topic_publish_stream",
                "consumer_group_tail", "topic_resume_ingest", "message_callback_sink", "kmeans_stream_scoring",
                "stream_edge_scoring"]
@@ -326,6 +326,25 @@ def test_restart_between_files_with_mixed_offsets(spark, scratch):
     assert sorted(r.offset for r in sink.read().collect()) == [0, 1, 2, 3, 4, 5]
 
 
+def test_commits_wait_at_gaps_and_never_fall(spark, scratch):
+    topic = f"{scratch}/topic"
+    commits = spark.createDataFrame([], T.COMMIT_SCHEMA)
+    log, stored, positions = BatchTable(spark, f"{scratch}/log"), [], []
+    for run, offsets in enumerate(([0, 2, 4], [1], [3, 7, 4])):
+        for o in offsets:
+            stage(spark, topic, [f"m{o}"], start=o)
+        # Every run has a new checkpoint, sink and log: only the commits tell what was read.
+        sink = BatchTable(spark, f"{scratch}/sink{run}")
+        log = BatchTable(spark, f"{scratch}/log{run}")
+        T.consume_as_group(spark, file_stream(spark, topic), commits, "g", "wordstream", sink, log, f"{scratch}/ck{run}",
+                           without_commit="earliest")
+        stored += [r.offset for r in sink.read().collect()]
+        commits = commits.unionByName(log.read().select(*commits.columns))
+        positions.append(max((r.committed_at, r.offset, r.metadata) for r in log.read().collect())[1:])
+    assert sorted(stored) == [0, 1, 2, 3, 4, 7]
+    assert positions == [(1, "ahead=2-2,4-4"), (3, "ahead=4-4"), (5, "ahead=7-7")]
+
+
 def test_published_offsets_continue(spark, scratch):
     topic, table = f"{scratch}/topic", BatchTable(spark, f"{scratch}/live")
     for first, texts in ((3, ["a", "b"]), (4, ["b"]), (9, ["c"])):  # a later copy of offset 4, then a gap
