@@ -25,7 +25,8 @@ from rivulet.llm.tokens import spread
 from rivulet.llm.word_hashes import text_slices
 
 SPACE = "▁"  # stands for a space in the pieces
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+SLICE_IDS = 1 << 18
 KEPT_WORDS = 200_000
 KEPT_PAIRS = 500_000
 
@@ -251,6 +252,7 @@ def encode_pieces(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.view(np.int32)))],
                                   ["id", "ids"])
+        pa.default_memory_pool().release_unused()
 
     kind = documents.schema[id_col].dataType.simpleString()
     return (documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -268,12 +270,13 @@ def decode_pieces(rows: DataFrame, ids_col: str = "ids", out: str = "text", mode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_tokenizer(path)
-        for batch in batches:
+        for batch in text_slices(batches, place, SLICE_IDS, size=pc.list_value_length):
             lists = batch.column(place)
             counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             texts = tokenizer.decode(lists.flatten().to_numpy(), counts)
             texts = pc.if_else(lists.is_null(), pa.scalar(None, texts.type), texts)
             yield pa.record_batch([*batch.columns, texts.cast(pa.string())], [*batch.schema.names, out])
+        pa.default_memory_pool().release_unused()
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     return rows.mapInArrow(run, f"{columns}, `{out}` string")

@@ -8,7 +8,7 @@ does not depend on the length of a single text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int,
-                most_bytes: int = 8 << 20, most_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece has at most ``most_rows`` texts of about ``most_bytes`` in all."""
+                most_bytes: int = 8 << 20, most_rows: int = 1 << 20, size: Callable = pc.binary_length) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece has at most ``most_rows`` texts of about ``most_bytes`` in all.
+
+    ``size`` measures the column, which may hold other values than texts.
+    """
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(size(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
