@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import classification, edges as E, embeddings, friends
+from rivulet.operators.similar import similar_rows
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
 
@@ -207,6 +208,12 @@ def edge_vector_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return embeddings.top_by_vector(edge_embeddings(spark, base_dir), 20)
 
 
+def similar_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five users with the most similar vectors for every user; the id -1 stands for no user."""
+    known = _stored_vectors(spark, base_dir).where("node_id <> -1")
+    return similar_rows(known, "node_id", "vector", embeddings.EMBED_DIM)
+
+
 def learn_node_vectors(spark: SparkSession, edges: DataFrame, seed: int = 42) -> DataFrame:
     """Fit skip-gram node vectors on all usable edges and keep them as a table."""
     out = work_path(spark, "node_vectors")

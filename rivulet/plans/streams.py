@@ -122,6 +122,16 @@ def counter_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return app.current_collection(spark, sink)
 
 
+def word_count_app_recovery(spark: SparkSession, base_dir: str, start_at: str = "committed", file_format: str = "orc",
+                            state: str | None = None) -> DataFrame:
+    """The stored collection after a restart from the group's committed positions, kept outside Parquet."""
+    from rivulet.plans import word_count_app as app
+    return app.recover(spark, topic_stream(spark, base_dir, dedupe_captures=False),
+                       of_topic(read_table(spark, base_dir, "topic_records"), WORD_TOPIC), read_table(spark, base_dir, "group_offsets"),
+                       read_table(spark, base_dir, "stored_counts"), state or work_path(spark, "word_count_app_recovery"),
+                       "wc-app", WORD_TOPIC, start_at, file_format)
+
+
 def topic_archive_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "topic_archive_batches")
     table = BatchTable(spark, f"{root}/archive", owner=f"{root}/checkpoint")

@@ -33,7 +33,7 @@ from rivulet.sources.storage import BatchTable, VersionedTable, path_exists
 from rivulet.sources.topics import read_topic, stream_topic
 from rivulet.streaming import words as W
 from rivulet.streaming.runner import start
-from rivulet.streaming.topics import start_after_end
+from rivulet.streaming.topics import consume_as_group, start_after_end
 
 
 def open_collection(spark: SparkSession, sink: str, stored: str | None = None) -> tuple[VersionedTable, BatchTable]:
@@ -135,6 +135,31 @@ def run(spark: SparkSession, topic: str, sink: str, brokers: str | None = None,
     return start(writer, f"{sink}/checkpoint", processing_time, name=f"word-count-{topic}")
 
 
+def recover(spark: SparkSession, stream: DataFrame, snapshot: DataFrame, commits: DataFrame, stored: DataFrame, sink: str,
+            group: str, topic: str, start_at: str = "committed", file_format: str = "orc",
+            options: dict[str, str] | None = None) -> DataFrame:
+    """Bring a stored collection up to date after the application's checkpoint was lost; returns word, count.
+
+    The group's committed positions tell which records the stored counts hold already; ``start_at`` may
+    also be ``earliest`` or ``latest``. ``snapshot`` is the topic as it is now. The collection is kept under
+    ``sink`` in ``file_format``: the stored counts, and each batch's counts under its batch id, so a replayed batch
+    adds nothing. A run with the same ``sink`` goes on after the last one and commits the group's next offsets there.
+    """
+    if start_at not in ("committed", "earliest", "latest"):
+        raise ValueError("start_at is 'committed', 'earliest' or 'latest'")
+    options = options or {}
+    if not path_exists(spark, f"{sink}/base/_SUCCESS"):
+        counter_read(stored).select("word", "count").write.format(file_format).options(**options).mode("overwrite").save(f"{sink}/base")
+    base = spark.read.format(file_format).options(**options).schema("word string, count bigint").load(f"{sink}/base")
+    checkpoint = f"{sink}/checkpoint"
+    table = BatchTable(spark, f"{sink}/counts", checkpoint, file_format, options)
+    consume_as_group(spark, stream, commits if start_at == "committed" else commits.where("false"), group, topic, table,
+                     BatchTable(spark, f"{sink}/commits", checkpoint), checkpoint,
+                     without_commit="earliest" if start_at == "earliest" else "latest", snapshot=snapshot,
+                     result=lambda records: W.stream_tokens(records).groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    return merge_counts(base, table.read("word string, count bigint"))
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     p.add_argument("--topic", required=True)

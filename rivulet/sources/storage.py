@@ -114,10 +114,15 @@ class VersionedTable:
 
 
 class BatchTable:
-    """Micro-batch output keyed by batch id; replays overwrite, never add."""
+    """Micro-batch output keyed by batch id; replays overwrite, never add.
 
-    def __init__(self, spark: SparkSession, root: str, owner: str | None = None):
+    ``file_format`` is any of Spark's file formats that keep the rows' types, written with ``options``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, owner: str | None = None, file_format: str = "parquet",
+                 options: dict[str, str] | None = None):
         self.spark = spark
+        self.file_format, self.options = file_format, options or {}
         self.root = root.rstrip("/")
         self.owner = owner
         self._claimed = False
@@ -147,20 +152,24 @@ class BatchTable:
             self._claim(batch.sparkSession)
             self._claimed = True
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.data_path))
+         .write.format(self.file_format).options(**self.options)
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").save(self.data_path))
 
-    def write_records(self, records: DataFrame, batch_id: int, offset: str = "offset") -> None:
+    def write_records(self, records: DataFrame, batch_id: int, offset: str = "offset", result: DataFrame | None = None) -> None:
         """Write a batch of new log records and note which offsets the table holds now.
 
+        With ``result``, what was made of the records is written in their place; the records should be cached then.
         The ranges of offsets are stored anew with every batch, so finding copies of earlier records
         (``new_records``) never reads the records themselves.
         """
-        self._store(records, batch_id)
-        path = f"{self.data_path}/batch_id={batch_id}"
-        held = self.held_ranges(batch_id)
-        if path_exists(self.spark, path):
-            held = merge_ranges(held.unionByName(offset_ranges(self.spark.read.schema(f"partition int, `{offset}` bigint").parquet(path), offset)))
+        self._store(records if result is None else result, batch_id)
+        path, held = f"{self.data_path}/batch_id={batch_id}", self.held_ranges(batch_id)
+        if result is not None:
+            held = merge_ranges(held.unionByName(offset_ranges(records, offset)))
+        elif path_exists(self.spark, path):
+            written = self.spark.read.format(self.file_format).options(**self.options).schema(f"partition int, `{offset}` bigint").load(path)
+            held = merge_ranges(held.unionByName(offset_ranges(written, offset)))
         held.write.mode("overwrite").parquet(f"{self.root}/ranges/{batch_id}")
         touch(self.spark, f"{self.commits_path}/{batch_id}")
 
@@ -209,6 +218,8 @@ class BatchTable:
                 raise FileNotFoundError(f"no finished batch with rows under {self.root}")
             return spark.createDataFrame([], f"{schema}, batch_id bigint")
         done = spark.createDataFrame([(i,) for i in done_ids], "batch_id bigint")
-        reader = spark.read if schema is None else spark.read.schema(f"{schema}, batch_id bigint")
-        data = reader.parquet(self.data_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        reader = spark.read.format(self.file_format).options(**self.options)
+        if schema is not None:
+            reader = reader.schema(f"{schema}, batch_id bigint")
+        data = reader.load(self.data_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
         return data.join(done, "batch_id", "left_semi")

@@ -160,7 +160,8 @@ def _next_positions(starts: DataFrame, held: DataFrame, in_order: bool) -> DataF
 def consume_as_group(spark: SparkSession, stream: DataFrame, commits: DataFrame, group_id: str,
                      topic: str, sink: BatchTable, commit_log: BatchTable, checkpoint: str,
                      without_commit: str = "latest", echo: bool = False,
-                     line_prefix: str = "Received message: ", snapshot: DataFrame | None = None, in_order: bool = False):
+                     line_prefix: str = "Received message: ", snapshot: DataFrame | None = None, in_order: bool = False,
+                     result: Callable[[DataFrame], DataFrame] | None = None):
     """Consume ``topic`` as member of ``group_id`` from its committed position.
 
     Start offsets are the group's latest commit per partition (from the stored history and this job's own commit
@@ -170,7 +171,8 @@ def consume_as_group(spark: SparkSession, stream: DataFrame, commits: DataFrame,
     After each batch the group commits, per partition, the first offset that it hasn't read. Files of a topic may
     bring records out of order, so a commit waits at a gap, and its metadata names the ranges read beyond it: a later
     run, even with a new checkpoint, reads the gap's records when they come and nothing twice. A broker keeps
-    each partition in order; with ``in_order`` its gaps are final and commits pass them.
+    each partition in order; with ``in_order`` its gaps are final and commits pass them. ``result`` makes what is
+    stored of a batch's records, for example their word counts; by default the records are.
     """
     history = group_commits(commits, commit_log).filter(
         (F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(topic)))
@@ -189,7 +191,7 @@ def consume_as_group(spark: SparkSession, stream: DataFrame, commits: DataFrame,
         batch = outside_ranges(sink.new_records(batch, batch_id), _read_ahead(starts)).persist()
         if echo:
             echo_in_offset_order(batch.withColumn("line", F.coalesce(F.col("line"), F.lit("null"))))
-        sink.write_records(batch, batch_id)
+        sink.write_records(batch, batch_id, result=result and result(batch))
         now = datetime.datetime.now(datetime.timezone.utc)
         commit_log.write_batch(_next_positions(starts, sink.held_ranges(), in_order).select(
             F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition", "offset",
