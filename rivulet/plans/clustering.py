@@ -145,3 +145,15 @@ def weighted_kmeans_job(spark: SparkSession, base_dir: str) -> DataFrame:
     if disagree:
         raise RuntimeError("reloaded model assigns some points differently")
     return C.cluster_report(assigned, clustering.centers, prediction_col="newPrediction")
+
+
+def kmeans_k_selection(spark: SparkSession, base_dir: str, ks: range = range(2, 9), distance: str = "euclidean",
+                       solver: str = "auto", block_mb: float = 0.0, model_path: str | None = None) -> DataFrame:
+    """Fit the points with each number of clusters, compare them, and save the one with the best silhouette for scoring."""
+    valid = valid_points(spark, read_table(spark, base_dir, "points"))
+    fitted = {k: C.fit_clustering(valid, C.kmeans_estimator(k, distance=distance, solver=solver, block_mb=block_mb)) for k in ks}
+    rows = C.score_clusterings(valid, fitted)
+    chosen = max(rows, key=lambda row: (row[3], -row[0]))[0]
+    fitted[chosen].save(model_path or work_path(spark, "chosen_kmeans_model"))
+    return spark.createDataFrame([(*row, row[0] == chosen) for row in rows],
+                                 "k int, centers array<array<double>>, training_cost double, silhouette double, chosen boolean")
