@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -16,6 +16,7 @@ from rivulet.llm.html_text import extract_text, visible_text
 from rivulet.llm.language_id import identify, predict_languages
 from rivulet.llm.mixing import fit_rates, learn_domains, mix_documents, replay
 from rivulet.llm.packing import pack_documents, window_cuts
+from rivulet.llm.queries import packed_pieces
 from rivulet.sources.tables import read_table
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -36,6 +37,18 @@ def test_texts_without_language(spark):
     assert [r.lang_pred for r in identify(rows, {}).collect()] == ["und"] * 5
 
 
+def test_checksums_of_packed_pieces(spark, scratch):
+    texts = ["a b", None, "", "<|endoftext|> x", "word " * 3000, "é 漢字\n"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    library = Tokenizer.from_file(TOKENIZER)
+    ids = [np.array([*library.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in texts]
+    rows = packed_pieces(spark, scratch).collect()
+    assert all(r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length]) and r.doc_tokens == len(ids[r.doc_id]) for r in rows)
+    for doc, own in enumerate(ids):
+        pieces = sorted((r.start, r.length) for r in rows if r.doc_id == doc)
+        assert [p for p, _ in pieces] == np.cumsum([0, *(n for _, n in pieces[:-1])]).tolist() and sum(n for _, n in pieces) == len(own)
+
+
 def brute_cost(places, fines, length):
     """The least cost over all ways to cut, by plain dynamic programming."""
     from rivulet.llm.packing import INNER_CUT, SEQUENCE
