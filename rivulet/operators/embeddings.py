@@ -1,14 +1,10 @@
-"""Node embeddings (skip-gram over edge sentences) and edge vectors.
+"""Edge vectors: the mean of the two end vectors, and orders by vector.
 
-Edge vectors are the mean of the two end vectors, computed by joining the
-edge list with a node-vector table. The join scales with the graph; Spark's
-``Word2VecModel.transform`` would ship the whole vocabulary to every task.
+They are computed by joining the edge list with a node-vector table, which scales with the graph.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,31 +15,6 @@ from rivulet.operators.edges import usable_edges
 EMBED_DIM = 5
 
 
-def node_embeddings(sentences: DataFrame, dim: int = EMBED_DIM, seed: int = 42,
-                    window: int = 5, max_iter: int = 1, step_size: float = 0.025,
-                    rows_per_task: int = 100_000, most_nodes: int = 20_000_000):
-    """Fit skip-gram vectors on ``text`` sentences; every token is kept
-    (``minCount=0``). Returns (model, node table with ``node``, ``vector``).
-
-    Training runs on one task per ``rows_per_task`` sentences, two at least. Word2Vec holds its
-    vocabulary (one entry per node) on the driver and in every task, so a graph with more
-    than ``most_nodes`` nodes is refused.
-    """
-    sentences = sentences.select("text")
-    rows = sentences.count()
-    nodes = sentences.select(F.explode("text").alias("node")).agg(F.approx_count_distinct("node")).first()[0]
-    if nodes > most_nodes:
-        raise ValueError(f"about {nodes} nodes, but Word2Vec holds {most_nodes} at most; train on parts of the graph")
-    num_partitions = max(2, -(-rows // rows_per_task))
-    w2v = Word2Vec(vectorSize=dim, minCount=0, windowSize=window, maxIter=max_iter,
-                   stepSize=step_size, seed=seed, numPartitions=num_partitions,
-                   inputCol="text", outputCol="result")
-    model = w2v.fit(sentences)
-    vectors = model.getVectors().select(F.col("word").alias("node"),
-                                        vector_to_array("vector").alias("vector"))
-    return model, vectors
-
-
 def edge_vectors(edges: DataFrame, node_vectors: DataFrame, id_col: str = "node_id",
                  vector_col: str = "vector", dim: int = EMBED_DIM) -> DataFrame:
     """src, dst, result: mean of the end vectors for every usable edge row.

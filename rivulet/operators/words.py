@@ -81,6 +81,27 @@ def hourly_word_count(records: DataFrame, separator: str = SINGLE_SPACE) -> Data
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def trending_words(records: DataFrame, k: int = 20) -> DataFrame:
+    """day, rank, word, count, growth: the ``k`` words of each UTC day that gained most over the calendar day before.
+
+    A record counts for the day of its timestamp, however late it arrives. Words without gain and the first day are left
+    out. Ties go to the smaller word.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+    found = explode_words(message_texts(records.withColumn("day", day), keep=("day",)), keep=("day",))
+    counts = found.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
+    # Each count also lowers the next day's growth, so one more sum does what a join of neighbouring days would.
+    both = F.explode(F.array(F.struct("day", F.col("count"), F.col("count").alias("growth")),
+                             F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("count"), (-F.col("count")).alias("growth"))))
+    growth = (counts.select("word", both.alias("b")).groupBy("b.day", "word")
+              .agg(F.sum("b.count").alias("count"), F.sum("b.growth").alias("growth")).where("growth > 0"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("growth").desc(), F.col("word").asc()))
+    # Every word of the first day has gained, so that day is always the first of the short ranked list.
+    return (growth.withColumn("rank", rank).where(F.col("rank") <= k)
+            .withColumn("_day", F.dense_rank().over(Window.orderBy("day"))).where("_day > 1")
+            .select("day", "rank", "word", "count", "growth"))
+
+
 def approx_distinct_words(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row: HyperLogLog++ estimate of distinct words and the exact token count.
 

@@ -88,6 +88,14 @@ def kmeans_predict_probes(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.clustering.assign(probes, "prediction").select("probe_id", "prediction")
 
 
+def probe_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probe points that lie farther from their centre than 99 in 100 of its known points."""
+    run = fit_points(spark, base_dir)
+    probes = read_table(spark, base_dir, "probe_points")
+    return C.outliers(probes, run.clustering, C.usual_distances(run.valid, run.clustering, 0.99)).select(
+        "probe_id", "center", "distance", "max_distance", "outlier")
+
+
 def kmeans_config_refit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the settings, reload them and fit; the centres must equal those of
     the original settings on the same input."""

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import classification, edges as E, embeddings, friends
+from rivulet.operators.influence import influence
 from rivulet.operators.similar import similar_rows
+from rivulet.operators.skip_gram import node_vectors
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
 
@@ -177,6 +179,12 @@ def friend_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return friends.friend_groups(users, friends.friendships(_edges(spark, base_dir), users))
 
 
+def user_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The influence of every user: more when influential users point to them."""
+    users, known = _friends(spark, base_dir)
+    return influence(users, known)
+
+
 def link_prediction_job(spark: SparkSession, base_dir: str, show: bool = True) -> DataFrame:
     """Train a model that tells friends from strangers, save it, and report the pairs and the test AUC."""
     users, known = _friends(spark, base_dir)
@@ -217,8 +225,7 @@ def similar_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def learn_node_vectors(spark: SparkSession, edges: DataFrame, seed: int = 42) -> DataFrame:
     """Fit skip-gram node vectors on all usable edges and keep them as a table."""
     out = work_path(spark, "node_vectors")
-    _, vectors = embeddings.node_embeddings(E.edge_sentences(edges), seed=seed)
-    vectors.write.parquet(out)
+    node_vectors(edges, embeddings.EMBED_DIM, seed).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -65,6 +65,11 @@ def hourly_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.hourly_word_count(word_records(spark, base_dir, columns=("value", "timestamp")))
 
 
+def trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty words of each day that gained most over the day before."""
+    return words.trending_words(word_records(spark, base_dir, columns=("value", "timestamp")), 20)
+
+
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.approx_distinct_words(word_records(spark, base_dir))
 
