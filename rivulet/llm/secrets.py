@@ -3,13 +3,15 @@
 Known forms are found by patterns. Other long strings over a mixed alphabet go through
 a battery of tests for the encoding they seem to use: how evenly the alphabet is used (chi-squared),
 runs above and below its middle, and serial correlation. Ordinary identifiers repeat
-characters more often than random ones; the chance of so few repeats gives each string a
-p-value, and a Benjamini-Hochberg step, weighted by length, bounds the share of false
-finds in a document.
+characters more often than random ones and change less often between cases and digits; the chance of so few repeats
+and so many changes gives each string a p-value, and a Benjamini-Hochberg step, weighted by length, bounds the share of false
+finds over all documents together.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ HEX = r"[0-9a-f]{32,}"
 MIXED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:={1,2}+(?![A-Za-z0-9+/_-]))?"
 KINDS = ["assign", "access", "hex", "random"]
 FALSE_SHARE = 0.05
+#: P-values are counted in this many steps per factor of e, down to exp(-SMALLEST_STEP / P_STEPS).
+P_STEPS = 10
+SMALLEST_STEP = 400
+#: Strings beyond this length weigh no more.
+LONGEST = 64
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
@@ -71,42 +78,77 @@ def _battery(span: str) -> str:
     alike = "greatest(0.065, 2D / c.k)"
     mean = f"(c.n * (c.n - 1) / 2 * {alike})"
     spread = f"sqrt({mean} * (1 - {alike}) + pow(c.n, 3) * 0.3 * pow({alike}, 2))"
-    few = _normal_tail(f"((c.squares - c.n) / 2 - {mean}) / {spread}")
+    repeats = f"((c.squares - c.n) / 2 - {mean}) / {spread}"
+    # Runs of lower-case, upper-case and other characters: words hold few, two in five characters start one in camel case.
+    change = "if(c.k = 64, 0.4D, 0.2D)"
+    classes = "(size(regexp_extract_all(c.code, '[a-z]+|[A-Z]+|[^a-zA-Z]+', 0)) - 1)"
+    steady = f"({change} * (c.n - 1) - {classes}) / sqrt({change} * (1 - {change}) * (c.n - 1))"
+    ordinary = _normal_tail(f"(({repeats} + {steady}) / sqrt(2D))")
     uneven = "((c.k / c.n * c.squares - c.n) - (c.k - 1)) / sqrt(2D * (c.k - 1))"
     random = (f"{uneven} < 4 and abs({runs} - (c.n + 1) / 2) / sqrt((c.n - 1) / 4) < 3.5 and abs({serial}) < 3.5")
     first = f"named_struct('code', {code}, 'alphabet', {alphabet})"
     second = (f"named_struct('code', c.code, 'alphabet', c.alphabet, 'k', double(length(c.alphabet)),"
               f" 'n', double(length(c.code)), 'squares', {squares})")
-    tested = f"transform(array({second}), c -> transform(array({places}), d -> if({random}, {few}, null))[0])[0]"
+    tested = f"transform(array({second}), c -> transform(array({places}), d -> if({random}, {ordinary}, null))[0])[0]"
     return f"transform(array({first}), c -> if(c.alphabet is null, null, {tested}))[0]"
 
 
-def _random_spans(text: str, known: str) -> str:
-    """SQL for the strings that pass the battery, outside the known spans."""
+def _tested_spans(text: str, known: str) -> str:
+    """SQL for the strings outside the known spans that look random: array of (s: the span, p)."""
     free = f"filter({_matches(text, 'random', MIXED)}, s -> not exists({known}, b -> b.start < s.end and s.start < b.end))"
-    scored = f"filter(transform({free}, s -> named_struct('s', s, 'p', {_battery('s')})), y -> y.p is not null)"
-    # A longer string tells more: its p-value counts by its share of the mean length.
-    mean = "(aggregate(t, 0D, (a, y) -> a + y.s.end - y.s.start) / size(t))"
-    weighed = f"transform(t, y -> named_struct('s', y.s, 'p', y.p * {mean} / (y.s.end - y.s.start)))"
-    ordered = "array_sort(transform(w, y -> y.p))"
-    limit = (f"transform(array({ordered}), o -> aggregate(sequence(1, size(o)), -1D, (a, i) ->"
-             f" if(o[i - 1] <= {FALSE_SHARE} * i / size(o), o[i - 1], a)))[0]")
-    kept = (f"transform(array({weighed}), w -> transform(array({limit}), m ->"
-            " transform(filter(w, y -> y.p <= m), y -> y.s))[0])[0]")
-    return f"transform(array({scored}), t -> if(size(t) = 0, cast(array() as {_SPANS}), {kept}))[0]"
-
-
-def find_secrets(documents: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:
+    return f"filter(transform({free}, s -> named_struct('s', s, 'p', {_battery('s')})), y -> y.p is not null)"
+
+
+def _known_spans(text: str) -> str:
+    return (f"concat({_matches(text, 'assign', ASSIGNED, 2, 8)}, {_matches(text, 'access', ACCESS_KEY)},"
+            f" {_matches(text, 'hex', HEX)})")
+
+
+def largest_p_per_character(counts: list[tuple[int, int, int]], false_share: float = FALSE_SHARE) -> float:
+    """The Benjamini-Hochberg cutoff for (length, step, strings) counts: a string counts as random if its p-value is at
+    most this times its length.
+
+    A p-value in ``step`` is exp(-step / P_STEPS) at most. A longer string tells more, so
+    its p-value counts by its share of the mean length. Negative if nothing passes.
+    """
+    total = sum(n for *_, n in counts)
+    mean = sum(length * n for length, _, n in counts) / max(total, 1)
+    below, cutoff = 0, -1.0
+    for weighed, n in sorted((math.exp(-step / P_STEPS) * mean / length, n) for length, step, n in counts):
+        below += n
+        if weighed <= false_share * below / total:
+            cutoff = weighed / mean
+    return cutoff
+
+
+def random_cutoff(documents: DataFrame, text_col: str = "text") -> float:
+    """The cutoff that bounds the share of false finds among the random strings of all documents together.
+
+    The p-values are counted by length and size, a few thousand counts at most, however many documents there are.
+    """
+    text = _text(text_col)
+    tested = documents.select(F.explode(F.expr(f"transform(array({_known_spans(text)}), k -> {_tested_spans(text, 'k')})[0]")).alias("t"))
+    length = F.least(F.col("t.s.end") - F.col("t.s.start"), F.lit(LONGEST)).alias("length")
+    step = F.least(F.floor(-F.ln(F.greatest("t.p", F.lit(1e-300))) * P_STEPS), F.lit(SMALLEST_STEP)).alias("step")
+    return largest_p_per_character([tuple(r) for r in tested.groupBy(length, step).count().collect()])
+
+
+def _text(text_col: str) -> str:
+    return f"coalesce(cast(`{text_col}` as string), '')"
+
+
+def find_secrets(documents: DataFrame, text_col: str = "text", out: str = "secrets", cutoff: float | None = None) -> DataFrame:
     """Add ``out``: array of (start, rank, end, value) by start, then kind (``KINDS[rank]``).
 
     Positions count code points from 0, ends excluded. The array is empty for null and
-    empty texts. Other columns stay; one named ``out`` is replaced.
+    empty texts. Other columns stay; one named ``out`` is replaced. ``cutoff`` is what ``random_cutoff`` gave for a
+    corpus, by default for these documents.
     """
-    text = f"coalesce(cast(`{text_col}` as string), '')"
-    known = (f"concat({_matches(text, 'assign', ASSIGNED, 2, 8)}, {_matches(text, 'access', ACCESS_KEY)},"
-             f" {_matches(text, 'hex', HEX)})")
-    return documents.withColumn(out, F.expr(
-        f"transform(array({known}), k -> array_sort(concat(k, {_random_spans(text, 'k')})))[0]"))
+    cutoff = random_cutoff(documents, text_col) if cutoff is None else cutoff
+    text = _text(text_col)
+    passed = f"y.p <= {cutoff!r}D * least(y.s.end - y.s.start, {LONGEST})"
+    random = f"transform(filter({_tested_spans(text, 'k')}, y -> {passed}), y -> y.s)"
+    return documents.withColumn(out, F.expr(f"transform(array({_known_spans(text)}), k -> array_sort(concat(k, {random})))[0]"))
 
 
 def span_list(secrets: Column) -> Column:
