@@ -98,7 +98,7 @@ class _Asked:
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """Values of the tokens as values of the n-grams."""
-        out = np.zeros(self.size, np.uint32)
+        out = np.zeros(self.size, np.uint64)
         out[self.place] = values
         return out
 
@@ -140,7 +140,7 @@ class _Slice:
 
     def hear(self, order: int, at: np.ndarray, asked: _Asked) -> None:
         """Take the counts from the answers."""
-        counts = _joined([a["counts"] for a in self.answers if a["order"] == order], np.uint32)
+        counts = _joined([a["counts"] for a in self.answers if a["order"] == order], np.uint64)
         self.counts = np.zeros(len(self.words), np.int64)
         self.counts[at] = counts[asked.place]
 
@@ -190,7 +190,7 @@ def _answers(factors: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         groups, sizes, keys, times, endings = (
             [_unpack(x, kind) for x in table[name].to_pylist()]
-            for name, kind in (("groups", np.uint64), ("sizes", np.uint32), ("keys", np.uint32), ("times", np.uint32), ("endings", np.uint32)))
+            for name, kind in (("groups", np.uint64), ("sizes", np.uint32), ("keys", np.uint32), ("times", np.uint32), ("endings", np.uint64)))
         group_cuts, cuts = (np.cumsum([0, *map(len, x)]) for x in (groups, keys))
         lengths = np.concatenate(sizes).astype(np.int64)
         found, group = np.unique(np.concatenate(groups), return_inverse=True)
@@ -201,7 +201,7 @@ def _answers(factors: np.ndarray) -> Callable[[pa.Table], pa.Table]:
         own = (distinct >> np.uint64(32)).astype(np.int64)
         sums = np.bincount(own, np.where(total > 0, ending * factors[np.minimum(ending, DISCOUNTED + 1)], 0), len(found))
         few = np.stack([np.bincount(own[total == r], minlength=len(found)) for r in range(1, DISCOUNTED + 1)], axis=1)
-        counts = total[which].astype(np.uint32)
+        counts = total[which].astype(np.uint64)
         open_ = np.logical_or.reduceat(counts == 0, np.cumsum(lengths) - lengths)
         sums, few = np.where(open_, sums[group], 0), np.where(open_[:, None], few[group], 0).astype(np.uint32)
         levels = [*(int(np.count_nonzero(total == r)) for r in range(DISCOUNTED + 2)), int(np.count_nonzero(total))]
