@@ -31,9 +31,10 @@ def influence(nodes: DataFrame, links: DataFrame, follow: float = 0.85, toleranc
     while True:
         moved = state.select("id", "score")
         for _ in range(STEPS):
-            gained = (shared.join(moved.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id"))
-                      .agg(F.sum(F.col("share") * F.col("score")).alias("gained")))
-            moved = ids.join(gained, "id", "left").select("id", (1 + F.coalesce("gained", F.lit(0.0))).alias("score"))
+            # Every node's own 1 joins the sum, so nodes that gain nothing stay without another join.
+            moved = (shared.join(moved.withColumnRenamed("id", "src"), "src")
+                     .select(F.col("dst").alias("id"), (F.col("share") * F.col("score")).alias("score"))
+                     .unionByName(ids.withColumn("score", F.lit(1.0))).groupBy("id").agg(F.sum("score").alias("score")))
         path = f"{root}/scores{job}"
         moved.join(state.select("id", F.col("score").alias("before")), "id").write.parquet(path)
         state, job = spark.read.parquet(path), job + 1
