@@ -6,7 +6,7 @@ lead both ways.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.hashing import md5_prefix_hash
@@ -14,6 +14,9 @@ from rivulet.functions.ranking import consecutive_index
 from rivulet.operators.components import connected_components
 from rivulet.operators.edges import split_part
 
+#: Scores are summed as whole multiples of 1 / UNIT, so they don't depend on the order of the rows.
+UNIT = 1 << 40
+
 
 def friendships(edges: DataFrame, users: DataFrame) -> DataFrame:
     """src, dst: null ends, loops, repeats and ends that are no user are left out."""
@@ -74,3 +77,34 @@ def labelled_friends(users: DataFrame, friends: DataFrame) -> DataFrame:
     """src, dst, label, part: friends (1) and strangers (0), split about 80/20 into train and test."""
     pairs = (friends.withColumn("label", F.lit(1)).unionByName(strangers(users, friends).withColumn("label", F.lit(0))))
     return pairs.withColumn("part", split_part())
+
+
+def suggestions(friends: DataFrame, most: int = 5, error: float = 0.01) -> DataFrame:
+    """id, rank, suggested_id, score: for every user the ``most`` best strangers who share mutual friends with them.
+
+    Each shared friend adds 1 / (that friend's number of friends) to the score. A score is at most ``error`` too low and
+    never too high. That error keeps popular users from pairing up all their friends: every user passes over
+    the most popular of their friends, as long as these add up to less than ``error``. What a user follows
+    then has few friends compared with the user's own number, and no user follows more than all friendships once.
+    """
+    pairs = with_direction(friends).where("ways = 3")
+    both = pairs.select(F.explode(F.array(F.struct(F.col("low").alias("id"), F.col("high").alias("friend")),
+                                          F.struct(F.col("high").alias("id"), F.col("low").alias("friend")))).alias("e")).select("e.*")
+    degrees = both.groupBy(F.col("id").alias("friend")).agg(F.count(F.lit(1)).alias("degree"))
+    # Friends are passed over by levels of popularity, at most 64 a user, so no task sorts the friends of one user.
+    known = both.join(degrees, "friend").withColumn("level", F.floor(F.log2("degree")))
+    levels = known.groupBy("id", "level").agg(F.sum(1 / F.col("degree")).alias("adds"))
+    falling = Window.partitionBy("id").orderBy(F.desc("level"))
+    followed = (levels.withColumn("missed", F.sum("adds").over(falling)).where(F.col("missed") >= 0.99 * error)
+                .groupBy("id").agg(F.max("level").alias("top")))
+    steps = (known.join(followed, "id").where("level <= top")
+             .select("id", "friend", F.floor(F.lit(UNIT) / F.col("degree")).alias("adds")))
+    met = steps.join(both.select(F.col("id").alias("friend"), F.col("friend").alias("suggested_id")), "friend")
+    # Friends join the sum with a mark, which spares another join of all pairs.
+    scored = (met.where("id <> suggested_id").select("id", "suggested_id", "adds")
+              .unionByName(both.select("id", F.col("friend").alias("suggested_id"), F.lit(None).cast("long").alias("adds")))
+              .groupBy("id", "suggested_id").agg(F.sum("adds").alias("score"), F.count_if(F.isnull("adds")).alias("friends"))
+              .where("friends = 0"))
+    best = Window.partitionBy("id").orderBy(F.desc("score"), "suggested_id")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+            .select("id", "rank", "suggested_id", (F.col("score") / UNIT).alias("score")))

@@ -179,6 +179,12 @@ def friend_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return friends.friend_groups(users, friends.friendships(_edges(spark, base_dir), users))
 
 
+def friend_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five new friends for every user: strangers with whom they share friends, best matches first."""
+    _, known = _friends(spark, base_dir)
+    return friends.suggestions(known)
+
+
 def user_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """The influence of every user: more when influential users point to them."""
     users, known = _friends(spark, base_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,8 +56,42 @@ def test_strangers_are_drawn_by_hash(spark, sf0001):
     assert 0.5 < row.auc <= 1
 
 
+def test_suggestions_keep_their_error_bound(spark, sf001, odd_tables):
+    for folder in (sf001, odd_tables):
+        con = duck_folder(odd_tables) if folder == odd_tables else duck(folder)
+        ids = {r[0] for r in con.execute("SELECT id FROM users").fetchall()}
+        edges = set(con.execute("SELECT DISTINCT src, dst FROM edges").fetchall())
+        known = defaultdict(set)
+        for a, b in edges:
+            if a != b and (b, a) in edges and a in ids and b in ids:
+                known[a].add(b)
+        got = defaultdict(list)
+        for r in graph.friend_suggestions(spark, folder).orderBy("id", "rank").collect():
+            got[r.id].append(r)
+        for user, near in known.items():
+            exact = defaultdict(float)
+            for friend in near:
+                for other in known[friend] - near - {user}:
+                    exact[other] += 1 / len(known[friend])
+            rows = got.pop(user, [])
+            assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
+            assert rows == sorted(rows, key=lambda r: (-r.score, r.suggested_id))
+            assert all(exact[r.suggested_id] - 0.01 <= r.score <= exact[r.suggested_id] + 1e-12 for r in rows)
+            least = rows[-1].score if len(rows) == 5 else 0
+            assert max((s for o, s in exact.items() if o not in {r.suggested_id for r in rows}), default=0) <= least + 0.01
+        assert not got
+
+
+def test_suggestions_pass_over_a_hub(spark):
+    star = [(0, i) for i in range(1, 301)] + [(1, 400), (400, 2)]
+    friends = spark.createDataFrame(star + [(b, a) for a, b in star], "src long, dst long")
+    got = {(r.id, r.suggested_id): r.score for r in friend_ops.suggestions(friends).collect()}
+    assert got == {(1, 2): 0.5, (2, 1): 0.5, (0, 400): 1.0, (400, 0): 1.0}
+
+
 def test_no_friends(spark):
     users, edges = spark.createDataFrame([], "id long, name string"), spark.createDataFrame([(1, 2)], "src long, dst long")
     none = friend_ops.friendships(edges, users)
     assert rows_of(friend_ops.friend_groups(users, none)) == rows_of(friend_ops.friend_counts(users, none)) == []
+    assert friend_ops.suggestions(none).count() == 0
     assert friend_ops.labelled_friends(users, none).where(F.lit(True)).count() == 0
