@@ -15,6 +15,8 @@ Steps, each a Spark job over all documents:
 2. Count in how many classes each shingle occurs. Postings travel as packed
    arrays per shingle range. Shingles of one class only are dropped: they cannot
    be shared, and a class is dropped once too few of its shingles remain.
+   The most frequent shingles, such as those of a common footer, need no exact count.
+   They come last in the order and are dealt out by class, so none of them fills a task.
 3. Classes that share a shingle of their shortest safe prefix form families.
 4. Each family is joined in blocks of bounded size. A block returns only the links
    that connect classes not yet connected, never all pairs of a group.
@@ -36,7 +38,10 @@ from rivulet.session import work_path
 
 RANGE_SHINGLES = 3_000_000
 BLOCK_SETS = 1024
-_LOW_48 = np.uint64((1 << 48) - 1)
+#: One text in so many tells which shingles are frequent. That decides where postings are counted, never which sets link.
+GLANCE = 64
+#: A shingle is frequent from this part of an average range on, and at most so many shingles are.
+FREQUENT_PART, MOST_FREQUENT = 1 / 256, 1_000_000
 PACKED = "part int, owners binary, sizes binary, counts binary, shingles binary"
 
 
@@ -85,20 +90,45 @@ def _unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return joined[0], joined[1], joined[2].astype(np.int64), wide.view("<u8").ravel()
 
 
-def _postings(words: int, ranges: int):
-    """Send each shingle of a set to the range of its leading bits, as 48 bits."""
+def _every_shingle(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0):
+            yield pa.record_batch([pa.array(shingle_sets(batch.column(0), words)[0].view(np.int64))], ["shingle"])
+    return run
+
+
+def frequent_shingles(texts: DataFrame, words: int, total: int, ranges: int) -> np.ndarray:
+    """Shingles that would fill much of a range, ascending. ``total`` counts the shingles of all sets.
+
+    All shingles together have ``total`` postings, so only about ``MOST_FREQUENT`` can reach the bound, however many texts there are.
+    """
+    least = total / min(ranges / FREQUENT_PART, MOST_FREQUENT)
+    seen = texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(GLANCE)) == 0).distinct()
+    often = (seen.mapInArrow(_every_shingle(words), "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"))
+             .where((F.col("sets") > 1) & (F.col("sets") * GLANCE >= least)).select("shingle").toArrow())
+    return np.sort(often.column(0).to_numpy().view(np.uint64))
+
+
+def _postings(words: int, ranges: int, frequent: np.ndarray):
+    """Send each shingle of a set to the range of its leading bits, as 48 bits.
+
+    Frequent shingles go to as many further ranges, by their set.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 0):
             values, bounds = shingle_sets(batch.column(0), words)
-            keys, first = np.unique(_set_keys(values, bounds), return_index=True)
-            sizes = np.diff(bounds)
+            keys, sizes = _set_keys(values, bounds), np.diff(bounds)
             once = np.zeros(len(sizes), bool)
-            once[first] = True
+            once[np.unique(keys, return_index=True)[1]] = True
             owner = np.repeat(np.arange(len(sizes)), sizes)
             kept = once[owner]
             if kept.any():
-                part = ((values[kept] >> np.uint64(40)) * np.uint64(ranges)) >> np.uint64(24)
-                yield _packed(part.astype(np.int64), owner[kept], _set_keys(values, bounds), sizes, values[kept], 6)
+                owner, values = owner[kept], values[kept]
+                part = (((values >> np.uint64(40)) * np.uint64(ranges)) >> np.uint64(24)).astype(np.int64)
+                if len(frequent):
+                    often = frequent[np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)] == values
+                    part[often] = ranges + (mix(keys.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)[owner[often]]
+                yield _packed(part, owner, keys, sizes, values, 6)
     return run
 
 
@@ -107,19 +137,20 @@ def _shared_shingles(ranges: int):
     def run(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         owners, sizes, counts, shingles = _unpacked(table, 6)
-        ends = np.cumsum(counts)
         once = np.zeros(len(owners), bool)
         once[np.unique(owners, return_index=True)[1]] = True
         owner = np.repeat(np.arange(len(owners)), counts)
         shingles, owner = shingles[once[owner]], owner[once[owner]]
-        del ends
         order = np.argsort(shingles)
         shingles, owner = shingles[order], owner[order]
         runs = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
         found = np.diff(runs, append=len(shingles))
-        level = np.minimum(63, 4 * np.log2(found)).astype(np.uint64)
-        often = np.repeat(found, found) > 1
-        led = ((np.repeat(level, found) << np.uint64(58)) | (np.uint64(part % 1024) << np.uint64(48)) | shingles)[often]
+        if part < ranges:
+            level = np.minimum(62, 4 * np.log2(found)).astype(np.uint64)
+            often = np.repeat(found, found) > 1
+            led = ((np.repeat(level, found) << np.uint64(58)) | (np.uint64(part % 1024) << np.uint64(48)) | shingles)[often]
+        else:
+            often, led = np.ones(len(shingles), bool), (np.uint64(63 << 58)) | shingles
         owner = owner[often]
         if not len(owner):
             return pa.table({c: pa.array([], pa.int32() if c == "part" else pa.binary())
@@ -233,7 +264,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     ranges = max(8, math.ceil(total / RANGE_SHINGLES))
 
-    (texts.select("text").mapInArrow(_postings(words, ranges), PACKED)
+    frequent = frequent_shingles(texts, words, total, ranges)
+    (texts.select("text").mapInArrow(_postings(words, ranges, frequent), PACKED)
      .groupBy("part").applyInArrow(_shared_shingles(ranges), PACKED)
      .groupBy("part").applyInArrow(_assembled(percent), "set_key long, n long, shared array<long>")
      .write.parquet(f"{root}/classes"))

@@ -7,6 +7,7 @@ import re
 
 import pyarrow as pa
 
+from rivulet.llm import ngram_join
 from rivulet.operators.components import connected_components
 from rivulet.llm.ngram_join import near_duplicates
 from rivulet.llm.word_hashes import shingle_sets, word_hashes
@@ -68,6 +69,27 @@ def test_join_finds_every_group(spark):
     assert got == groups(rows)
 
 
+def test_common_footer_and_families_of_many_blocks(spark, monkeypatch):
+    draw = random.Random(5)
+    footer = " ".join(f"legal{i}" for i in range(30))
+    base = [f"w{draw.randrange(60)}" for _ in range(90)]
+    rows = []
+    for i in range(150):
+        words = list(base) if i % 3 else [f"own{draw.randrange(900)}" for _ in range(i % 40)]
+        for _ in range(i % 5):
+            words.insert(draw.randrange(len(words) + 1), f"new{draw.randrange(1000)}")
+        rows.append((i, " ".join(words) + " " + footer))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "GLANCE", 1)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 16)
+    total = sum(len(shingles(t)) for _, t in rows)
+    often = ngram_join.frequent_shingles(table, 5, total, 8)
+    monkeypatch.setattr(ngram_join, "FREQUENT_PART", 1 / 16)
+    assert len(often) > len(ngram_join.frequent_shingles(table, 5, total, 8)) >= 26
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table).collect()}
+    assert got == groups(rows)
+
+
 def test_join_of_nothing_and_of_null_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c d e f"), (5, "a b c d e f"), (5, "g h"), (6, "g h")]
