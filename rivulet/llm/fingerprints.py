@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORDS = 5
-FRACTION = 1 / 2
+FRACTION = 1 / 4
 
 
 def fingerprint(text: Column, words: int = WORDS, fraction: float = FRACTION) -> Column:
