@@ -222,4 +222,5 @@ class BatchTable:
         if schema is not None:
             reader = reader.schema(f"{schema}, batch_id bigint")
         data = reader.load(self.data_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-        return data.join(done, "batch_id", "left_semi")
+        # Sent to every task: dealt out by batch, all rows of a large batch would meet in one.
+        return data.join(F.broadcast(done), "batch_id", "left_semi")

@@ -49,3 +49,12 @@ def test_late_copies_count_once_and_state_follows_gaps(spark, scratch):
     sizes = [r.bytes for r in state.collect()]
     # Two numbers per interval: one interval per stripe, and one more for each of the five gaps left.
     assert 0 < sum(sizes) <= 16 * (len(sizes) + 8)
+
+
+def test_batches_are_read_back_in_place(spark, scratch):
+    """Rows are not dealt out by batch, which would put a large batch into one task."""
+    table = BatchTable(spark, f"{scratch}/table")
+    table.write_batch(spark.range(100), 0)
+    read = table.read()
+    assert read.count() == 100
+    assert "hashpartitioning(batch_id" not in read._jdf.queryExecution().toString()
