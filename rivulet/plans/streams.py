@@ -23,19 +23,20 @@ from rivulet.plans.messages import WORD_TOPIC, word_records
 from rivulet.session import work_path
 from rivulet.sources.storage import BatchTable, VersionedTable
 from rivulet.sources.tables import SCHEMAS, read_table, stream_path
-from rivulet.sources.topics import RECORD_COLUMNS, of_topic, publish_topic, stream_topic
+from rivulet.sources.topics import BATCH_BYTES, RECORD_COLUMNS, of_topic, publish_topic, stream_topic
 from rivulet.streaming import topics as T
 from rivulet.streaming import words as W
 from rivulet.streaming.runner import run_to_end
 
 def topic_stream(spark: SparkSession, base_dir: str, topic: str | None = WORD_TOPIC,
-                 dedupe_captures: bool = True, columns: tuple[str, ...] | None = None) -> DataFrame:
+                 dedupe_captures: bool = True, columns: tuple[str, ...] | None = None,
+                 batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The topic dump as a stream from the earliest record.
 
     Jobs that keep what they have stored compare with it instead of ``dedupe_captures``.
     """
     return stream_topic(spark, stream_path(base_dir, "topic_records"), topic=topic, dedupe_captures=dedupe_captures,
-                        columns=columns)
+                        columns=columns, max_bytes_per_trigger=batch_bytes)
 
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -188,7 +189,8 @@ def topic_resume_ingest(spark: SparkSession, base_dir: str, group: str = "archiv
 def windowed_word_count_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "windowed_word_count_watermark")
     table = BatchTable(spark, f"{root}/windows", owner=f"{root}/checkpoint")
-    raw = topic_stream(spark, base_dir, dedupe_captures=False)
+    # One batch: files of a dump overlap in time, and a watermark between them would drop records that were in time.
+    raw = topic_stream(spark, base_dir, dedupe_captures=False, batch_bytes=None)
     W.windowed_counts(raw, table, f"{root}/checkpoint")
     return table.read("window_start timestamp, window_end timestamp, word string, count bigint").select(
         "window_start", "window_end", "word", "count")

@@ -18,6 +18,8 @@ from rivulet.streaming.offsets import once_each
 
 RECORD_KEY = ["topic", "partition", "offset"]
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
+#: Bytes of files that one micro-batch reads, so that its tasks need no more memory on a longer topic.
+BATCH_BYTES = 256 << 20
 
 
 def log_records(records: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
@@ -61,6 +63,7 @@ def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
                  brokers: str | None = None,
                  starting_offsets: str = "earliest",
                  max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = BATCH_BYTES,
                  dedupe_captures: bool = True,
                  columns: tuple[str, ...] | None = None) -> DataFrame:
     """Stream log records of ``topic`` in the Kafka record schema.
@@ -74,6 +77,8 @@ def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
     only. Jobs that store each record need no such state: they compare a
     batch with what they stored before (``BatchTable.new_records``).
     ``columns`` are kept beside the record's topic, partition and offset; all by default.
+    A micro-batch reads up to ``max_files_per_trigger`` files if given, or else up to ``max_bytes_per_trigger``
+    bytes of them, at least one file; None reads all that is there.
     """
     wanted = list(dict.fromkeys([*RECORD_KEY, *columns])) if columns is not None else RECORD_COLUMNS
     if brokers:
@@ -89,6 +94,8 @@ def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     records = of_topic(reader.parquet(source), topic).select(*wanted)
     return once_each(records) if dedupe_captures else records
 

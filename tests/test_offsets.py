@@ -51,6 +51,16 @@ def test_late_copies_count_once_and_state_follows_gaps(spark, scratch):
     assert 0 < sum(sizes) <= 16 * (len(sizes) + 8)
 
 
+def test_micro_batches_are_bounded(spark, scratch):
+    """Files beyond the bound wait for the next batch; the totals stay the same, copies in other files included."""
+    topic, table = f"{scratch}/topic", BatchTable(spark, f"{scratch}/updates")
+    for records in ([(0, 1, "a b"), (0, 2, "a")], [(0, 2, "a"), (0, 3, "b")], [(1, 1, "c")]):
+        _capture(spark, topic, records)
+    W.count_updates(stream_topic(spark, topic, "t", columns=("value",), max_bytes_per_trigger=1), table, f"{scratch}/checkpoint")
+    assert len(table.finished_batches()) >= 3
+    assert {r.word: r["count"] for r in W.current_totals(table).collect()} == {"a": 2, "b": 2, "c": 1}
+
+
 def test_batches_are_read_back_in_place(spark, scratch):
     """Rows are not dealt out by batch, which would put a large batch into one task."""
     table = BatchTable(spark, f"{scratch}/table")
