@@ -46,6 +46,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads; 0 if it reads none."""
+    spark, total = df.sparkSession, 0
+    for name in df.inputFiles():
+        fs, p = _fs(spark, spark.sparkContext._jvm.java.net.URI(name))
+        total += fs.getFileStatus(p).getLen()
+    return total
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create (or replace) an empty marker file."""
     fs, p = _fs(spark, path)

@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.sources.storage import stored_bytes
 from rivulet.sources.tables import TOPIC_RECORD_SCHEMA
 from rivulet.streaming.offsets import once_each
 
 RECORD_KEY = ["topic", "partition", "offset"]
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
+#: Bytes of a dump's files for one task that looks for repeated captures. Payloads take some 20 times as much in memory.
+PIECE_BYTES = 4 << 20
 #: Bytes of files that one micro-batch reads, so that its tasks need no more memory on a longer topic.
 BATCH_BYTES = 256 << 20
 
@@ -30,11 +33,13 @@ def log_records(records: DataFrame, columns: list[str] | tuple[str, ...] | None
     on the record key satisfies the distinct's distribution, so the plan is
     one shuffle and a hash aggregate (a ``dropDuplicates`` would carry the
     binary payload through a sort-based ``first``). Producer retries are
-    separate records (new offsets) and are kept.
+    separate records (new offsets) and are kept. The number of tasks follows the
+    size of the dump, since each task holds its records in memory.
     """
     wanted = records.columns if columns is None else list(columns)
     cols = list(dict.fromkeys([*RECORD_KEY, *wanted]))
-    return records.select(*cols).repartition(*RECORD_KEY).distinct()
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, stored_bytes(records) // PIECE_BYTES)
+    return records.select(*cols).repartition(tasks, *RECORD_KEY).distinct()
 
 
 def of_topic(records: DataFrame, topic: str | None) -> DataFrame:

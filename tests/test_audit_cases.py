@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 
 from rivulet.operators import consumers, topic_audit
+from rivulet.sources import topics
 from rivulet.sources.topics import log_records
 from rivulet.streaming.topics import mirror_records
 from tests.helpers import rows_of
@@ -77,3 +78,14 @@ def test_first_records_when_copies_crowd_the_head(spark):
     got = [tuple(r) for r in topic_audit.first_records(d, 2).orderBy("partition", "offset").collect()]
     assert got == [(0, 0, "a"), (0, 1, "b")]
     assert topic_audit.first_records(dump(spark, []), 2).count() == 0
+
+
+def test_tasks_follow_the_size_of_a_dump(spark, scratch, monkeypatch):
+    """A larger dump is deduplicated by more tasks, so that each holds as much as before."""
+    rows = [(None, b"%d" % (i % 500), "t", 0, i % 500, ts(0), 0) for i in range(1000)]
+    dump(spark, rows).coalesce(1).write.parquet(f"{scratch}/dump")
+    stored = spark.read.parquet(f"{scratch}/dump")
+    monkeypatch.setattr(topics, "PIECE_BYTES", 100)
+    found = log_records(stored, ["value"])
+    assert found.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert found.count() == 500
