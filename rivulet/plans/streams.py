@@ -190,7 +190,7 @@ def windowed_word_count_watermark(spark: SparkSession, base_dir: str) -> DataFra
     root = work_path(spark, "windowed_word_count_watermark")
     table = BatchTable(spark, f"{root}/windows", owner=f"{root}/checkpoint")
     # One batch: files of a dump overlap in time, and a watermark between them would drop records that were in time.
-    raw = topic_stream(spark, base_dir, dedupe_captures=False, batch_bytes=None)
+    raw = topic_stream(spark, base_dir, dedupe_captures=False, columns=("value", "timestamp"), batch_bytes=None)
     W.windowed_counts(raw, table, f"{root}/checkpoint")
     return table.read("window_start timestamp, window_end timestamp, word string, count bigint").select(
         "window_start", "window_end", "word", "count")

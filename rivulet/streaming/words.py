@@ -24,8 +24,12 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import SINGLE_SPACE, decode_utf8, explode_words
 from rivulet.operators.counters import merge_counts
 from rivulet.sources.storage import BatchTable
+from rivulet.streaming.offsets import once_each
 from rivulet.streaming.runner import run_to_end
 
+#: Groups per partition that look for repeated captures. Windowed counts may read a whole dump in one batch, so there are many.
+WINDOW_STRIPES = 128
+
 
 def stream_tokens(stream: DataFrame, separator: str = SINGLE_SPACE, keep: tuple[str, ...] = ()) -> DataFrame:
     texts = stream.select(*keep, decode_utf8("value").alias("text"))
@@ -84,12 +88,12 @@ def windowed_counts(stream: DataFrame, table: BatchTable, checkpoint: str,
                     delay: str = "10 minutes", window: str = "1 hour"):
     """Per event-time window and word, with a watermark bounding the state.
 
-    Repeated captures are dropped within the watermark, and records older than
-    the watermark are dropped as too late; a window is emitted once the
-    watermark passes its end (append mode).
+    Repeated captures are dropped however late they come, by intervals of seen
+    offsets. A window is emitted once the watermark passes its end (append mode);
+    records of an emitted window are dropped as too late.
     """
-    marked = stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
+    records = stream.select("topic", "partition", "offset", "value", "timestamp")
+    marked = once_each(records, WINDOW_STRIPES).withWatermark("timestamp", delay)
     counts = (stream_tokens(marked, keep=("timestamp",))
               .groupBy(F.window("timestamp", window).alias("w"), "word")
               .agg(F.count(F.lit(1)).alias("count"))
