@@ -60,16 +60,19 @@ def consecutive_index(df: DataFrame, order: list[Column], name: str = "idx",
 
 def blocked_prefix(df: DataFrame, keys: list[str], order_col: str, value: Column,
                    agg: str, name: str, block_size: int = 1 << 20,
-                   inclusive: bool = False) -> DataFrame:
+                   inclusive: bool = False, tasks: int | None = None) -> DataFrame:
     """Per-key prefix aggregate of ``value`` in ``order_col`` order.
 
     ``agg`` is ``"max"`` or ``"sum"``. With ``inclusive=False`` each row gets
     the aggregate over rows with a smaller ``order_col`` (null for the first
-    row of a key under ``max``, 0 under ``sum``).
+    row of a key under ``max``, 0 under ``sum``). The blocks are dealt out to
+    ``tasks`` tasks, or by the session's settings.
     """
     fn = {"max": F.max, "sum": F.sum}[agg]
     blk = F.floor(F.col(order_col) / F.lit(block_size)).alias("_blk")
     tagged = df.withColumn("_val", value).withColumn("_blk", blk)
+    if tasks:
+        tagged = tagged.repartition(tasks, *keys, "_blk")
     summary = tagged.groupBy(*keys, "_blk").agg(fn("_val").alias("_bval"))
     carry = summary.select(
         *keys, "_blk",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.ranking import blocked_prefix
 from rivulet.functions.text import decode_utf8, payload_status
-from rivulet.sources.topics import RECORD_KEY, log_records
+from rivulet.sources.topics import RECORD_KEY, dump_tasks, log_records
 
 
 def capture_counts(dump: DataFrame) -> DataFrame:
@@ -62,17 +62,17 @@ def producer_retries(dump: DataFrame) -> DataFrame:
 
 
 def late_records(records: DataFrame, allowed_lateness_us: int = 10 * 60 * 1_000_000,
-                 block_size: int = 1 << 20) -> DataFrame:
+                 block_size: int = 1 << 17) -> DataFrame:
     """Records whose timestamp is more than the allowed lateness behind the
     largest timestamp at smaller offsets of the same partition.
 
     The running maximum is a blocked prefix scan over offsets, so one hot
-    partition is spread over many tasks.
+    partition is spread over many tasks. Their number follows the size of the dump.
     """
     ts_us = F.unix_micros("timestamp")
     scanned = blocked_prefix(records.select("partition", "offset", "timestamp"),
                              ["partition"], "offset", ts_us, "max", "prior_max_us",
-                             block_size=block_size)
+                             block_size=block_size, tasks=dump_tasks(records))
     lateness = F.col("prior_max_us") - F.unix_micros("timestamp")
     return (scanned.filter(lateness > F.lit(allowed_lateness_us))
             .select("partition", "offset", "timestamp", lateness.alias("lateness_us")))

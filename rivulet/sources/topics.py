@@ -19,12 +19,17 @@ from rivulet.streaming.offsets import once_each
 
 RECORD_KEY = ["topic", "partition", "offset"]
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
-#: Bytes of a dump's files for one task that looks for repeated captures. Payloads take some 20 times as much in memory.
+#: Bytes of a dump's files for one task that holds records in memory. Payloads take some 20 times as much in memory.
 PIECE_BYTES = 4 << 20
 #: Bytes of files that one micro-batch reads, so that its tasks need no more memory on a longer topic.
 BATCH_BYTES = 256 << 20
 
 
+def dump_tasks(records: DataFrame) -> int:
+    """How many tasks should share the records, by the size of the files they are read from."""
+    return max(records.sparkSession.sparkContext.defaultParallelism, stored_bytes(records) // PIECE_BYTES)
+
+
 def log_records(records: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per log record: repeated captures of a record collapse to one.
 
@@ -38,8 +43,7 @@ def log_records(records: DataFrame, columns: list[str] | tuple[str, ...] | None
     """
     wanted = records.columns if columns is None else list(columns)
     cols = list(dict.fromkeys([*RECORD_KEY, *wanted]))
-    tasks = max(records.sparkSession.sparkContext.defaultParallelism, stored_bytes(records) // PIECE_BYTES)
-    return records.select(*cols).repartition(tasks, *RECORD_KEY).distinct()
+    return records.select(*cols).repartition(dump_tasks(records), *RECORD_KEY).distinct()
 
 
 def of_topic(records: DataFrame, topic: str | None) -> DataFrame:

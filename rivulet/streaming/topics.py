@@ -18,7 +18,7 @@ from rivulet.functions.ranking import blocked_prefix
 from rivulet.functions.text import decode_utf8
 from rivulet.operators.offset_ranges import merge_ranges, outside_ranges
 from rivulet.sources.storage import BatchTable, path_exists
-from rivulet.sources.topics import RECORD_COLUMNS
+from rivulet.sources.topics import RECORD_COLUMNS, dump_tasks
 from rivulet.streaming.runner import run_to_end
 
 PUBLISHED_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, "
@@ -230,13 +230,13 @@ def foreach_message(stream: DataFrame, callback: Callable, checkpoint: str):
     return query, calls
 
 
-def mirror_records(records: DataFrame, target_topic: str, block_size: int = 1 << 20) -> DataFrame:
+def mirror_records(records: DataFrame, target_topic: str, block_size: int = 1 << 17) -> DataFrame:
     """Records re-addressed for a target topic: keyless, timestampType 0,
     partition kept, offsets renumbered 0, 1, 2, ... per partition in source
     order (a blocked prefix count, so a hot partition is numbered in parallel).
     """
     numbered = blocked_prefix(records.select("partition", "offset", "value", "timestamp"),
-                              ["partition"], "offset", F.lit(1), "sum", "_new", block_size=block_size)
+                              ["partition"], "offset", F.lit(1), "sum", "_new", block_size=block_size, tasks=dump_tasks(records))
     return numbered.select(
         F.lit(target_topic).alias("topic"), "partition", F.col("_new").cast("bigint").alias("offset"),
         F.lit(None).cast("binary").alias("key"), "value", "timestamp",
