@@ -44,14 +44,14 @@ def offset_audit(dump: DataFrame) -> DataFrame:
 def producer_retries(dump: DataFrame) -> DataFrame:
     """Records that repeat the key, value and timestamp of an earlier offset.
 
-    Groups of equal (topic, partition, key, value, timestamp) are found with a
-    map-side-combined aggregate; only groups holding more than one record are
+    Groups of equal (topic, partition, key, value, timestamp) are found by tasks
+    whose number follows the size of the dump; only groups holding more than one record are
     joined back (null-safe), so the join's small side is the retries, not the
     topic.
     """
     records = log_records(dump, ["key", "value", "timestamp"])
     ident = ["topic", "partition", "key", "value", "timestamp"]
-    groups = (records.groupBy(*ident)
+    groups = (records.repartition(dump_tasks(dump), *ident).groupBy(*ident)
               .agg(F.min("offset").alias("original_offset"), F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") > 1).drop("n"))
     r, g = records.alias("r"), groups.alias("g")

@@ -92,7 +92,7 @@ def test_tasks_follow_the_size_of_a_dump(spark, scratch, monkeypatch):
 
 
 def test_audits_of_a_larger_dump_use_more_tasks(spark, scratch, monkeypatch):
-    """Late records are looked for by tasks that each hold as much as before."""
+    """Late records and retries are looked for by tasks that each hold as much as before."""
     rows = [(None, b"%d" % (i // 2), "t", 0, i, ts(0 if i % 100 == 99 else i // 2), 0) for i in range(1000)]
     dump(spark, rows).coalesce(1).write.parquet(f"{scratch}/dump")
     stored = spark.read.parquet(f"{scratch}/dump")
@@ -100,6 +100,6 @@ def test_audits_of_a_larger_dump_use_more_tasks(spark, scratch, monkeypatch):
     more = topics.dump_tasks(stored)
     assert more > spark.sparkContext.defaultParallelism
     monkeypatch.setattr(topic_audit, "log_records", lambda records, columns: records)
-    for found, n in ((topic_audit.late_records(stored, block_size=8), 10),):
+    for found, n in ((topic_audit.late_records(stored, block_size=8), 10), (topic_audit.producer_retries(stored), 490)):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert f", {more}" in plan and found.count() == n
