@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from rivulet.operators import clustering as C
+from rivulet.operators import influence as influence_module
 from rivulet.operators.influence import influence
 from rivulet.operators.words import trending_words
 from rivulet.plans import clustering, graph, messages
@@ -49,6 +50,19 @@ def test_influence_on_chains_pairs_and_loose_users(spark):
     assert influence(users.limit(0), spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
+def test_influence_needs_few_jobs(spark, tmp_path, monkeypatch):
+    """Closed circles of friends lose nothing, so plain steps take longest there. Everybody has one follower or more."""
+    ids = list(range(200))
+    links = {(i, (i * k + k) % 200) for i in ids for k in (1, 3, 7)} - {(i, i) for i in ids}
+    monkeypatch.setattr(influence_module, "work_path", lambda spark, name: f"{tmp_path}/{name}")
+    users = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = {r.id: r.score for r in influence(users, spark.createDataFrame(sorted(links), "src long, dst long")).collect()}
+    want = solved(ids, links)
+    assert max(abs(got[v] / want[v] - 1) for v in ids) < 1e-3 and sum(got.values()) == pytest.approx(1)
+    assert min(got.values()) > 0.15 / 200 * (1 - 1e-9)
+    assert len(list(tmp_path.glob("influence/scores*"))) <= 7
+
+
 def test_probe_outliers_match_brute_force(spark, sf001):
     valid = {r.point_id: r.features for r in C.validate_points(read_table(spark, sf001, "points")).where("status = 'ok'").collect()}
     rows = clustering.probe_outliers(spark, sf001).collect()
