@@ -33,22 +33,34 @@ def _start_vectors(nodes: DataFrame, dim: int, seed: int) -> DataFrame:
     return nodes.select("number", roles.alias("r")).select("number", "r.*")
 
 
-def _pulls(links: DataFrame, vectors: DataFrame, draws: list[Column], dim: int) -> DataFrame:
-    """number, role, pairs, pull: the summed pulls on each vector that the links touch."""
-    def role(which: int, name: str, vector: str) -> DataFrame:
-        return vectors.where(F.col("role") == which).select(F.col("number").alias(name), F.col("vector").alias(vector))
+def _pulls(links: DataFrame, vectors: DataFrame, draws: list[Column], dim: int, moving: tuple[int, ...]) -> DataFrame:
+    """number, role, pairs, pull: the summed pulls on each vector in a ``moving`` role that the links touch.
 
+    If only contexts move, they are all zero still: they pull no centre, and needn't be joined to know the likeness.
+    """
+    def role(which: int, name: str, letter: str) -> DataFrame:
+        # Single numbers take less room in a shuffle than arrays.
+        return vectors.where(F.col("role") == which).select(
+            F.col("number").alias(name), *[F.col("vector")[i].alias(f"{letter}{i}") for i in range(dim)])
+
+    v, c = ([f"{letter}{i}" for i in range(dim)] for letter in "vc")
     ways = links.select("copies", F.explode(F.array(F.struct(F.col("a").alias("centre"), F.col("b").alias("friend")),
                                                     F.struct(F.col("b").alias("centre"), F.col("a").alias("friend")))).alias("w"))
     strangers = F.filter(F.array(*draws), lambda other: other != F.col("friend"))
+    # A friend's weight is above zero, a stranger's below.
+    others = F.concat(F.array(F.struct(F.col("friend").alias("context"), F.col("copies").alias("weight"))),
+                      F.transform(strangers, lambda other: F.struct(other.alias("context"), (-F.col("copies")).alias("weight"))))
     pairs = (ways.select("copies", "w.*").join(role(CENTRE, "centre", "v"), "centre")
-             .select("centre", "copies", "v", F.posexplode(F.concat(F.array("friend"), strangers)).alias("place", "context"))
-             .join(role(CONTEXT, "context", "c"), "context"))
-    likeness = sum((F.col("v")[i] * F.col("c")[i] for i in range(dim)), F.lit(0.0))
-    error = F.when(F.col("place") == 0, 1.0).otherwise(0.0) - 1 / (1 + F.exp(-likeness))
-    ends = F.explode(F.array(F.struct(F.col("centre").alias("number"), F.lit(CENTRE).alias("role"), F.col("c").alias("to")),
-                             F.struct(F.col("context").alias("number"), F.lit(CONTEXT).alias("role"), F.col("v").alias("to"))))
-    return (pairs.select("copies", (error * F.col("copies")).alias("error"), ends.alias("e"))
+             .select("centre", *v, F.explode(others).alias("o")).select("centre", *v, "o.*"))
+    likeness = F.lit(0.0)
+    if CENTRE in moving:
+        pairs = pairs.join(role(CONTEXT, "context", "c"), "context")
+        likeness = sum((F.col(x) * F.col(y) for x, y in zip(v, c, strict=True)), likeness)
+    copies = F.abs("weight")
+    error = F.when(F.col("weight") > 0, 1.0).otherwise(0.0) - 1 / (1 + F.exp(-likeness))
+    ends = F.explode(F.array(*[F.struct(F.col(name).alias("number"), F.lit(which).alias("role"), F.array(*to).alias("to"))
+                               for which, name, to in ((CENTRE, "centre", c), (CONTEXT, "context", v)) if which in moving]))
+    return (pairs.select(copies.alias("copies"), (error * copies).alias("error"), ends.alias("e"))
             .groupBy("e.number", "e.role")
             .agg(F.sum("copies").alias("pairs"),
                  F.array(*[F.sum(F.round(F.col("error") * F.col("e.to")[i] * PULL_UNIT).cast("long")) for i in range(dim)]).alias("pull")))
@@ -73,12 +85,17 @@ def node_vectors(edges: DataFrame, dim: int = 5, seed: int = 42, passes: int = 1
                      .join(nodes.select(F.col("node").alias("dst"), F.col("number").alias("b")), "dst")
                      .select("a", "b", "copies", batch), "numbered", "batch")
     vectors = _kept(_start_vectors(nodes, dim, seed), "vectors", "role")
-    for turn in range(passes * batches):
+    turns = passes * batches
+    for turn in range(turns):
+        # Contexts start at zero, so centres stay at first; nothing reads the contexts after the last turn.
+        moving = (CONTEXT,) if turn == 0 else (CENTRE,) if turn == turns - 1 else (CENTRE, CONTEXT)
         draws = [F.pmod(F.xxhash64(F.lit(seed), F.lit(turn // batches), "centre", "friend", F.lit(i)), F.lit(count)) for i in range(noise)]
-        pulls = _pulls(numbered.where(F.col("batch") == turn % batches), vectors, draws, dim)
+        pulls = _pulls(numbered.where(F.col("batch") == turn % batches), vectors, draws, dim, moving)
         step = F.least(F.lit(step_size), 1 / F.col("pairs")) / PULL_UNIT
         moved = F.when(F.col("pull").isNull(), F.col("vector")).otherwise(
             F.zip_with("vector", "pull", lambda v, p: v + p * F.col("step")))
+        if turn and turn == turns - 1:
+            vectors = vectors.where(F.col("role") == CENTRE)
         vectors = _kept(vectors.join(pulls.withColumn("step", step), ["number", "role"], "left")
                         .select("number", "role", moved.alias("vector")), "vectors", "role")
     return (nodes.join(vectors.where(F.col("role") == CENTRE), "number")

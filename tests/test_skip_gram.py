@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from rivulet.operators.skip_gram import node_vectors
+from rivulet.operators.skip_gram import CENTRE, CONTEXT, _pulls, _start_vectors, node_vectors
 
 
 def learned(edges, **settings) -> dict[str, list[float]]:
@@ -25,6 +25,23 @@ def test_no_edges_give_no_vectors(spark):
     assert learned(spark.createDataFrame([(None, 1)], "src long, dst long")) == {}
 
 
+def test_first_and_last_turn_leave_out_what_cannot_matter(spark):
+    """Pulls on one role are the same without the other, and zero contexts pull no centre."""
+    links = spark.createDataFrame([(i % 7, i * 3 % 11, 1 + i % 2) for i in range(30)], "a long, b long, copies long")
+    zeros = _start_vectors(spark.range(11).withColumnRenamed("id", "number"), 3, 1)
+    moved = zeros.withColumn("vector", F.transform("vector", lambda x: x + F.col("number") / 8))
+    draws = [F.pmod(F.xxhash64("centre", "friend", F.lit(i)), F.lit(11)) for i in range(2)]
+
+    def pulls(vectors, *moving):
+        return {(r.number, r.role): (r.pairs, r.pull) for r in _pulls(links, vectors, draws, 3, moving).collect()}
+    both = pulls(zeros, CENTRE, CONTEXT)
+    assert all(pull == [0, 0, 0] for (_, role), (_, pull) in both.items() if role == CENTRE)
+    assert pulls(zeros, CONTEXT) == {k: v for k, v in both.items() if k[1] == CONTEXT}
+    both = pulls(moved, CENTRE, CONTEXT)
+    assert any(any(pull) for (_, role), (_, pull) in both.items() if role == CENTRE)
+    assert pulls(moved, CENTRE) == {k: v for k, v in both.items() if k[1] == CENTRE}
+
+
 def test_communities_and_a_hub(spark):
     """Three groups of 20 nodes linked among themselves, and a hub that is linked with all nodes many times."""
     groups = spark.range(60).select(F.col("id").alias("src"))
