@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -157,6 +158,19 @@ def test_every_ngram_counts(spark, monkeypatch):
         assert np.allclose(got, want)
 
 
+def test_only_counts_move_to_the_slices(spark, monkeypatch):
+    table = spark.createDataFrame(zipf_texts(), "doc_id long, text string, train boolean").repartition(3)
+    monkeypatch.setattr(katz, "RANGE_TOKENS", 700)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = katz.score_texts(table, F.col("train"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 1
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("katz")]
+
+
 def test_model_beats_unigrams_on_held_out_texts(spark, sf001):
     documents = read_table(spark, sf001, "documents")
     held_out = F.col("doc_id") % 5 == 0
